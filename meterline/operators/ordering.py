@@ -45,6 +45,7 @@ def positions(
     running_sum: tuple[Column, str] | None = None,
     total: str | None = None,
     single_task_limit: int = SINGLE_TASK_LIMIT,
+    n: int | None = None,
 ) -> DataFrame:
     """Add global positions of each row in ``order``.
 
@@ -52,9 +53,13 @@ def positions(
     rank: 1 + number of rows strictly before the row's sort key (ties share).
     running_sum: (value, name): sum of value over all rows up to and including this one.
     total: N, the number of rows.
+    n: the row count when the caller already knows it; a known small count skips materialising.
     """
-    base = _checkpoint(df)
-    n = base.count()
+    materialized = n is None
+    if n is None:
+        df = _checkpoint(df)
+        n = df.count()
+    base = df
     if n <= single_task_limit:
         w = Window.orderBy(*order)
         out = base
@@ -70,6 +75,8 @@ def positions(
         return out
 
     parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not materialized:
+        base = _checkpoint(base)
     ranged = _checkpoint(base.repartitionByRange(parts, *order).withColumn(PART, F.spark_partition_id()))
     w = Window.partitionBy(PART).orderBy(*order)
     out = ranged
@@ -115,7 +122,7 @@ def percent_rank(df: DataFrame, value: Column, name: str, **kw) -> DataFrame:
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, **kw) -> DataFrame:
     """rank() over (partition by group order by order), without a window on the group."""
     g = [F.col(c).asc_nulls_first() for c in group]
-    out = positions(df, [*g, *order], rank="_rank_in")
+    out = positions(df, [*g, *order], rank="_rank_in", **kw)
     out = positions(out, g, rank="_group_start", **kw)
     return out.withColumn(name, (F.col("_rank_in") - F.col("_group_start") + 1).cast("int")).drop(
         "_rank_in", "_group_start"
