@@ -83,15 +83,19 @@ def exact_at_least(num: Column, den: Column, t: Column) -> Column:
     return F.when(den > 0, num >= t * den)
 
 
-def scored(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers: DataFrame, rules: Rules) -> DataFrame:
-    """Current readings of active accounts with a live contract, scored against today's contract and tier.
+def score_context(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per active account with a live contract: today's contracted seats and its current tier's pools.
 
-    Carries ``_num``/``_den``, the exact numerator and denominator of the score.
+    One row per account, keyed by ``account_id``; usage readings join it to be scored.
     """
-    cur = current_usage(usage)
     live = live_contracts(deals, usage).where(F.col("contracted_seats") > 0).select("account_id", "contracted_seats")
     acc = distinct_accounts(accounts).where(F.col("account_status") == "active").select("account_id", "current_tier")
-    rows = cur.join(acc, "account_id").join(_card(tiers), "current_tier").join(live, "account_id")
+    return acc.join(_card(tiers), "current_tier").join(live, "account_id")
+
+
+def score_readings(readings: DataFrame, context: DataFrame, rules: Rules) -> DataFrame:
+    """Utilisation score of each reading, with ``_num``/``_den``, the exact numerator and denominator."""
+    rows = readings.join(context, "account_id")
     s, a, g = F.col("active_seats"), F.col("api_calls_count"), F.col("storage_gb")
     S, A, G = F.col("contracted_seats"), F.col("included_api_calls"), F.col("included_storage_gb")
     w1, w2, w3 = (F.lit(x) for x in (rules.seat_weight, rules.api_weight, rules.storage_weight))
@@ -103,6 +107,7 @@ def scored(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers: DataF
     api_util = F.try_divide(a.cast("double"), A.cast("double"))
     storage_util = F.try_divide(g.cast("double"), G.cast("double"))
     score = w1.cast("double") * seat_util + w2.cast("double") * api_util + w3.cast("double") * storage_util
+    passthrough = [c for c in readings.columns if c not in ("account_id", "recorded_date", "active_seats")]
     return rows.select(
         "account_id",
         "recorded_date",
@@ -119,9 +124,15 @@ def scored(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers: DataF
         "tier_rank",
         "included_seats",
         "annual_list_price_per_seat",
+        *[F.col(c).alias(f"_in_{c}") for c in passthrough if c in ("metric_id", "received_at")],
     )
 
 
+def scored(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers: DataFrame, rules: Rules) -> DataFrame:
+    """Current readings of active accounts with a live contract, scored against today's contract and tier."""
+    return score_readings(current_usage(usage), score_context(usage, accounts, deals, tiers), rules)
+
+
 SCORE_COLUMNS = [
     "account_id",
     "recorded_date",
