@@ -42,11 +42,13 @@ def account_month_spine(accounts: DataFrame, usage: DataFrame) -> DataFrame:
 
 
 def account_mrr(accounts: DataFrame, deals: DataFrame, usage: DataFrame) -> DataFrame:
-    spine = account_month_spine(accounts, usage)
-    mrr = mrr_on_months(spine.select("account_id", F.col("month_start").alias("month")), month_deltas(deals))
-    return spine.join(mrr.withColumnRenamed("month", "month_start"), ["account_id", "month_start"], "left").select(
+    spine = account_month_spine(accounts, usage).select(
+        "account_id", F.col("month_start").alias("month"), "cohort_month", "month_index"
+    )
+    mrr = mrr_on_months(spine, month_deltas(deals))
+    return mrr.select(
         "account_id",
-        "month_start",
+        F.col("month").alias("month_start"),
         "cohort_month",
         "month_index",
         F.coalesce(F.col("mrr"), F.lit(0)).cast("decimal(24,2)").alias("mrr"),
@@ -124,38 +126,53 @@ def identity_residual(bridge_df: DataFrame) -> DataFrame:
     return bridge_df.select(*KEY, money(residual).alias("residual"))
 
 
-def rates(bridge_df: DataFrame) -> DataFrame:
+def _cohort_windows(bridge_df: DataFrame) -> DataFrame:
+    """The bridge with each cohort's month-0 values, ending MRR twelve months back and running churn.
+
+    One sort by (cohort, month index) serves every column. The bridge holds one row per
+    cohort and month, so a cohort's window is bounded by the calendar.
+    """
+    by_cohort = Window.partitionBy("cohort_month")
+    ordered = by_cohort.orderBy("month_index")
+    return bridge_df.withColumns(
+        {
+            "_end_12": F.first("ending_mrr").over(ordered.rangeBetween(-12, -12)),
+            "_m0_mrr": F.max(F.when(F.col("month_index") == 0, F.col("ending_mrr"))).over(by_cohort),
+            "_m0_active": F.max(F.when(F.col("month_index") == 0, F.col("active_accounts"))).over(by_cohort),
+            "_cum_churn": F.sum("churned_mrr").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        }
+    )
+
+
+def _rate_columns() -> list:
     start = F.col("starting_mrr")
     nz = F.when(start != 0, start)
-    year_ago = bridge_df.select(
-        "cohort_month", (F.col("month_index") + 12).alias("month_index"), F.col("ending_mrr").alias("_end_12")
-    )
-    out = bridge_df.join(year_ago, KEY, "left")
-    return out.select(
-        *KEY,
+    return [
         ratio(start + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr"), nz).alias("nrr_mom"),
         ratio(start - F.col("contraction_mrr") - F.col("churned_mrr"), nz).alias("grr_mom"),
         ratio(F.col("ending_mrr"), F.when(F.col("_end_12") != 0, F.col("_end_12"))).alias("nrr_ttm"),
-    )
+    ]
 
 
-def curves(bridge_df: DataFrame) -> DataFrame:
-    m0 = bridge_df.where(F.col("month_index") == 0).select(
-        "cohort_month", F.col("ending_mrr").alias("_m0_mrr"), F.col("active_accounts").alias("_m0_active")
-    )
-    w = Window.partitionBy("cohort_month").orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bridge_df.join(m0, "cohort_month", "left")
-    return out.select(
-        *KEY,
+def _curve_columns() -> list:
+    return [
         ratio(F.col("ending_mrr"), F.when(F.col("_m0_mrr") != 0, F.col("_m0_mrr"))).alias("mrr_vs_m0"),
         ratio(F.col("active_accounts"), F.when(F.col("_m0_active") != 0, F.col("_m0_active"))).alias("logo_vs_m0"),
         ratio(F.col("ending_mrr"), F.when(F.col("active_accounts") != 0, F.col("active_accounts"))).alias("arpa"),
-        money(F.sum("churned_mrr").over(w)).alias("cumulative_churned_mrr"),
-    )
+        money(F.col("_cum_churn")).alias("cumulative_churned_mrr"),
+    ]
+
+
+def rates(bridge_df: DataFrame) -> DataFrame:
+    return _cohort_windows(bridge_df).select(*KEY, *_rate_columns())
+
+
+def curves(bridge_df: DataFrame) -> DataFrame:
+    return _cohort_windows(bridge_df).select(*KEY, *_curve_columns())
 
 
 def retention_report(bridge_df: DataFrame, sizes: DataFrame) -> DataFrame:
-    whole = bridge_df.join(rates(bridge_df), KEY).join(curves(bridge_df), KEY).join(sizes, "cohort_month", "left")
+    whole = _cohort_windows(bridge_df).select("*", *_rate_columns(), *_curve_columns()).join(sizes, "cohort_month", "left")
 
     def euros(c):
         return F.round(c, 0).cast("decimal(24,0)")

@@ -81,10 +81,12 @@ def month_deltas(deals: DataFrame) -> DataFrame:
 def mrr_on_months(months: DataFrame, deltas: DataFrame) -> DataFrame:
     """MRR and live-deal count of each (account_id, month) row of ``months``.
 
-    The running sum runs over the account's delta months and requested months only,
-    so a window partition holds one row per month of one account.
+    Other columns of ``months`` are carried through. The running sum runs over the
+    account's delta months and requested months only, so a window partition holds
+    one row per month of one account.
     """
-    wanted = months.select("account_id", "month", F.lit(True).alias("_wanted"))
+    extra = [c for c in months.columns if c not in ("account_id", "month")]
+    wanted = months.withColumn("_wanted", F.lit(True))
     moves = deltas.select("account_id", "month", "delta", "live_delta", F.lit(False).alias("_wanted"))
     merged = (
         wanted.unionByName(moves, allowMissingColumns=True)
@@ -93,6 +95,7 @@ def mrr_on_months(months: DataFrame, deltas: DataFrame) -> DataFrame:
             F.coalesce(F.sum("delta"), F.lit(0)).cast("decimal(24,2)").alias("delta"),
             F.coalesce(F.sum("live_delta"), F.lit(0)).cast("bigint").alias("live_delta"),
             F.max("_wanted").alias("_wanted"),
+            *[F.max(c).alias(c) for c in extra],
         )
     )
     w = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -102,4 +105,4 @@ def mrr_on_months(months: DataFrame, deltas: DataFrame) -> DataFrame:
             "live_deals": F.sum("live_delta").over(w).cast("bigint"),
         }
     )
-    return running.where("_wanted").select("account_id", "month", "mrr", "live_deals")
+    return running.where("_wanted").select("account_id", "month", *extra, "mrr", "live_deals")
