@@ -147,3 +147,37 @@ def ntile_from_position(position: Column, n: Column, buckets: int) -> Column:
     return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1).otherwise(
         rem + F.floor((position - 1 - big) / q) + 1
     ).cast("int")
+
+
+def prefix_max_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+) -> DataFrame:
+    """max(value) over (partition by group order by order rows unbounded preceding), hot groups split.
+
+    The frame is range-partitioned on (group, order), so a group with a huge number of
+    rows spans several ranges. Each range takes its own running maximum per group; the
+    maximum a group reached in earlier ranges (one row per range and group, so a small
+    table) is carried in and combined.
+    """
+    g = [F.col(c).asc_nulls_first() for c in group]
+    base = _checkpoint(df)
+    if base.count() <= single_task_limit:
+        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return base.withColumn(name, F.max(value).over(w))
+    parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = _checkpoint(base.repartitionByRange(parts, *g, *order).withColumn(PART, F.spark_partition_id()))
+    local_w = Window.partitionBy(PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local_max", F.max(value).over(local_w))
+    ends = ranged.groupBy(PART, *group).agg(F.max(value).alias("_range_max"))
+    earlier = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(PART, *group, F.max("_range_max").over(earlier).alias("_carry"))
+    out = local.join(carry, [PART, *group], "left")
+    combined = F.when(F.col("_carry").isNull(), F.col("_local_max")).when(F.col("_local_max").isNull(), F.col("_carry")).otherwise(
+        F.greatest(F.col("_local_max"), F.col("_carry"))
+    )
+    return out.withColumn(name, combined).drop(PART, "_local_max", "_carry")

@@ -179,14 +179,15 @@ def account_state(deals: DataFrame, accounts: DataFrame, as_of: DataFrame) -> Da
     return j.select("account_id", "derived_tier", "derived_status", "derived_churn_date", matches.alias("matches_master"))
 
 
-def coterm_addons(deals: DataFrame) -> DataFrame:
+def coterm_addons(deals: DataFrame, **kw) -> DataFrame:
     """Each won expansion aligned with its parent contract: same end, term = calendar months left.
 
     Among the parents covering the add-on's close date (start <= close < end) the one
     with the latest end, then the highest id, wins. That is the maximum of
     (end, id) over every parent started on or before the close date, provided its
     end is after the close date: a running maximum per account in date order, with
-    no pairing of add-ons and parents.
+    no pairing of add-ons and parents. The running maximum splits an account with
+    very many contracts over several tasks (``ordering.prefix_max_within``).
     """
     won = deals.where(F.col("deal_stage") == F.lit(WON))
     parents = won.where(
@@ -209,12 +210,14 @@ def coterm_addons(deals: DataFrame) -> DataFrame:
         "contract_end_date",
         "contract_term_months",
     )
-    w = (
-        Window.partitionBy("account_id")
-        .orderBy("_t", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = ordering.prefix_max_within(
+        parents.unionByName(addons),
+        ["account_id"],
+        [F.col("_t").asc(), F.col("_kind").asc(), F.col("transaction_id").asc_nulls_first()],
+        "_parent",
+        "_best",
+        **kw,
     )
-    timeline = parents.unionByName(addons).withColumn("_best", F.max("_parent").over(w))
     found = timeline.where((F.col("_kind") == 1) & (F.col("_best.end") > F.col("_t")))
     new_end = F.col("_best.end")
     term = F.greatest(month_number(new_end) - month_number("_t"), F.lit(1)).cast("int")

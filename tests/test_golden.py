@@ -270,3 +270,15 @@ def test_global_positions_match_single_task_windows(spark):
     within = ordering.rank_within(df, ["g"], [F.col("v").desc()], "r", single_task_limit=0)
     expect = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("r"))
     assert sorted(map(tuple, within.select("id", "r").collect())) == sorted(map(tuple, expect.collect()))
+
+
+def test_coterm_running_max_splits_hot_accounts(spark):
+    from meterline.operators.rules import coterm_addons
+    from meterline.sources.tables import read_tables
+    from tests.conftest import data_dir
+
+    deals = read_tables(spark, data_dir("sf0.01")).deals
+    cols = ["transaction_id", "parent_transaction_id", "new_end_date", "new_term_months", "changed"]
+    one = sorted(map(tuple, coterm_addons(deals).select(*cols).collect()))
+    split = sorted(map(tuple, coterm_addons(deals, single_task_limit=0).select(*cols).collect()))
+    assert one == split and len(one) > 0
