@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterline.functions.columns import TIERS, WON, ratio
+from meterline.operators import ordering
 
 ARMS = ("control", "test")
 Z_95 = 1.96
@@ -282,15 +283,24 @@ def margin_rows(wide: DataFrame) -> DataFrame:
     return tiers.unionByName(portfolio)
 
 
+def materialized_estimates(deals: DataFrame) -> DataFrame:
+    """Per-tier estimates written once to the checkpoint folder.
+
+    The frame has one row per tier but feeds several branches of a report; without
+    this each branch would rescan the ledger.
+    """
+    return ordering.materialize(tier_estimates(deals))
+
+
 def margin_verdict(deals: DataFrame) -> DataFrame:
-    return margin_rows(tier_estimates(deals)).select(
+    return margin_rows(materialized_estimates(deals)).select(
         "contract_tier", "control_gm_per_opp", "test_gm_per_opp", "gm_uplift", "control_gm_pct", "test_gm_pct", "recommendation"
     )
 
 
 def price_elasticity_report(deals: DataFrame, tiers: DataFrame) -> DataFrame:
     """The headline price-test read: tiers by rank, then the portfolio row."""
-    wide = with_changes(tier_estimates(deals))
+    wide = with_changes(materialized_estimates(deals))
     margin = margin_rows(wide)
     per_tier = wide.select(
         "contract_tier",
@@ -340,7 +350,7 @@ def price_elasticity_report(deals: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def experiment_arm_summary(deals: DataFrame) -> DataFrame:
-    wide = tier_estimates(deals)
+    wide = materialized_estimates(deals)
     long = long_form(wide, ["contract_tier"])
     base = wide.select("contract_tier", F.col("control_price_per_seat").alias("_cp"), F.col("control_quantity").alias("_cq"))
     return long.join(base, "contract_tier").select(
