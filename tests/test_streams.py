@@ -63,3 +63,26 @@ def test_breach_stream_equals_brute_force(spark, scratch):
     expected = over.join(prev, ["account_id", "recorded_date"])
     cols = ["account_id", "recorded_date"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_exception_log_is_appended_once_across_reruns(spark, scratch):
+    from meterline.sources.versioned import Store
+
+    location = data_dir(LOCATION)
+    first = crm_plans.exception_log(spark, location, target=scratch)
+    crm_plans.exception_log(spark, location, target=scratch)
+    log = Store(spark, scratch).read_log(crm_plans.AUDIT_LOG)
+    assert log.count() == first.count() == log.select("kind", "change_id").distinct().count()
+
+
+def test_quarantine_publishes_clean_ledger_and_rejects(spark, scratch):
+    from meterline.plans import quality as quality_plans
+    from meterline.sources.versioned import Store
+
+    location = data_dir(LOCATION)
+    verdicts = quality_plans.quarantine_deals(spark, location, target=scratch)
+    store = Store(spark, scratch)
+    clean, rejected = store.read("clean_deals"), store.read("quarantine_deals")
+    assert clean.count() + rejected.count() == read_tables(spark, location).deals.count()
+    assert clean.count() == verdicts.where("accepted").count()
+    assert rejected.where("size(violations) = 0").count() == 0
