@@ -2,11 +2,15 @@
 
 Each micro-batch of the change feed is normalised and validated, its
 exceptions are appended once to the audit log, and its accepted changes are
-merged into the ledger snapshot, which is published as a new version. The merge
-is a maximum over a total order (see :mod:`meterline.operators.crm`), so
-duplicates, stale replays, any batching and a replay after a crash all give
-the same ledger. A crash before the commit marker leaves an invisible
-version; a crash after it replays the batch into an identical version.
+appended to a change log. The ledger is merge-on-read: the latest compacted
+snapshot merged with the changes logged after it. Every ``compact_every``
+batches the merged ledger is written as a new snapshot, so a batch costs what
+it holds, not the size of the ledger.
+
+The merge is a maximum over a total order (see :mod:`meterline.operators.crm`),
+so duplicates, stale replays, any batching, merging a change twice and a replay
+after a crash all give the same ledger. A crash before a commit marker leaves
+an invisible version.
 """
 
 from __future__ import annotations
@@ -20,7 +24,9 @@ from meterline.sources.tables import DEAL_CHANGES, conform, file_schema, read_ta
 from meterline.sources.versioned import Store, fresh_root, new_version
 
 LEDGER = "ledger"
+CHANGES = "accepted_changes"
 LOG = "exception_log"
+COMPACT_EVERY = 24
 
 
 def change_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,25 +45,55 @@ def seed_ledger(store: Store, deals: DataFrame) -> None:
         store.commit(version)
 
 
-def apply_batch(store: Store, batch: DataFrame, stage_map: DataFrame, rules) -> None:
-    """Merge one micro-batch of changes into the ledger and log its exceptions once."""
+def _snapshot_version(store: Store) -> str | None:
+    """The latest committed version that wrote a ledger snapshot."""
+    snapshots = [v for v in store.committed() if store.has(LEDGER, v)]
+    return snapshots[-1] if snapshots else None
+
+
+def current_ledger(store: Store) -> DataFrame:
+    """The latest snapshot merged with every accepted change logged after it."""
+    base = _snapshot_version(store)
+    snapshot = store.read(LEDGER, base)
+    changes = store.read_log(CHANGES)
+    if changes is None:
+        return snapshot
+    later = changes.where(F.col("version") > F.lit(base)).drop("version")
+    return crm.merge(crm.snapshot_candidates(snapshot).unionByName(later))
+
+
+def apply_batch(store: Store, batch: DataFrame, stage_map: DataFrame, rules, batch_id: int, compact_every: int) -> None:
+    """Log one micro-batch's accepted changes and exceptions; compact the ledger every few batches."""
     normalised = crm.normalise(batch, stage_map).persist()
     try:
         entries = crm.exception_log(normalised, rules)
         logged = store.read_log(LOG)
         if logged is not None:
             entries = entries.join(logged.select("kind", "change_id"), ["kind", "change_id"], "left_anti")
-        current = store.read(LEDGER)
-        merged = crm.merge(crm.snapshot_candidates(current).unionByName(crm.change_candidates(normalised)))
         version = new_version()
-        store.write(version, LEDGER, merged)
+        store.append(version, CHANGES, crm.change_candidates(normalised))
         store.append(version, LOG, entries)
         store.commit(version)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(store)
     finally:
         normalised.unpersist()
 
 
-def run(spark: SparkSession, location: str, target: str, max_files_per_trigger: int | None = None) -> Store:
+def compact(store: Store) -> None:
+    """Write the merged ledger as a new snapshot version."""
+    version = new_version()
+    store.write(version, LEDGER, current_ledger(store))
+    store.commit(version)
+
+
+def run(
+    spark: SparkSession,
+    location: str,
+    target: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> Store:
     """Process every available change and stop; rerunning resumes from the stream checkpoint."""
     t = read_tables(spark, location)
     store = Store(spark, target)
@@ -66,7 +102,7 @@ def run(spark: SparkSession, location: str, target: str, max_files_per_trigger:
     rules = read_rules(t.rulebook)
     query = (
         change_stream(spark, location, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, _batch_id: apply_batch(store, df, stage_map, rules))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, stage_map, rules, batch_id, compact_every))
         .option("checkpointLocation", f"{target.rstrip('/')}/_stream")
         .trigger(availableNow=True)
         .start()
@@ -78,4 +114,4 @@ def run(spark: SparkSession, location: str, target: str, max_files_per_trigger:
 def crm_deal_sync(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """The deal ledger after syncing every change of the feed."""
     store = run(spark, location, target or fresh_root(spark, "crm_sync"))
-    return store.read(LEDGER).select(*crm.UPSERT_COLUMNS)
+    return current_ledger(store).select(*crm.UPSERT_COLUMNS)

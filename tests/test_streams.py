@@ -26,7 +26,9 @@ def test_crm_sync_equals_batch_upsert_and_reruns_idempotently(spark, scratch):
     assert _rows(first, crm.UPSERT_COLUMNS) == _rows(expected, crm.UPSERT_COLUMNS)
 
     store = crm_sync.run(spark, location, scratch)
-    assert _rows(store.read(crm_sync.LEDGER), crm.UPSERT_COLUMNS) == _rows(expected, crm.UPSERT_COLUMNS)
+    assert _rows(crm_sync.current_ledger(store), crm.UPSERT_COLUMNS) == _rows(expected, crm.UPSERT_COLUMNS)
+    crm_sync.compact(store)
+    assert _rows(crm_sync.current_ledger(store), crm.UPSERT_COLUMNS) == _rows(expected, crm.UPSERT_COLUMNS)
     log = store.read_log(crm_sync.LOG)
     assert log.count() == log.select("kind", "change_id").distinct().count()
     t = read_tables(spark, location)
