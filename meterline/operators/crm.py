@@ -248,3 +248,33 @@ def insert_new_deals(deals: DataFrame, normalised: DataFrame) -> DataFrame:
     fresh = change_candidates(normalised).join(known, "deal_id", "left_anti")
     new_rows = merge(fresh).select(F.lit(None).cast("bigint").alias("transaction_id"), *LEDGER_COLUMNS)
     return deals.select(*DEAL_COLUMNS).unionByName(new_rows.select(*DEAL_COLUMNS))
+
+
+def approval_band_summary(deals: DataFrame, rules: Rules) -> DataFrame:
+    """Per discount approver band: priced deals, won deals, booked value, discount given and escalations.
+
+    Governance view of the margin guard: how much value each approval level signs off
+    and how often a deal in that band falls under the margin floor.
+    """
+    guarded = margin_guard(deals, rules).join(
+        deals.select("transaction_id", "deal_stage", "list_price", "realized_price"), "transaction_id"
+    )
+    won = F.col("deal_stage") == F.lit(WON)
+    agg = guarded.groupBy("approver").agg(
+        F.count(F.lit(1)).alias("priced_deals"),
+        F.count_if(won).alias("won_deals"),
+        F.coalesce(F.sum(F.when(won, F.col("realized_price"))), F.lit(0)).cast("decimal(24,2)").alias("booked_acv"),
+        F.coalesce(F.sum(F.when(won, F.col("list_price") - F.col("realized_price"))), F.lit(0))
+        .cast("decimal(24,2)")
+        .alias("discount_given"),
+        F.count_if(F.col("escalate")).alias("escalations"),
+    )
+    return agg.select(
+        "approver",
+        F.col("priced_deals").cast("bigint"),
+        F.col("won_deals").cast("bigint"),
+        "booked_acv",
+        "discount_given",
+        F.col("escalations").cast("bigint"),
+        (F.col("escalations").cast("double") / F.col("priced_deals").cast("double")).alias("escalation_rate"),
+    )
