@@ -5,7 +5,7 @@ attributes (contract_tier, deal_type) and calendar keys on the close date
 (close_year, close_quarter, close_month). Filters restrict deals by their own
 columns or by their account's attributes. Point-in-time families (recurring
 revenue, retention) slice by account attributes only, since their as-of date
-comes from the data and not from a calendar filter.
+comes from the data and not from a calendar filter; the same holds for seat capacity.
 
 Each requested family is computed once for all groups, then the families are
 joined on the slicing keys with NULL matching NULL.
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import distinct_accounts, join_null_safe
+from meterline.operators import expansion as xp
 from meterline.operators import measures as ms
 
-FAMILIES = ("bookings", "pipeline", "price_test", "recurring", "retention")
+FAMILIES = ("bookings", "pipeline", "price_test", "recurring", "retention", "capacity")
 
 
 def _filtered(deals: DataFrame, accounts: DataFrame, filters: dict[str, object] | None) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +64,9 @@ def evaluate(
         frames.append(ms.mrr_measures(deals, accounts, usage, by))
     if "retention" in families and by == account_by:
         frames.append(ms.retention_measures(deals, accounts, usage, by).withColumnRenamed("base_accounts", "retention_base_accounts"))
+    if "capacity" in families and by == account_by:
+        position = xp.seat_position(usage, accounts, deals, tiers)
+        frames.append(xp.capacity_measures(position, by).withColumnRenamed("contracted_seats", "live_contracted_seats"))
     out = frames[0]
     for f in frames[1:]:
         extra = [c for c in f.columns if c not in out.columns or c in by]

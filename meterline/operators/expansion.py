@@ -350,8 +350,10 @@ def overage_targets(position: DataFrame) -> DataFrame:
     )
 
 
-def capacity_measures(position: DataFrame) -> DataFrame:
-    agg = position.groupBy("current_tier").agg(
+def capacity_measures(position: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Seat capacity per group of accounts; every ratio is recomputed from the group's sums."""
+    by = ["current_tier"] if by is None else by
+    agg = position.groupBy(*by).agg(
         F.first("as_of_date").alias("as_of_date"),
         F.sum("used_seats").cast("bigint").alias("active_seats"),
         F.sum("live_seats").cast("bigint").alias("contracted_seats"),
@@ -361,7 +363,7 @@ def capacity_measures(position: DataFrame) -> DataFrame:
         F.count_if((F.col("live_seats") > 0) & (F.col("used_seats") > F.col("live_seats"))).alias("accounts_over_capacity"),
     )
     return agg.select(
-        "current_tier",
+        *by,
         "as_of_date",
         "active_seats",
         "contracted_seats",

@@ -282,3 +282,22 @@ def test_coterm_running_max_splits_hot_accounts(spark):
     one = sorted(map(tuple, coterm_addons(deals).select(*cols).collect()))
     split = sorted(map(tuple, coterm_addons(deals, single_task_limit=0).select(*cols).collect()))
     assert one == split and len(one) > 0
+
+
+def test_evaluate_totals_agree_with_the_unsliced_families(spark):
+    from meterline.operators.evaluate import evaluate
+    from meterline.sources.tables import read_tables
+    from tests.conftest import data_dir
+
+    t = read_tables(spark, data_dir("sf0.01"))
+    tiers = tier_table(t.rulebook)
+    by_region = evaluate(t.deals, t.accounts, t.usage_snapshots, tiers, ["region"])
+    total = evaluate(t.deals, t.accounts, t.usage_snapshots, tiers, [])
+    sums = by_region.agg(F.sum("booked_acv"), F.sum("active_mrr"), F.sum("active_seats"), F.sum("deals")).first()
+    one = total.first()
+    assert sums[0] == one["booked_acv"]
+    assert sums[1] == one["active_mrr"]
+    assert sums[2] == one["active_seats"]
+    assert sums[3] == one["deals"]
+    starter = evaluate(t.deals, t.accounts, t.usage_snapshots, tiers, ["contract_tier"], filters={"contract_tier": "Starter"})
+    assert [r["contract_tier"] for r in starter.collect()] == ["Starter"]
