@@ -20,7 +20,6 @@ from meterline.functions.columns import (
     TIERS,
     VARIANTS,
     WON,
-    distinct_accounts,
     explode_violations,
     violations,
 )
