@@ -307,7 +307,8 @@ def mrr_series(deals: DataFrame, usage: DataFrame) -> DataFrame:
     """Total MRR, customers and signed movements at every month end up to the reporting month.
 
     Per account the series starts at its first contract month; earlier months hold no MRR
-    and add nothing to any total.
+    and add nothing to any total. Months in the range where nothing is live still get a
+    row of zeros, so the range runs from the earliest won contract start to the reporting month.
     """
     deltas = month_deltas(deals)
     rep = reporting_dates(usage).select(F.trunc("d", "month").alias("_rep"))
@@ -322,21 +323,26 @@ def mrr_series(deals: DataFrame, usage: DataFrame) -> DataFrame:
     w = Window.partitionBy("account_id").orderBy("month")
     per = mrr.withColumn("prior", F.coalesce(F.lag("mrr").over(w), F.lit(0)))
     now, prior = F.col("mrr"), F.col("prior")
+    totals = per.groupBy("month").agg(
+        money(F.sum(now)).alias("active_mrr"),
+        F.count_if(F.col("live_deals") > 0).alias("active_customers"),
+        *movement_sums(now, prior),
+    )
+    earliest = deals.where(F.col("deal_stage") == F.lit(WON)).agg(F.trunc(F.min("contract_start_date"), "month").alias("_lo"))
+    calendar = (
+        earliest.crossJoin(F.broadcast(rep))
+        .where(F.col("_lo") <= F.col("_rep"))
+        .select(F.explode(F.sequence("_lo", "_rep", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .select(F.col("month").cast("date").alias("month"))
+    )
+    zero = money(F.lit(0))
     return (
-        per.groupBy("month")
-        .agg(
-            money(F.sum(now)).alias("active_mrr"),
-            F.count_if(F.col("live_deals") > 0).alias("active_customers"),
-            *movement_sums(now, prior),
-        )
+        calendar.join(totals, "month", "left")
         .select(
             F.last_day("month").alias("month_end"),
-            "active_mrr",
-            F.col("active_customers").cast("bigint").alias("active_customers"),
-            "new_mrr",
-            "expansion_mrr",
-            "contraction_mrr",
-            "churned_mrr",
+            F.coalesce("active_mrr", zero).alias("active_mrr"),
+            F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
+            *[F.coalesce(c, zero).alias(c) for c in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")],
         )
         .orderBy("month_end")
     )

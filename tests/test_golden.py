@@ -301,3 +301,19 @@ def test_evaluate_totals_agree_with_the_unsliced_families(spark):
     assert sums[3] == one["deals"]
     starter = evaluate(t.deals, t.accounts, t.usage_snapshots, tiers, ["contract_tier"], filters={"contract_tier": "Starter"})
     assert [r["contract_tier"] for r in starter.collect()] == ["Starter"]
+
+
+def test_mrr_series_covers_months_with_nothing_live(spark):
+    y = b.day
+    deals = b.deals(
+        spark,
+        [
+            {"account_id": 1, "realized_price": 1200, "contract_start_date": y("2024-01-10"), "contract_end_date": y("2024-01-20")},
+            {"account_id": 2, "realized_price": 2400, "contract_start_date": y("2024-03-05"), "contract_end_date": y("2024-05-05")},
+        ],
+    )
+    use = b.usage(spark, [{"recorded_date": y("2024-06-30")}])
+    rows = measures.mrr_series(deals, use).collect()
+    assert [r["month_end"].isoformat() for r in rows] == ["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30"]
+    assert [int(r["active_mrr"]) for r in rows] == [0, 0, 200, 200, 0, 0]
+    assert [int(r["churned_mrr"]) for r in rows] == [0, 0, 0, 0, -200, 0]

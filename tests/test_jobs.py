@@ -28,7 +28,7 @@ def test_csv_export_round_trips(spark, scratch):
     for name, source in (("accounts", t.accounts), ("deals", t.deals)):
         cols = jobs.EXPORTS[name]
         schema = type(ACCOUNTS)([f for f in schemas[name].fields if f.name in cols])
-        back = spark.read.schema(schema).option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        back = spark.read.schema(schema).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
             "ignoreTrailingWhiteSpace", False
         ).csv(store.path(name, version))
         assert back.count() == report[name]["rows_written"] == source.count()
