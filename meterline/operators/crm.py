@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import LOST, WON, deal_mrr, violations
+from meterline.operators.ledger import insert_missing
 from meterline.operators.quality import deal_rules, null_columns
 from meterline.sources.rulebook import Rules
 from meterline.sources.tables import DEAL_COLUMNS
@@ -247,7 +248,7 @@ def insert_new_deals(deals: DataFrame, normalised: DataFrame) -> DataFrame:
     known = deals.select("deal_id").distinct()
     fresh = change_candidates(normalised).join(known, "deal_id", "left_anti")
     new_rows = merge(fresh).select(F.lit(None).cast("bigint").alias("transaction_id"), *LEDGER_COLUMNS)
-    return deals.select(*DEAL_COLUMNS).unionByName(new_rows.select(*DEAL_COLUMNS))
+    return insert_missing(deals.select(*DEAL_COLUMNS), new_rows, ["deal_id"])
 
 
 def approval_band_summary(deals: DataFrame, rules: Rules) -> DataFrame:

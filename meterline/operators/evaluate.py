@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import distinct_accounts, join_null_safe
 from meterline.operators import expansion as xp
 from meterline.operators import measures as ms
+from meterline.operators.revenue import latest_usage_date
 
 FAMILIES = ("bookings", "pipeline", "price_test", "recurring", "retention", "capacity")
 
@@ -59,9 +60,9 @@ def evaluate(
     if "pipeline" in families:
         frames.append(ms.forecast_measures(deals, accounts, by).drop("booked_acv"))
     if "price_test" in families and by == account_by:
-        frames.append(ms.price_test_measures(deals, accounts, by))
+        frames.append(ms.price_test_family(deals, accounts, by))
     if "recurring" in families and by == account_by:
-        frames.append(ms.mrr_measures(deals, accounts, usage, by))
+        frames.append(ms.mrr_measures(deals, accounts, usage, by).crossJoin(F.broadcast(latest_usage_date(usage))))
     if "retention" in families and by == account_by:
         frames.append(ms.retention_measures(deals, accounts, usage, by).withColumnRenamed("base_accounts", "retention_base_accounts"))
     if "capacity" in families and by == account_by:

@@ -105,6 +105,12 @@ def assign_keys(deals: DataFrame, **kw) -> DataFrame:
     )
 
 
+def insert_missing(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """``target`` plus the rows whose key it does not hold yet; existing rows are never touched."""
+    fresh = rows.join(target.select(*key).distinct(), key, "left_anti")
+    return target.unionByName(fresh.select(*target.columns))
+
+
 def erase_accounts(tables: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
     """The tables without the requested accounts; every other row, repeats included, stays."""
     erased = requests.select("account_id").distinct()

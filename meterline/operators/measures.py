@@ -181,21 +181,71 @@ def forecast_measures(deals: DataFrame, accounts: DataFrame, by: list[str]) -> D
 
 
 def _sliced_price_test(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Per segment: pooled arm totals plus the stratified changes over deal-type strata."""
+    """Per segment: pooled arm totals plus the stratified changes over deal-type strata.
+
+    Control rates are plain ratios over all of the segment's control rows; test rates
+    are weighted over the paired strata by control exposure.
+    """
     pooled = ex.pooled_rates(rows, by)
     wide = ex.with_changes(ex.estimates_wide(ex.paired(ex.cells(rows, by), by), by)).select(
-        *by, "test_gm_per_opp", "price_change", "quantity_change", "elasticity"
+        *by,
+        "test_gm_per_opp",
+        F.col("test_revenue_per_opp").alias("test_acv_per_opp"),
+        "price_change",
+        "quantity_change",
+        "elasticity",
     )
     out = join_null_safe(pooled, wide, by, "left")
-    return out.withColumns(
+    out = out.withColumns(
         {
             "control_gm_per_opp": ratio(F.col("control_gm"), F.col("control_opps")),
+            "control_acv_per_opp": ratio(F.col("control_acv"), F.col("control_opps")),
         }
-    ).withColumn("gm_uplift", F.try_divide(F.col("test_gm_per_opp"), F.col("control_gm_per_opp")) - 1)
+    )
+    n = F.col("control_opps").cast("double")
+    return out.withColumns(
+        {
+            "gm_uplift": F.try_divide(F.col("test_gm_per_opp"), F.col("control_gm_per_opp")) - 1,
+            "acv_uplift_value": (F.col("test_acv_per_opp") - F.col("control_acv_per_opp")) * n,
+            "margin_uplift_value": (F.col("test_gm_per_opp") - F.col("control_gm_per_opp")) * n,
+        }
+    )
+
+
+PRICE_TEST_COLUMNS = [
+    "control_opps",
+    "test_opps",
+    "control_won",
+    "test_won",
+    "control_seats",
+    "test_seats",
+    "control_acv",
+    "test_acv",
+    "control_gm",
+    "test_gm",
+    "control_price_per_seat",
+    "test_price_per_seat",
+    "control_gm_per_opp",
+    "test_gm_per_opp",
+    "price_change",
+    "quantity_change",
+    "elasticity",
+    "gm_uplift",
+    "win_rate_gap_pp",
+    "verdict",
+]
 
 
 def price_test_measures(deals: DataFrame, accounts: DataFrame, by: list[str]) -> DataFrame:
-    """The price-test family sliced by account attributes; tiers are pooled and strata are deal types."""
+    return price_test_family(deals, accounts, by).select(*by, *PRICE_TEST_COLUMNS)
+
+
+def price_test_family(deals: DataFrame, accounts: DataFrame, by: list[str]) -> DataFrame:
+    """Every price-test measure sliced by account attributes; tiers are pooled and strata are deal types.
+
+    Beyond the arm counts, prices, changes and verdict this carries ACV per opportunity in
+    each arm and the ACV and margin gained on the control book at the test's rates.
+    """
     account_keys, _ = _split_by(by)
     attrs = distinct_accounts(accounts).select("account_id", *account_keys)
     rows = ex.experiment_rows(deals).join(attrs, "account_id", "left")
@@ -234,6 +284,10 @@ def price_test_measures(deals: DataFrame, accounts: DataFrame, by: list[str]) ->
         "gm_uplift",
         ex.pooled_gap_pp().alias("win_rate_gap_pp"),
         verdict.alias("verdict"),
+        "control_acv_per_opp",
+        "test_acv_per_opp",
+        "acv_uplift_value",
+        "margin_uplift_value",
     )
 
 

@@ -205,3 +205,10 @@ def rate_card_outliers(deals: DataFrame, tiers: DataFrame, limit: float = 0.35)
     return out.where(F.abs("deviation") > limit).select(
         "transaction_id", "deal_id", "contract_tier", "realized_price_per_seat", "rate_card_price", "deviation"
     )
+
+
+def quarantine(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """Split a batch by rules: accepted rows, and rejects carrying the sorted names of the rules they break."""
+    checked = df.withColumn("violations", violations(rules))
+    accepted = checked.where(F.size("violations") == 0).drop("violations")
+    return accepted, checked.where(F.size("violations") > 0)

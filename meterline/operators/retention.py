@@ -19,6 +19,18 @@ from meterline.operators.revenue import latest_usage_date, month_deltas, mrr_on_
 KEY = ["cohort_month", "month_index"]
 
 
+def month_spine(accounts: DataFrame, usage: DataFrame) -> DataFrame:
+    """Every month start from the first signup month to the month of the latest usage date."""
+    lo = distinct_accounts(accounts).agg(F.min(month_start("signup_date")).alias("_lo"))
+    rep = latest_usage_date(usage).select(month_start("as_of_date").alias("_rep"))
+    return (
+        lo.crossJoin(rep)
+        .where(F.col("_lo") <= F.col("_rep"))
+        .select(F.explode(F.sequence("_lo", "_rep", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+        .select(F.col("month_start").cast("date").alias("month_start"))
+    )
+
+
 def account_month_spine(accounts: DataFrame, usage: DataFrame) -> DataFrame:
     """Gap-free account x month rows from the signup month to the reporting month; churn does not cut it."""
     rep = latest_usage_date(usage).select(month_start("as_of_date").alias("_rep"))

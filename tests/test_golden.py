@@ -317,3 +317,27 @@ def test_mrr_series_covers_months_with_nothing_live(spark):
     assert [r["month_end"].isoformat() for r in rows] == ["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30"]
     assert [int(r["active_mrr"]) for r in rows] == [0, 0, 200, 200, 0, 0]
     assert [int(r["churned_mrr"]) for r in rows] == [0, 0, 0, 0, -200, 0]
+
+
+def test_quarantine_and_insert_missing_helpers(spark):
+    from meterline.operators.ledger import insert_missing
+    from meterline.operators.quality import deal_rules, quarantine
+
+    deals = b.deals(spark, [{"contracted_seats": 0}, {}, {"realized_price": 3000}])
+    accepted, rejected = quarantine(deals, deal_rules())
+    assert accepted.count() == 0 or set(r["transaction_id"] for r in accepted.collect()).isdisjoint(
+        r["transaction_id"] for r in rejected.collect()
+    )
+    broken = {r["transaction_id"]: r["violations"] for r in rejected.collect()}
+    assert "seats_positive" in broken[1] and "discount" in broken[3]
+    more = b.deals(spark, [{"transaction_id": 2, "deal_id": "DL-TEST-000002"}, {"transaction_id": 9, "deal_id": "DL-NEW"}])
+    merged = insert_missing(deals, more, ["deal_id"])
+    assert merged.count() == 4
+    assert merged.where("deal_id = 'DL-NEW'").count() == 1
+
+
+def test_month_spine_runs_from_first_signup(spark):
+    acc = b.accounts(spark, [{"account_id": 1, "signup_date": b.day("2024-11-20")}, {"account_id": 2, "signup_date": b.day("2025-01-02")}])
+    use = b.usage(spark, [{"recorded_date": b.day("2025-02-28")}])
+    got = [r["month_start"].isoformat() for r in retention.month_spine(acc, use).orderBy("month_start").collect()]
+    assert got == ["2024-11-01", "2024-12-01", "2025-01-01", "2025-02-01"]
