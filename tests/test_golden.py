@@ -341,3 +341,35 @@ def test_month_spine_runs_from_first_signup(spark):
     use = b.usage(spark, [{"recorded_date": b.day("2025-02-28")}])
     got = [r["month_start"].isoformat() for r in retention.month_spine(acc, use).orderBy("month_start").collect()]
     assert got == ["2024-11-01", "2024-12-01", "2025-01-01", "2025-02-01"]
+
+
+def test_threshold_flag_is_exact_against_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    rb = b.rulebook(spark)
+    tiers, rules = tier_table(rb), parse_rules(rb.first()["doc"])
+    pools = {"Starter": (250000, Fraction(10000, 1)), "Growth": (2000000, Fraction(75000, 1)), "Enterprise": (15000000, Fraction(500000, 1))}
+    accounts, deals, usage, expected = [], [], [], {}
+    for i in range(1, 401):
+        tier = rng.choice(list(pools))
+        seats = 20 * rng.randint(1, 20) if i % 4 == 0 else rng.randint(1, 400)
+        api_pool, gb_pool_cents = pools[tier]
+        if i % 4 == 0:
+            # exactly on the threshold: every ratio equals 0.85
+            s, a, g = Fraction(17, 20) * seats, Fraction(17, 20) * api_pool, Fraction(17, 20) * gb_pool_cents / 100
+            if s.denominator != 1 or a.denominator != 1 or (g * 100).denominator != 1:
+                s, a, g = Fraction(rng.randint(0, 500)), Fraction(rng.randint(0, 3 * api_pool)), Fraction(rng.randint(0, 600000), 100)
+        else:
+            s, a, g = Fraction(rng.randint(0, 500)), Fraction(rng.randint(0, 3 * api_pool)), Fraction(rng.randint(0, 600000), 100)
+        accounts.append({"account_id": i, "current_tier": tier})
+        deals.append({"account_id": i, "contract_tier": tier, "contracted_seats": seats, "contract_start_date": b.day("2026-01-01"), "contract_end_date": b.day("2027-01-01")})
+        usage.append({"account_id": i, "active_seats": int(s), "api_calls_count": int(a), "storage_gb": Decimal(g.numerator) / Decimal(g.denominator)})
+        score = Fraction(45, 100) * s / seats + Fraction(30, 100) * a / api_pool + Fraction(25, 100) * g * 100 / gb_pool_cents
+        expected[i] = score >= Fraction(85, 100)
+    scored = expansion.scored(b.usage(spark, usage), b.accounts(spark, accounts), b.deals(spark, deals), tiers, rules)
+    got = {r["account_id"]: r["_over"] for r in scored.select("account_id", "_over").collect()}
+    assert got == expected
+    on_threshold = [i for i in expected if i % 4 == 0]
+    assert on_threshold and all(expected[i] for i in on_threshold)
