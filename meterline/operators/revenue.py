@@ -88,8 +88,11 @@ def mrr_on_months(months: DataFrame, deltas: DataFrame) -> DataFrame:
     extra = [c for c in months.columns if c not in ("account_id", "month")]
     wanted = months.withColumn("_wanted", F.lit(True))
     moves = deltas.select("account_id", "month", "delta", "live_delta", F.lit(False).alias("_wanted"))
+    # Hash-partitioning on the account alone serves both the aggregate and the
+    # running-sum window, so the rows are shuffled once.
     merged = (
         wanted.unionByName(moves, allowMissingColumns=True)
+        .repartition("account_id")
         .groupBy("account_id", "month")
         .agg(
             F.coalesce(F.sum("delta"), F.lit(0)).cast("decimal(24,2)").alias("delta"),

@@ -184,7 +184,7 @@ def parse_rules(doc: str) -> Rules:
 
 
 def read_rules(rulebook: DataFrame) -> Rules:
-    """Parse the latest rulebook document; one small row is brought to the driver."""
+    """Parse the latest rulebook document; one small row is brought to the Spark driver."""
     row = latest_document(rulebook).first()
     if row is None or row["doc"] is None:
         raise ValueError("the rulebook table holds no document")
