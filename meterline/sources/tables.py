@@ -171,3 +171,21 @@ class Tables:
 
 def read_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
+
+
+def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed as that folder; a table
+    stored as one file is streamed from its parent folder, filtered to that file name.
+    """
+    schema = SCHEMAS[name]
+    path = table_path(location, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    reader = spark.readStream.schema(file_schema(schema))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(path) if is_dir else reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+    return conform(stream, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import crm
 from meterline.sources.rulebook import read_rules
-from meterline.sources.tables import DEAL_CHANGES, conform, file_schema, read_tables
+from meterline.sources.tables import read_tables, stream_table
 from meterline.sources.versioned import Store, fresh_root, new_version
 
 LEDGER = "ledger"
@@ -31,10 +31,7 @@ COMPACT_EVERY = 24
 
 def change_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed read as a stream with its declared schema."""
-    reader = spark.readStream.schema(file_schema(DEAL_CHANGES)).option("pathGlobFilter", "deal_changes*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(location), DEAL_CHANGES)
+    return stream_table(spark, location, "deal_changes", max_files_per_trigger)
 
 
 def seed_ledger(store: Store, deals: DataFrame) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import quality as q
 from meterline.operators.expansion import current_usage
-from meterline.sources.tables import USAGE, USAGE_COLUMNS, conform, file_schema, read_tables
+from meterline.sources.tables import USAGE, USAGE_COLUMNS, read_tables, stream_table
 from meterline.sources.versioned import Store, fresh_root, new_version
 
 READINGS = "readings"
@@ -31,10 +31,7 @@ REQUIRED = ["account_id", "recorded_date", "active_seats", "api_calls_count", "s
 
 
 def usage_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(file_schema(USAGE)).option("pathGlobFilter", "usage_snapshots*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(location), USAGE)
+    return stream_table(spark, location, "usage_snapshots", max_files_per_trigger)
 
 
 def with_reasons(readings: DataFrame, known_accounts: DataFrame) -> DataFrame:

@@ -88,3 +88,21 @@ def test_quarantine_publishes_clean_ledger_and_rejects(spark, scratch):
     assert clean.count() + rejected.count() == read_tables(spark, location).deals.count()
     assert clean.count() == verdicts.where("accepted").count()
     assert rejected.where("size(violations) = 0").count() == 0
+
+
+def test_streams_read_folder_shaped_tables_in_several_batches(spark, scratch):
+    """The feed stored as a folder of files, delivered over several micro-batches."""
+    import os
+
+    location = data_dir(LOCATION)
+    folder = os.path.join(scratch, "tables")
+    for name in ("accounts", "deals", "usage_snapshots", "deal_changes", "rulebook", "stage_map"):
+        parts = 4 if name in ("deal_changes", "usage_snapshots") else 1
+        spark.read.parquet(f"{location}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    store = crm_sync.run(spark, folder, os.path.join(scratch, "sync"), max_files_per_trigger=1, compact_every=2)
+    expected = crm_plans.upsert_deals(spark, location)
+    assert _rows(crm_sync.current_ledger(store), crm.UPSERT_COLUMNS) == _rows(expected, crm.UPSERT_COLUMNS)
+    ingest = usage_ingest.run(spark, folder, os.path.join(scratch, "ingest"), max_files_per_trigger=1)
+    once = usage_ingest.usage_ingest_stream(spark, location, target=os.path.join(scratch, "ingest_once"))
+    cols = ["metric_id", "account_id", "recorded_date"]
+    assert _rows(usage_ingest.usage_fact(ingest), cols) == _rows(once, cols)
