@@ -373,3 +373,25 @@ def test_threshold_flag_is_exact_against_fractions(spark):
     assert got == expected
     on_threshold = [i for i in expected if i % 4 == 0]
     assert on_threshold and all(expected[i] for i in on_threshold)
+
+
+def test_distributed_positions_match_for_keys_quota_and_pairs(spark):
+    from meterline.operators import ledger, rules
+    from meterline.sources.tables import read_tables
+    from tests.conftest import data_dir
+
+    t = read_tables(spark, data_dir("odd"))
+    tiers = tier_table(t.rulebook)
+    cases = [
+        (lambda **kw: ledger.assign_keys(t.deals, **kw), ["transaction_id", "load_seq", "deal_ref"]),
+        (lambda **kw: rules.quota_select(t.accounts, tiers, **kw), ["account_id", "current_tier", "k"]),
+        (lambda **kw: rules.matched_pair_assignment(t.accounts, t.deals, **kw), ["account_id", "block", "pair_no", "seats", "arm"]),
+    ]
+    for build, cols in cases:
+        single = sorted(map(tuple, build().select(*cols).collect()), key=str)
+        split = sorted(map(tuple, build(single_task_limit=0).select(*cols).collect()), key=str)
+        assert single == split and single
+    pairs = rules.matched_pair_assignment(t.accounts, t.deals).groupBy("block", "pair_no").agg(
+        F.count("*").alias("n"), F.count_distinct("arm").alias("arms"), F.max(F.col("arm") == "control").alias("has_control")
+    )
+    assert pairs.where("n > 2 OR (n = 2 AND arms <> 2) OR NOT has_control").count() == 0
