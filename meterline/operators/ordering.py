@@ -52,17 +52,14 @@ def positions(
     row_number: 1..N in the total order (the order should be total for this to be deterministic).
     rank: 1 + number of rows strictly before the row's sort key (ties share).
     running_sum: (value, name): sum of value over all rows up to and including this one.
-    total: N, the number of rows.
-    n: the row count when the caller already knows it; a known small count skips materialising.
+    total: N, the number of rows, taken from the same pass as the positions.
+    n: the row count when the caller already knows it; it only chooses the strategy.
     """
-    materialized = n is None
     if n is None:
-        df = _checkpoint(df)
         n = df.count()
-    base = df
     if n <= single_task_limit:
         w = Window.orderBy(*order)
-        out = base
+        out = df
         if row_number:
             out = out.withColumn(row_number, F.row_number().over(w).cast("bigint"))
         if rank:
@@ -71,13 +68,12 @@ def positions(
             value, name = running_sum
             out = out.withColumn(name, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         if total:
-            out = out.withColumn(total, F.lit(n).cast("bigint"))
+            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint"))
         return out
 
+    # The ranges are fixed on disk so that the offsets and the numbering see the same split.
     parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if not materialized:
-        base = _checkpoint(base)
-    ranged = _checkpoint(base.repartitionByRange(parts, *order).withColumn(PART, F.spark_partition_id()))
+    ranged = _checkpoint(df.repartitionByRange(parts, *order).withColumn(PART, F.spark_partition_id()))
     w = Window.partitionBy(PART).orderBy(*order)
     out = ranged
     stats_aggs = [F.count(F.lit(1)).alias("_n")]
@@ -94,6 +90,7 @@ def positions(
     offsets = stats.select(
         PART,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total_n"),
         *([F.sum("_s").over(before).alias("_off_s")] if running_sum else []),
     )
     out = out.join(F.broadcast(offsets), PART)
@@ -105,8 +102,8 @@ def positions(
         _, name = running_sum
         out = out.withColumn(name, F.col(name) + F.coalesce(F.col("_off_s"), F.lit(0)))
     if total:
-        out = out.withColumn(total, F.lit(n).cast("bigint"))
-    return out.drop(PART, "_off_n", "_off_s")
+        out = out.withColumn(total, F.col("_total_n").cast("bigint"))
+    return out.drop(PART, "_off_n", "_off_s", "_total_n")
 
 
 def percent_rank(df: DataFrame, value: Column, name: str, **kw) -> DataFrame:
@@ -165,7 +162,7 @@ def prefix_max_within(
     table) is carried in and combined.
     """
     g = [F.col(c).asc_nulls_first() for c in group]
-    base = _checkpoint(df)
+    base = df
     if base.count() <= single_task_limit:
         w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return base.withColumn(name, F.max(value).over(w))
