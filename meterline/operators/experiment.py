@@ -32,18 +32,19 @@ def experiment_rows(deals: DataFrame) -> DataFrame:
 
 
 def _cell_aggs() -> list[Column]:
-    won = F.col("deal_stage") == F.lit(WON)
-    seats0 = F.when(won, F.col("contracted_seats")).otherwise(F.lit(0))
+    won = f"deal_stage = '{WON}'"
+    seats0 = f"CAST(CASE WHEN {won} THEN contracted_seats ELSE 0 END AS DOUBLE)"
     return [
-        F.count(F.lit(1)).alias("opportunities"),
-        F.count_if(won).alias("wins"),
-        F.coalesce(F.sum(F.when(won, F.col("contracted_seats").cast("bigint"))), F.lit(0)).cast("bigint").alias("won_seats"),
-        F.coalesce(F.sum(F.when(won, F.col("realized_price"))), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
-        F.coalesce(F.sum(F.when(won, F.col("realized_price") - F.col("unit_cost"))), F.lit(0))
-        .cast("decimal(24,2)")
-        .alias("gross_margin"),
-        F.avg(seats0.cast("double")).alias("mean_seats"),
-        F.coalesce(F.var_samp(seats0.cast("double")), F.lit(0.0)).alias("var_seats"),
+        F.expr(e)
+        for e in (
+            "count(1) AS opportunities",
+            f"count_if({won}) AS wins",
+            f"CAST(coalesce(sum(CASE WHEN {won} THEN CAST(contracted_seats AS BIGINT) END), 0) AS BIGINT) AS won_seats",
+            f"CAST(coalesce(sum(CASE WHEN {won} THEN realized_price END), 0) AS DECIMAL(24,2)) AS revenue",
+            f"CAST(coalesce(sum(CASE WHEN {won} THEN realized_price - unit_cost END), 0) AS DECIMAL(24,2)) AS gross_margin",
+            f"avg({seats0}) AS mean_seats",
+            f"coalesce(var_samp({seats0}), 0.0D) AS var_seats",
+        )
     ]
 
 
@@ -61,9 +62,8 @@ def experiment_cells(deals: DataFrame) -> DataFrame:
 
 def paired(cells_df: DataFrame, segment: list[str], stratum: str = "deal_type") -> DataFrame:
     """Arms side by side; strata with won seats in both arms; control exposure and seat weights."""
-    arm = F.col("pricing_variant")
     wide = cells_df.groupBy(*segment, stratum).agg(
-        *[F.max(F.when(arm == a, F.col(c))).alias(f"{a}_{c}") for a in ARMS for c in CELL_VALUES]
+        *[F.expr(f"max(CASE WHEN pricing_variant = '{a}' THEN {c} END) AS {a}_{c}") for a in ARMS for c in CELL_VALUES]
     )
     kept = wide.where((F.col("control_won_seats") > 0) & (F.col("test_won_seats") > 0))
     seg = Window.partitionBy(*segment)
@@ -90,24 +90,20 @@ def paired_strata(deals: DataFrame) -> DataFrame:
 
 def estimates_wide(paired_df: DataFrame, segment: list[str]) -> DataFrame:
     """Per segment, both arms' stratified quantity, price, variance, margin, revenue and win rate."""
-    w = F.col("exposure_weight")
-    v = F.col("seat_weight")
     aggs = []
     for a in ARMS:
-        n = F.col(f"{a}_opportunities").cast("double")
+        n = f"CAST({a}_opportunities AS DOUBLE)"
         aggs += [
-            F.sum(f"{a}_opportunities").cast("bigint").alias(f"{a}_opportunities"),
-            F.sum(f"{a}_won_seats").cast("bigint").alias(f"{a}_won_seats"),
-            F.sum(w * F.col(f"{a}_mean_seats")).alias(f"{a}_quantity"),
-            F.sum(v * F.col(f"{a}_revenue").cast("double") / F.col(f"{a}_won_seats").cast("double")).alias(
-                f"{a}_price_per_seat"
-            ),
-            F.sum(w * w * F.col(f"{a}_var_seats") / n).alias(f"{a}_quantity_var"),
-            F.sum(w * F.col(f"{a}_gross_margin").cast("double") / n).alias(f"{a}_gm_per_opp"),
-            F.sum(w * F.col(f"{a}_revenue").cast("double") / n).alias(f"{a}_revenue_per_opp"),
-            F.sum(w * F.col(f"{a}_wins").cast("double") / n).alias(f"{a}_win_rate"),
+            f"CAST(sum({a}_opportunities) AS BIGINT) AS {a}_opportunities",
+            f"CAST(sum({a}_won_seats) AS BIGINT) AS {a}_won_seats",
+            f"sum(exposure_weight * {a}_mean_seats) AS {a}_quantity",
+            f"sum(seat_weight * CAST({a}_revenue AS DOUBLE) / CAST({a}_won_seats AS DOUBLE)) AS {a}_price_per_seat",
+            f"sum(exposure_weight * exposure_weight * {a}_var_seats / {n}) AS {a}_quantity_var",
+            f"sum(exposure_weight * CAST({a}_gross_margin AS DOUBLE) / {n}) AS {a}_gm_per_opp",
+            f"sum(exposure_weight * CAST({a}_revenue AS DOUBLE) / {n}) AS {a}_revenue_per_opp",
+            f"sum(exposure_weight * CAST({a}_wins AS DOUBLE) / {n}) AS {a}_win_rate",
         ]
-    return paired_df.groupBy(*segment).agg(*aggs)
+    return paired_df.groupBy(*segment).agg(*[F.expr(e) for e in aggs])
 
 
 ESTIMATE_VALUES = [

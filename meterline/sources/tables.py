@@ -142,8 +142,12 @@ def file_schema(schema: T.StructType) -> T.StructType:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project a frame onto a declared schema, casting zone-less timestamps to instants."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Project a frame read with ``file_schema`` onto the declared schema.
+
+    Only zone-less timestamps differ between the two, so only they are cast.
+    """
+    casts = {f.name: F.col(f.name).cast("timestamp") for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+    return df.withColumns(casts) if casts else df
 
 
 def table_path(location: str, name: str) -> str:
