@@ -36,13 +36,8 @@ def live_at(d: Column, stage: str = "deal_stage", start: str = "contract_start_d
 
     Rows missing either contract date are never live.
     """
-    return (
-        (F.col(stage) == F.lit(WON))
-        & F.col(start).isNotNull()
-        & F.col(end).isNotNull()
-        & (F.col(start) <= d)
-        & (F.col(end) > d)
-    )
+    on_day = F.expr(f"{stage} = '{WON}' AND {start} IS NOT NULL AND {end} IS NOT NULL")
+    return on_day & (F.col(start) <= d) & (F.col(end) > d)
 
 
 def deal_mrr(realized: str | Column = "realized_price") -> Column:

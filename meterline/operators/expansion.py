@@ -34,25 +34,28 @@ BANDS = ("P1 - contact this week", "P2 - this quarter", "P3 - monitor", "P4 - wa
 
 def current_usage(usage: DataFrame) -> DataFrame:
     """The valid reading per (account, month end): latest received, ties to the highest metric_id."""
+    row = ", ".join(USAGE_COLUMNS)
     latest = usage.groupBy("account_id", "recorded_date").agg(
-        F.max_by(F.struct(*USAGE_COLUMNS), F.struct("received_at", "metric_id")).alias("r")
+        F.expr(f"max_by(struct({row}), struct(received_at, metric_id)) AS r")
     )
-    return latest.select(*[F.col(f"r.{c}").alias(c) for c in USAGE_COLUMNS])
+    return latest.selectExpr(*[f"r.{c} AS {c}" for c in USAGE_COLUMNS])
 
 
 def live_contracts_at(deals: DataFrame, as_of: DataFrame) -> DataFrame:
     """Per account over the deals live on ``as_of.as_of_date``: ACV, seats, mean discount, next renewal."""
     live = deals.crossJoin(F.broadcast(as_of)).where(live_at(F.col("as_of_date")))
-    discount = F.when(
-        F.col("list_price") != 0,
-        (F.col("list_price") - F.col("realized_price")).cast("double") / F.col("list_price").cast("double"),
-    )
     return live.groupBy("account_id").agg(
-        F.first("as_of_date").alias("as_of_date"),
-        money(F.sum("realized_price")).alias("current_acv"),
-        F.sum(F.col("contracted_seats").cast("bigint")).alias("contracted_seats"),
-        F.avg(discount).alias("avg_discount"),
-        F.min("contract_end_date").alias("next_renewal_date"),
+        *[
+            F.expr(e)
+            for e in (
+                "first(as_of_date) AS as_of_date",
+                "CAST(sum(realized_price) AS DECIMAL(24,2)) AS current_acv",
+                "sum(CAST(contracted_seats AS BIGINT)) AS contracted_seats",
+                "avg(CASE WHEN list_price <> 0 THEN CAST(list_price - realized_price AS DOUBLE) / CAST(list_price AS DOUBLE) END)"
+                " AS avg_discount",
+                "min(contract_end_date) AS next_renewal_date",
+            )
+        ]
     )
 
 

@@ -85,9 +85,7 @@ DEFAULT_CAPACITY_THRESHOLD = Decimal("0.85")
 
 def latest_document(rulebook: DataFrame) -> DataFrame:
     """The one rulebook row with the latest ``effective_from`` (ties: highest version)."""
-    return rulebook.groupBy().agg(
-        F.max_by(F.col("doc"), F.struct("effective_from", "version")).alias("doc")
-    )
+    return rulebook.groupBy().agg(F.expr("max_by(doc, struct(effective_from, version)) AS doc"))
 
 
 def tier_table(rulebook: DataFrame) -> DataFrame:
@@ -96,34 +94,31 @@ def tier_table(rulebook: DataFrame) -> DataFrame:
     Its size is bounded by a single JSON document, so joins may broadcast it.
     """
     doc = latest_document(rulebook).select(F.from_json("doc", DOC_JSON).alias("d"))
-    tiers = doc.select(
-        F.explode("d.tiers").alias("contract_tier", "t"),
-        F.col("d.expansion_rules.capacity_threshold_pct").alias("threshold"),
-        F.col("d.segmentation.employee_bands").alias("bands"),
+    tiers = doc.selectExpr(
+        "explode(d.tiers) AS (contract_tier, t)",
+        "d.expansion_rules.capacity_threshold_pct AS threshold",
+        "d.segmentation.employee_bands AS bands",
     )
-    list_price = F.col("t.annual_list_price_per_seat")
-    cost = F.col("t.annual_cost_to_serve_per_seat")
-    return tiers.select(
+    return tiers.selectExpr(
         "contract_tier",
-        F.col("t.rank").alias("tier_rank"),
-        list_price.alias("annual_list_price_per_seat"),
-        cost.alias("annual_cost_per_seat"),
-        F.col("t.entitlements.included_seats").alias("included_seats"),
-        F.col("t.entitlements.included_api_calls").alias("included_api_calls"),
-        F.col("t.entitlements.included_storage_gb").alias("included_storage_gb"),
-        F.col("t.elasticity_coefficient").alias("elasticity_coefficient"),
-        F.col("t.test_list_uplift_pct").alias("test_list_uplift_pct"),
-        F.coalesce(F.col("threshold"), F.lit(DEFAULT_CAPACITY_THRESHOLD).cast("decimal(6,4)")).alias(
-            "capacity_threshold_pct"
-        ),
-        F.round(F.lit(1) - F.try_divide(cost, list_price), 4).cast("decimal(6,4)").alias("target_gross_margin_pct"),
-        F.col("t.discount.control_mean_pct").alias("control_discount_pct"),
-        F.col("t.discount.test_mean_pct").alias("test_discount_pct"),
-        F.col("t.discount.cap_pct").alias("discount_cap_pct"),
-        F.col("t.expansion_win_rate").alias("expansion_win_rate"),
-        F.col("t.annual_churn_rate").alias("annual_churn_rate"),
-        F.element_at("bands", F.col("contract_tier")).getField("min").alias("band_min"),
-        F.element_at("bands", F.col("contract_tier")).getField("max").alias("band_max"),
+        "t.rank AS tier_rank",
+        "t.annual_list_price_per_seat AS annual_list_price_per_seat",
+        "t.annual_cost_to_serve_per_seat AS annual_cost_per_seat",
+        "t.entitlements.included_seats AS included_seats",
+        "t.entitlements.included_api_calls AS included_api_calls",
+        "t.entitlements.included_storage_gb AS included_storage_gb",
+        "t.elasticity_coefficient AS elasticity_coefficient",
+        "t.test_list_uplift_pct AS test_list_uplift_pct",
+        f"coalesce(threshold, CAST({DEFAULT_CAPACITY_THRESHOLD} AS DECIMAL(6,4))) AS capacity_threshold_pct",
+        "CAST(round(1 - try_divide(t.annual_cost_to_serve_per_seat, t.annual_list_price_per_seat), 4) AS DECIMAL(6,4))"
+        " AS target_gross_margin_pct",
+        "t.discount.control_mean_pct AS control_discount_pct",
+        "t.discount.test_mean_pct AS test_discount_pct",
+        "t.discount.cap_pct AS discount_cap_pct",
+        "t.expansion_win_rate AS expansion_win_rate",
+        "t.annual_churn_rate AS annual_churn_rate",
+        "element_at(bands, contract_tier).min AS band_min",
+        "element_at(bands, contract_tier).max AS band_max",
     )
 
 
