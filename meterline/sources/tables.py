@@ -7,7 +7,7 @@ are stored without a zone and are read as UTC instants.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,14 +162,22 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy handles on the raw tables of one location; nothing is scanned until used."""
+    """Lazy handles on the raw tables of one location; nothing is scanned until used.
+
+    Each table's reader is built once per instance, so a job that uses a table in
+    several branches plans one scan definition for it.
+    """
 
     spark: SparkSession
     location: str
+    _readers: dict = field(default_factory=dict, compare=False, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.location, name)
+            readers = self.__dict__["_readers"]
+            if name not in readers:
+                readers[name] = read_table(self.spark, self.location, name)
+            return readers[name]
         raise AttributeError(name)
 
 
