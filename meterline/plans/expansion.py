@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import expansion as xp
-from meterline.sources.rulebook import read_rules, tier_table
+from meterline.sources.rulebook import Rules, read_rules, tier_table
 from meterline.sources.tables import Tables, read_tables
 
 
-def _scored(t: Tables) -> DataFrame:
-    return xp.scored(t.usage_snapshots, t.accounts, t.deals, tier_table(t.rulebook), read_rules(t.rulebook))
+def _scored(t: Tables, rules: Rules | None = None) -> DataFrame:
+    return xp.scored(t.usage_snapshots, t.accounts, t.deals, tier_table(t.rulebook), rules or read_rules(t.rulebook))
 
 
 def current_usage(spark: SparkSession, location: str) -> DataFrame:
@@ -47,7 +47,7 @@ def expansion_worklist(spark: SparkSession, location: str) -> DataFrame:
 def sustained_breach(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     rules = read_rules(t.rulebook)
-    return xp.sustained_breach(_scored(t), t.usage_snapshots, rules.sustained_months)
+    return xp.sustained_breach(_scored(t, rules), t.usage_snapshots, rules.sustained_months)
 
 
 def band_concentration(spark: SparkSession, location: str) -> DataFrame:
