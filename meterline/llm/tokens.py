@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 #: How the vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 SPECIAL_ID = 50256
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
@@ -34,7 +37,7 @@ class Encoder:
         self._words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special={SPECIAL}), "<u4").tobytes()
+        return _packed(self._encoding.encode(text, allowed_special={SPECIAL}))
 
     def __call__(self, text: str) -> bytes:
         first, *words = text.split(" ")
@@ -47,10 +50,10 @@ class Encoder:
                     word = words[at]
                     if not word or word[0].isspace() or word[-1].isspace() or SPECIAL in word:
                         return self._whole(text)
-                    packed[at] = self._words[word] = np.array(self._encoding.encode_ordinary(" " + word), "<u4").tobytes()
+                    packed[at] = self._words[word] = _packed(self._encoding.encode_ordinary(" " + word))
         if words and (not first or first[-1].isspace()) or SPECIAL in first:
             return self._whole(text)
-        return np.array(self._encoding.encode_ordinary(first), "<u4").tobytes() + b"".join(packed)
+        return _packed(self._encoding.encode_ordinary(first)) + b"".join(packed)
 
 
 @lru_cache(maxsize=1)
