@@ -223,18 +223,16 @@ def worklist(
     live: DataFrame,
     accounts: DataFrame,
     weights: tuple[float, float, float] = INDEX_WEIGHTS,
-    single_task_limit: int = ordering.SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Rank candidates: readiness index, quartile band, rank in region, running opportunity."""
     acc = distinct_accounts(accounts).select("account_id", "company_name", "region")
     base = cands.join(live.select("account_id", "current_acv", "avg_discount", "next_renewal_date"), "account_id", "left").join(
         acc, "account_id", "left"
     )
-    base = ordering.materialize(base.withColumn("_momentum0", F.coalesce(F.col("momentum"), F.lit(0.0))))
-    kw = {"single_task_limit": single_task_limit, "n": base.count()}
-    ranked = ordering.percent_rank(base, F.col("score"), "_pr_score", **kw)
-    ranked = ordering.percent_rank(ranked, F.col("_momentum0"), "_pr_momentum", **kw)
-    ranked = ordering.percent_rank(ranked, F.col("current_acv"), "_pr_acv", **kw)
+    base = base.withColumn("_momentum0", F.coalesce(F.col("momentum"), F.lit(0.0)))
+    ranked = ordering.percent_rank(base, F.col("score"), "_pr_score")
+    ranked = ordering.percent_rank(ranked, F.col("_momentum0"), "_pr_momentum")
+    ranked = ordering.percent_rank(ranked, F.col("current_acv"), "_pr_acv")
     w_s, w_m, w_a = weights
     index = F.round(
         F.lit(100.0) * (w_s * F.col("_pr_score") + w_m * F.col("_pr_momentum") + w_a * F.col("_pr_acv")), 1
@@ -251,9 +249,8 @@ def worklist(
         row_number="_pos",
         total="_n",
         running_sum=(F.col("overage_value"), "_cum"),
-        **kw,
     )
-    ranked = ordering.rank_within(ranked, ["region"], [F.col("expansion_readiness_index").desc()], "rank_in_region", **kw)
+    ranked = ordering.rank_within(ranked, ["region"], [F.col("expansion_readiness_index").desc()], "rank_in_region")
     band_no = ordering.ntile_from_position(F.col("_pos"), F.col("_n"), len(BANDS))
     band = F.element_at(F.array(*[F.lit(b) for b in BANDS]), band_no)
     return ranked.select(
@@ -326,8 +323,7 @@ def seat_position(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers
     """Per account with a reading at the latest usage date or a live deal: seats used, seats live, overage."""
     as_of = latest_usage_date(usage)
     used = (
-        current_usage(usage)
-        .join(F.broadcast(as_of), F.col("recorded_date") == F.col("as_of_date"))
+        current_usage(usage.join(F.broadcast(as_of), F.col("recorded_date") == F.col("as_of_date"), "left_semi"))
         .select("account_id", F.col("active_seats").cast("bigint").alias("used_seats"))
     )
     live = deals.crossJoin(F.broadcast(as_of)).where(live_at(F.col("as_of_date"))).groupBy("account_id").agg(
@@ -452,15 +448,16 @@ def renewal_contracts(deals: DataFrame, usage: DataFrame, scored_df: DataFrame,
 def renewal_risk(contracts: DataFrame) -> DataFrame:
     u = F.col("utilisation")
     hazard = F.col("annual_churn_rate").cast("double") * F.least(F.greatest(F.lit(1.85) - F.lit(1.15) * u, F.lit(0.30)), F.lit(2.6))
+    # least and greatest skip NULL, so a contract without a score is kept apart
+    hazard = F.when(u.isNotNull(), hazard)
+    risk = F.lit(1.0) - F.pow(F.lit(1.0) - F.least(F.lit(0.95), F.col("hazard")), F.col("contract_term_months").cast("double") / 12)
     return contracts.withColumn("hazard", hazard).select(
         "transaction_id",
         "account_id",
         "contract_end_date",
         "utilisation",
         "hazard",
-        (F.lit(1.0) - F.pow(F.lit(1.0) - F.least(F.lit(0.95), F.col("hazard")), F.col("contract_term_months").cast("double") / 12)).alias(
-            "renewal_risk"
-        ),
+        F.when(F.col("hazard").isNotNull(), risk).alias("renewal_risk"),
     )
 
 

@@ -86,7 +86,7 @@ def date_dimension(rulebook: DataFrame, end: str = CALENDAR_END) -> DataFrame:
     )
 
 
-def assign_keys(deals: DataFrame, **kw) -> DataFrame:
+def assign_keys(deals: DataFrame) -> DataFrame:
     """Sequential load-order ids and per-close-year deal references.
 
     load_seq is the position in (close_date, account_id, transaction_id); the number
@@ -95,13 +95,12 @@ def assign_keys(deals: DataFrame, **kw) -> DataFrame:
     """
     order = [F.col("close_date").asc_nulls_first(), F.col("account_id").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
     keyed = deals.select("transaction_id", "account_id", "close_date", F.year("close_date").alias("_year"))
-    seq = ordering.positions(keyed, order, row_number="load_seq", **kw)
-    seq = ordering.positions(seq, [F.col("_year").asc_nulls_first()], rank="_year_start", **kw)
-    number = F.col("load_seq") - F.col("_year_start") + 1
+    seq = ordering.positions(keyed, order, row_number="load_seq").withColumn("_number", F.col("load_seq"))
+    seq = ordering.from_group_start(seq, ["_year"], "_number")
     return seq.select(
         "transaction_id",
         "load_seq",
-        F.concat(F.lit("DL-"), F.col("_year").cast("string"), F.lit("-"), F.format_string("%06d", number)).alias("deal_ref"),
+        F.concat(F.lit("DL-"), F.col("_year").cast("string"), F.lit("-"), F.format_string("%06d", F.col("_number"))).alias("deal_ref"),
     )
 
 

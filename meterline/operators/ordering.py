@@ -1,15 +1,14 @@
 """Positions in a total order over a whole DataFrame: row numbers, ranks, running sums.
 
 A window with an ``orderBy`` and no ``partitionBy`` moves every row into a single
-task. That is fine for a frame of a checked, bounded size and nothing else. Above
-``single_task_limit`` rows the frame is range-partitioned on the order, each
-range is numbered by a per-range window, and the counts and sums of the earlier
-ranges (one row per range, so a bounded broadcast) are added as offsets. Equal
-sort keys always land in the same range, so ties rank correctly.
+task. Here the frame is range-partitioned on the order instead, each range is
+numbered by a window of its own, and the counts and sums of the earlier ranges
+(one row per range, so a bounded broadcast) are added as offsets. Equal sort keys
+always land in the same range, so ties rank correctly.
 
 Positions within a group (``rank within region``) are derived without a window
-partitioned by the group, which would put a hot group into one task:
-position in (group, order) minus the group's start position in (group).
+partitioned by the group, which would put a hot group into one task: a row's
+position in (group, order) minus the smallest position of its group.
 """
 
 from __future__ import annotations
@@ -20,20 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterline.functions.columns import join_null_safe
+
 PART = "_range_part"
-SINGLE_TASK_LIMIT = 2_000_000
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing the frame to the session's checkpoint folder."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before computing global positions")
     return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing the frame to the session's checkpoint folder."""
-    return _checkpoint(df)
+def _ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The frame in ranges of the order, fixed on disk so that every later step sees the same split."""
+    parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return materialize(df.repartitionByRange(parts, *order).withColumn(PART, F.spark_partition_id()))
 
 
 def positions(
@@ -44,8 +45,6 @@ def positions(
     rank: str | None = None,
     running_sum: tuple[Column, str] | None = None,
     total: str | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    n: int | None = None,
 ) -> DataFrame:
     """Add global positions of each row in ``order``.
 
@@ -53,87 +52,59 @@ def positions(
     rank: 1 + number of rows strictly before the row's sort key (ties share).
     running_sum: (value, name): sum of value over all rows up to and including this one.
     total: N, the number of rows, taken from the same pass as the positions.
-    n: the row count when the caller already knows it; it only chooses the strategy.
     """
-    if n is None:
-        n = df.count()
-    if n <= single_task_limit:
-        w = Window.orderBy(*order)
-        out = df
-        if row_number:
-            out = out.withColumn(row_number, F.row_number().over(w).cast("bigint"))
-        if rank:
-            out = out.withColumn(rank, F.rank().over(w).cast("bigint"))
-        if running_sum:
-            value, name = running_sum
-            out = out.withColumn(name, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        if total:
-            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint"))
-        return out
-
-    # The ranges are fixed on disk so that the offsets and the numbering see the same split.
-    parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = _checkpoint(df.repartitionByRange(parts, *order).withColumn(PART, F.spark_partition_id()))
+    ranged = _ranges(df, order)
     w = Window.partitionBy(PART).orderBy(*order)
-    out = ranged
-    stats_aggs = [F.count(F.lit(1)).alias("_n")]
-    if row_number:
-        out = out.withColumn(row_number, F.row_number().over(w).cast("bigint"))
-    if rank:
-        out = out.withColumn(rank, F.rank().over(w).cast("bigint"))
-    if running_sum:
-        value, name = running_sum
-        out = out.withColumn(name, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        stats_aggs.append(F.sum(value).alias("_s"))
-    stats = ranged.groupBy(PART).agg(*stats_aggs)
     before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(running_sum[0]).alias("_s")] if running_sum else []
+    stats = ranged.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"), *sums)
     offsets = stats.select(
         PART,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         F.sum("_n").over(Window.partitionBy()).alias("_total_n"),
         *([F.sum("_s").over(before).alias("_off_s")] if running_sum else []),
     )
-    out = out.join(F.broadcast(offsets), PART)
+    out = ranged.join(F.broadcast(offsets), PART)
     if row_number:
-        out = out.withColumn(row_number, F.col(row_number) + F.col("_off_n"))
+        out = out.withColumn(row_number, (F.row_number().over(w) + F.col("_off_n")).cast("bigint"))
     if rank:
-        out = out.withColumn(rank, F.col(rank) + F.col("_off_n"))
+        out = out.withColumn(rank, (F.rank().over(w) + F.col("_off_n")).cast("bigint"))
     if running_sum:
-        _, name = running_sum
-        out = out.withColumn(name, F.col(name) + F.coalesce(F.col("_off_s"), F.lit(0)))
+        value, name = running_sum
+        own = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumn(name, F.when(F.col("_off_s").isNull(), own).otherwise(F.coalesce(own, F.lit(0)) + F.col("_off_s")))
     if total:
         out = out.withColumn(total, F.col("_total_n").cast("bigint"))
     return out.drop(PART, "_off_n", "_off_s", "_total_n")
 
 
-def percent_rank(df: DataFrame, value: Column, name: str, **kw) -> DataFrame:
+def percent_rank(df: DataFrame, value: Column, name: str) -> DataFrame:
     """(rank - 1) / (n - 1) ascending, ties share the lower rank, 0 when n = 1."""
     tmp_rank, tmp_n = f"_{name}_rank", f"_{name}_n"
-    out = positions(df, [value.asc()], rank=tmp_rank, total=tmp_n, **kw)
+    out = positions(df, [value.asc()], rank=tmp_rank, total=tmp_n)
     pr = F.when(F.col(tmp_n) <= 1, F.lit(0.0)).otherwise(
         (F.col(tmp_rank) - 1).cast("double") / (F.col(tmp_n) - 1).cast("double")
     )
     return out.withColumn(name, pr).drop(tmp_rank, tmp_n)
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, **kw) -> DataFrame:
+def from_group_start(df: DataFrame, group: Sequence[str], position: str) -> DataFrame:
+    """Turn a global position into one that starts at 1 in each group, whose rows stand together."""
+    starts = df.groupBy(*group).agg(F.min(position).alias("_start"))
+    return join_null_safe(df, starts, list(group)).withColumn(position, F.col(position) - F.col("_start") + 1).drop("_start")
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """rank() over (partition by group order by order), without a window on the group."""
     g = [F.col(c).asc_nulls_first() for c in group]
-    out = positions(df, [*g, *order], rank="_rank_in", **kw)
-    out = positions(out, g, rank="_group_start", **kw)
-    return out.withColumn(name, (F.col("_rank_in") - F.col("_group_start") + 1).cast("int")).drop(
-        "_rank_in", "_group_start"
-    )
+    out = from_group_start(positions(df, [*g, *order], rank=name), group, name)
+    return out.withColumn(name, F.col(name).cast("int"))
 
 
-def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, **kw) -> DataFrame:
+def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """row_number() over (partition by group order by order), without a window on the group."""
     g = [F.col(c).asc_nulls_first() for c in group]
-    out = positions(df, [*g, *order], row_number="_row_in", **kw)
-    out = positions(out, g, rank="_group_start", **kw)
-    return out.withColumn(name, (F.col("_row_in") - F.col("_group_start") + 1).cast("bigint")).drop(
-        "_row_in", "_group_start"
-    )
+    return from_group_start(positions(df, [*g, *order], row_number=name), group, name)
 
 
 def ntile_from_position(position: Column, n: Column, buckets: int) -> Column:
@@ -146,14 +117,7 @@ def ntile_from_position(position: Column, n: Column, buckets: int) -> Column:
     ).cast("int")
 
 
-def prefix_max_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    value: str,
-    name: str,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-) -> DataFrame:
+def prefix_max_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
     """max(value) over (partition by group order by order rows unbounded preceding), hot groups split.
 
     The frame is range-partitioned on (group, order), so a group with a huge number of
@@ -161,13 +125,7 @@ def prefix_max_within(
     maximum a group reached in earlier ranges (one row per range and group, so a small
     table) is carried in and combined.
     """
-    g = [F.col(c).asc_nulls_first() for c in group]
-    base = df
-    if base.count() <= single_task_limit:
-        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return base.withColumn(name, F.max(value).over(w))
-    parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = _checkpoint(base.repartitionByRange(parts, *g, *order).withColumn(PART, F.spark_partition_id()))
+    ranged = _ranges(df, [*[F.col(c).asc_nulls_first() for c in group], *order])
     local_w = Window.partitionBy(PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local_max", F.max(value).over(local_w))
     ends = ranged.groupBy(PART, *group).agg(F.max(value).alias("_range_max"))

@@ -18,7 +18,7 @@ from meterline.sources.rulebook import Rules
 ARMS = ("control", "test")
 
 
-def matched_pair_assignment(accounts: DataFrame, deals: DataFrame, seed: int = 17, **kw) -> DataFrame:
+def matched_pair_assignment(accounts: DataFrame, deals: DataFrame, seed: int = 17) -> DataFrame:
     """One twin of each pair to each arm, within blocks of tier and signup month, neighbours by seats.
 
     Positions inside a block come from global positions minus the block's start, so a
@@ -35,7 +35,7 @@ def matched_pair_assignment(accounts: DataFrame, deals: DataFrame, seed: int = 1
         F.concat(F.col("current_tier"), F.date_format("signup_date", "yyyy-MM")).alias("block"),
     )
     base = acc.join(first_won, "account_id", "left").withColumn("seats", F.coalesce(F.col("_seats").cast("bigint"), F.lit(0)))
-    pos = ordering.row_number_within(base, ["block"], [F.col("seats").asc(), F.col("account_id").asc()], "_pos", **kw)
+    pos = ordering.row_number_within(base, ["block"], [F.col("seats").asc(), F.col("account_id").asc()], "_pos")
     pair_no = ((F.col("_pos") + 1) / 2).cast("int")
     pos = pos.withColumn("pair_no", pair_no)
     size = Window.partitionBy("block", "pair_no")
@@ -102,7 +102,7 @@ def reprice_deals(deals: DataFrame, tier_rules: DataFrame) -> DataFrame:
     )
 
 
-def quota_select(accounts: DataFrame, tier_rules: DataFrame, **kw) -> DataFrame:
+def quota_select(accounts: DataFrame, tier_rules: DataFrame) -> DataFrame:
     """An exact share of each tier's active accounts: row k is picked when floor(k r) > floor((k-1) r)."""
     rate = F.broadcast(tier_rules.select(F.col("contract_tier").alias("current_tier"), "annual_churn_rate"))
     base = (
@@ -112,7 +112,7 @@ def quota_select(accounts: DataFrame, tier_rules: DataFrame, **kw) -> DataFrame:
         .select("account_id", "current_tier", "signup_date", "annual_churn_rate")
     )
     numbered = ordering.row_number_within(
-        base, ["current_tier"], [F.col("signup_date").asc(), F.col("account_id").asc()], "k", **kw
+        base, ["current_tier"], [F.col("signup_date").asc(), F.col("account_id").asc()], "k"
     )
     r = F.col("annual_churn_rate")
     picked = F.floor(F.col("k") * r) > F.floor((F.col("k") - 1) * r)
@@ -179,7 +179,7 @@ def account_state(deals: DataFrame, accounts: DataFrame, as_of: DataFrame) -> Da
     return j.select("account_id", "derived_tier", "derived_status", "derived_churn_date", matches.alias("matches_master"))
 
 
-def coterm_addons(deals: DataFrame, **kw) -> DataFrame:
+def coterm_addons(deals: DataFrame) -> DataFrame:
     """Each won expansion aligned with its parent contract: same end, term = calendar months left.
 
     Among the parents covering the add-on's close date (start <= close < end) the one
@@ -216,7 +216,6 @@ def coterm_addons(deals: DataFrame, **kw) -> DataFrame:
         [F.col("_t").asc(), F.col("_kind").asc(), F.col("transaction_id").asc_nulls_first()],
         "_parent",
         "_best",
-        **kw,
     )
     found = timeline.where((F.col("_kind") == 1) & (F.col("_best.end") > F.col("_t")))
     new_end = F.col("_best.end")

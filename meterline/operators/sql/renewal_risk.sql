@@ -87,6 +87,6 @@ u AS (
     LEFT JOIN latest lt ON lt.account_id = c.account_id
 )
 SELECT transaction_id, account_id, contract_end_date, u AS utilisation,
-       churn_rate * least(greatest(1.85 - 1.15 * u, 0.30), 2.6) AS hazard,
-       1 - pow(1 - least(0.95, churn_rate * least(greatest(1.85 - 1.15 * u, 0.30), 2.6)), contract_term_months / 12.0) AS renewal_risk
+       CASE WHEN u IS NOT NULL THEN churn_rate * least(greatest(1.85 - 1.15 * u, 0.30), 2.6) END AS hazard,
+       CASE WHEN u IS NOT NULL THEN 1 - pow(1 - least(0.95, churn_rate * least(greatest(1.85 - 1.15 * u, 0.30), 2.6)), contract_term_months / 12.0) END AS renewal_risk
 FROM u

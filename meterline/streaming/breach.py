@@ -1,18 +1,15 @@
-"""Sustained capacity breach as a stateful stream.
-
-Readings arrive in any order, late and corrected. Each is scored against
-today's contract and tier (a static per-account frame joined to the stream),
-with the exact threshold flag computed on the Spark side. Per account the state
-holds the current reading of its most recent months only; a batch updates the
-months it touches, and every touched month and the month after it is
-re-emitted with its breach status. The sink keeps the latest status per
-(account, month end), so a correction that drops a month below the threshold
-removes the rows it had completed.
+"""Sustained capacity breach from a stream of usage readings.
+
+The stream only collects readings: each micro-batch appends what it brings to a
+log, where a keyed state of recent months holds back readings that repeat or are
+older than the one already passed on. The result is made when it is read. Then the
+latest reading per account and month end is chosen, scored against the
+contract and tier of the day, and paired with the month before. So neither the order
+of delivery, nor the age of a reading, nor a restart can change it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import sys
 from collections.abc import Iterator
@@ -23,16 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterline.functions.columns import month_number
 from meterline.operators import expansion as xp
 from meterline.sources.rulebook import read_rules, tier_table
-from meterline.sources.tables import read_tables
+from meterline.sources.tables import USAGE, read_tables
 from meterline.sources.versioned import Store, fresh_root, new_version
 from meterline.streaming.usage_ingest import usage_stream
 
 STATE_MONTHS = 6
-CHANGES = "breach_changes"
-OUTPUT_SCHEMA = "account_id long, recorded_date date, score double, score_prev_month double, breach boolean"
+READINGS = "usage_readings"
 STATE_SCHEMA = "months string"
 
 # The per-account state function runs in Python workers; ship it by value so the
@@ -40,91 +35,47 @@ STATE_SCHEMA = "months string"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _month_end(month_no: int) -> dt.date:
-    year, month = divmod(month_no, 12)
-    first_next = dt.date(year + (month + 1) // 12, (month + 1) % 12 + 1, 1)
-    return first_next - dt.timedelta(days=1)
-
-
-def track_account(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one account's recent months and emit the breach status of every affected month."""
-    (account_id,) = key
-    months: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
-    touched: set[int] = set()
+def pass_on_news(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on an account's readings, except those that a newer one of a remembered month has replaced."""
+    held: dict[str, list[int]] = json.loads(state.get[0]) if state.exists else {}
     for pdf in batches:
-        for m, received, metric, score, over in zip(
-            pdf["_month"], pdf["_received"], pdf["_metric"], pdf["score"], pdf["_over"], strict=True
-        ):
-            m = int(m)
-            held = months.get(str(m))
-            candidate = [int(received), int(metric)]
-            if held is None or candidate > held[:2]:
-                months[str(m)] = [*candidate, None if pd.isna(score) else float(score), None if pd.isna(over) else bool(over)]
-                touched.add(m)
-    rows = []
-    for m in sorted(touched | {t + 1 for t in touched}):
-        cur = months.get(str(m))
-        if cur is None:
-            continue
-        prev = months.get(str(m - 1))
-        breach = bool(cur[3]) and prev is not None and bool(prev[3])
-        rows.append((account_id, _month_end(m), cur[2], None if prev is None else prev[2], breach))
-    if months:
-        newest = max(int(k) for k in months)
-        months = {k: v for k, v in months.items() if int(k) > newest - STATE_MONTHS}
-    state.update((json.dumps(months),))
-    if rows:
-        yield pd.DataFrame(rows, columns=["account_id", "recorded_date", "score", "score_prev_month", "breach"])
-
-
-def breach_changes(spark: SparkSession, location: str) -> DataFrame:
-    t = read_tables(spark, location)
-    context = xp.score_context(t.usage_snapshots, t.accounts, t.deals, tier_table(t.rulebook))
-    scored = xp.score_readings(usage_stream(spark, location), context, read_rules(t.rulebook))
-    events = scored.select(
-        "account_id",
-        month_number("recorded_date").alias("_month"),
-        F.unix_micros("_in_received_at").alias("_received"),
-        F.col("_in_metric_id").alias("_metric"),
-        "score",
-        "_over",
-    )
-    return events.groupBy("account_id").applyInPandasWithState(
-        track_account, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+        order = [[int(received.value), int(metric)] for received, metric in zip(pdf["received_at"], pdf["metric_id"], strict=True)]
+        news = []
+        for month, own in zip(pdf["recorded_date"].astype(str), order, strict=True):
+            news.append(month not in held or own > held[month])
+            if news[-1]:
+                held[month] = own
+        yield pdf[news]
+    state.update((json.dumps({month: held[month] for month in sorted(held)[-STATE_MONTHS:]}),))
 
 
 def run(spark: SparkSession, location: str, target: str) -> Store:
+    """Log every reading that has arrived and stop; rerunning resumes from the stream checkpoint."""
     store = Store(spark, target)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         version = new_version()
-        store.append(version, CHANGES, batch.withColumn("_seq", F.monotonically_increasing_id()))
+        store.append(version, READINGS, batch)
         store.commit(version)
 
-    query = (
-        breach_changes(spark, location)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{target.rstrip('/')}/_stream")
-        .trigger(availableNow=True)
-        .start()
-    )
+    readings = usage_stream(spark, location).where("account_id IS NOT NULL AND recorded_date IS NOT NULL").select(*USAGE.names)
+    news = readings.groupBy("account_id").applyInPandasWithState(pass_on_news, USAGE, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    query = news.writeStream.foreachBatch(sink).option("checkpointLocation", f"{target.rstrip('/')}/_stream").trigger(availableNow=True).start()
     query.awaitTermination()
     return store
 
 
-def current_breaches(store: Store) -> DataFrame:
-    """The latest status per (account, month end), keeping those completing a breach."""
-    log = store.read_log(CHANGES)
-    if log is None:
-        return store.spark.createDataFrame([], OUTPUT_SCHEMA).drop("breach")
-    latest = log.groupBy("account_id", "recorded_date").agg(
-        F.max_by(F.struct("score", "score_prev_month", "breach"), F.struct("version", "_seq")).alias("s")
-    )
-    return latest.where("s.breach").select(
-        "account_id", "recorded_date", F.col("s.score").alias("score"), F.col("s.score_prev_month").alias("score_prev_month")
-    )
+def current_breaches(store: Store, location: str) -> DataFrame:
+    """Account-months whose current score and the previous month's are both at or over the threshold."""
+    log = store.read_log(READINGS)
+    t = read_tables(store.spark, location)
+    readings = store.spark.createDataFrame([], USAGE) if log is None else log.drop("version")
+    context = xp.score_context(t.usage_snapshots, t.accounts, t.deals, tier_table(t.rulebook))
+    scored = xp.score_readings(xp.current_usage(readings), context, read_rules(t.rulebook))
+    over = scored.where("_over").select("account_id", "recorded_date", "score")
+    next_month = F.last_day(F.add_months("recorded_date", 1)).alias("recorded_date")
+    return over.join(over.select("account_id", next_month, F.col("score").alias("score_prev_month")), ["account_id", "recorded_date"])
 
 
 def sustained_breach_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    return current_breaches(run(spark, location, target or fresh_root(spark, "breach_stream")))
+    return current_breaches(run(spark, location, target or fresh_root(spark, "breach_stream")), location)

@@ -143,10 +143,9 @@ def test_expansion_candidates_and_worklist(spark):
     assert cands[1]["action"] == "UPGRADE to Growth"
     assert cands[2]["binding_constraint"] == "seats"
     assert cands[2]["action"] == "PROACTIVE - approaching capacity"
-    for limit in (ordering.SINGLE_TASK_LIMIT, 0):
-        wl = expansion.worklist(expansion.candidates(scored, tiers), expansion.live_contracts(deals, use), acc, single_task_limit=limit)
-        got = [(r["account_id"], r["expansion_readiness_index"], r["priority_band"]) for r in wl.collect()]
-        assert got == [(1, 75.0, "P1 - contact this week"), (2, 0.0, "P2 - this quarter")]
+    wl = expansion.worklist(expansion.candidates(scored, tiers), expansion.live_contracts(deals, use), acc)
+    got = sorted((r["account_id"], r["expansion_readiness_index"], r["priority_band"]) for r in wl.collect())
+    assert got == [(1, 75.0, "P1 - contact this week"), (2, 0.0, "P2 - this quarter")]
 
 
 def test_retention_measures_cap_per_account(spark):
@@ -258,7 +257,7 @@ def test_global_positions_match_single_task_windows(spark):
         F.col("id"), (F.col("id") % 37).alias("v"), (F.col("id") % 5).cast("string").alias("g"), (F.col("id") * 3 % 11).alias("x")
     )
     order = [F.col("v").desc(), F.col("id").asc()]
-    big = ordering.positions(df, order, row_number="rn", rank="rk", running_sum=(F.col("x"), "cum"), single_task_limit=0)
+    big = ordering.positions(df, order, row_number="rn", rank="rk", running_sum=(F.col("x"), "cum"))
     w = Window.orderBy(*order)
     small = df.select(
         "id",
@@ -267,7 +266,7 @@ def test_global_positions_match_single_task_windows(spark):
         F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
     )
     assert sorted(map(tuple, big.select("id", "rn", "rk", "cum").collect())) == sorted(map(tuple, small.collect()))
-    within = ordering.rank_within(df, ["g"], [F.col("v").desc()], "r", single_task_limit=0)
+    within = ordering.rank_within(df, ["g"], [F.col("v").desc()], "r")
     expect = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("r"))
     assert sorted(map(tuple, within.select("id", "r").collect())) == sorted(map(tuple, expect.collect()))
 
@@ -279,9 +278,15 @@ def test_coterm_running_max_splits_hot_accounts(spark):
 
     deals = read_tables(spark, data_dir("sf0.01")).deals
     cols = ["transaction_id", "parent_transaction_id", "new_end_date", "new_term_months", "changed"]
-    one = sorted(map(tuple, coterm_addons(deals).select(*cols).collect()))
-    split = sorted(map(tuple, coterm_addons(deals, single_task_limit=0).select(*cols).collect()))
-    assert one == split and len(one) > 0
+    got = sorted(map(tuple, coterm_addons(deals).select(*cols).collect()))
+    won = deals.where("deal_stage = 'closed_won'")
+    parents = won.where("deal_type <> 'expansion' AND contract_start_date IS NOT NULL").alias("p")
+    pairs = won.where("deal_type = 'expansion'").alias("a").join(
+        parents, F.expr("a.account_id = p.account_id AND p.contract_start_date <= a.close_date AND p.contract_end_date > a.close_date")
+    )
+    best = pairs.groupBy("a.transaction_id").agg(F.max(F.struct("p.contract_end_date", "p.transaction_id")).alias("best"))
+    assert [(r[0], r[1]) for r in got] == sorted(map(tuple, best.select("transaction_id", "best.transaction_id").collect()))
+    assert got
 
 
 def test_evaluate_totals_agree_with_the_unsliced_families(spark):
@@ -375,22 +380,12 @@ def test_threshold_flag_is_exact_against_fractions(spark):
     assert on_threshold and all(expected[i] for i in on_threshold)
 
 
-def test_distributed_positions_match_for_keys_quota_and_pairs(spark):
-    from meterline.operators import ledger, rules
+def test_matched_pairs_have_one_twin_per_arm(spark):
+    from meterline.operators import rules
     from meterline.sources.tables import read_tables
     from tests.conftest import data_dir
 
     t = read_tables(spark, data_dir("odd"))
-    tiers = tier_table(t.rulebook)
-    cases = [
-        (lambda **kw: ledger.assign_keys(t.deals, **kw), ["transaction_id", "load_seq", "deal_ref"]),
-        (lambda **kw: rules.quota_select(t.accounts, tiers, **kw), ["account_id", "current_tier", "k"]),
-        (lambda **kw: rules.matched_pair_assignment(t.accounts, t.deals, **kw), ["account_id", "block", "pair_no", "seats", "arm"]),
-    ]
-    for build, cols in cases:
-        single = sorted(map(tuple, build().select(*cols).collect()), key=str)
-        split = sorted(map(tuple, build(single_task_limit=0).select(*cols).collect()), key=str)
-        assert single == split and single
     pairs = rules.matched_pair_assignment(t.accounts, t.deals).groupBy("block", "pair_no").agg(
         F.count("*").alias("n"), F.count_distinct("arm").alias("arms"), F.max(F.col("arm") == "control").alias("has_control")
     )

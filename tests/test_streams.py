@@ -67,6 +67,31 @@ def test_breach_stream_equals_brute_force(spark, scratch):
     assert _rows(got, cols) == _rows(expected, cols)
 
 
+def test_breach_stream_ignores_repeated_old_deliveries(spark, scratch):
+    """A second delivery of the same readings, however old, changes nothing."""
+    import os
+
+    location, folder = data_dir(LOCATION), os.path.join(scratch, "tables")
+    for name in ("accounts", "deals", "usage_snapshots", "rulebook"):
+        spark.read.parquet(f"{location}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    cols, target = ["account_id", "recorded_date", "score"], os.path.join(scratch, "breach")
+    first = _rows(breach.sustained_breach_stream(spark, folder, target=target), cols)
+    spark.read.parquet(f"{location}/usage_snapshots.parquet").where("recorded_date < '2025-06-01'").write.mode("append").parquet(
+        f"{folder}/usage_snapshots.parquet"
+    )
+    assert _rows(breach.sustained_breach_stream(spark, folder, target=target), cols) == first != []
+
+
+def test_log_survives_a_first_batch_without_rows(spark, scratch):
+    from meterline.sources.versioned import Store
+
+    store = Store(spark, scratch)
+    for version, rows in (("1", 0), ("2", 3)):
+        store.append(version, "log", spark.range(rows))
+        store.commit(version)
+        assert store.read_log("log").count() == rows
+
+
 def test_exception_log_is_appended_once_across_reruns(spark, scratch):
     from meterline.sources.versioned import Store
 
