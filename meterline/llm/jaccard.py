@@ -134,7 +134,7 @@ def similar_documents(
         number, of = number[shared], of[shared]
         number = np.unique(number, return_inverse=True)[1]
         common = np.zeros((len(ids), len(ids)), np.float32)
-        step = max(64, 8_000_000 // len(ids))
+        step = min(max(64, 8_000_000 // len(ids)), int(number.max(initial=0)) + 1)
         for start in range(0, int(number.max(initial=-1)) + 1, step):
             here = slice(*np.searchsorted(number, [start, start + step]))
             has = np.zeros((len(ids), step), np.float32)
