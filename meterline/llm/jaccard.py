@@ -41,6 +41,25 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.RecordBatch, n
         yield part, np.bincount(of, minlength=part.num_rows), values
 
 
+def meetings(candidates: DataFrame) -> DataFrame:
+    """For each `set` the smallest one, `a` and `b`, that it shares a `key` with; a key's sets are read as a stream."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = first = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, sets = batch.column("key").to_numpy(), batch.column("set").to_numpy()
+            new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
+            start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
+            least = np.where(start < 0, first, sets[start]) if first is not None else sets[start]
+            key, first = keys[-1], least[-1]
+            met = np.unique(np.stack([sets, least])[:, sets != least], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(met[0]), pa.array(met[1])], names=["a", "b"])
+
+    return candidates.repartition("key").sortWithinPartitions("key", "set").mapInArrow(run, "a long, b long")
+
+
 def similar_documents(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -101,10 +120,9 @@ def similar_documents(
     described = saved(rows.mapInArrow(describe, "doc_id long, n_shingles long, set long, keys array<long>"))
     filled = described.where("n_shingles > 0")
 
-    different = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    candidates = filled.select("set", F.explode("keys").alias("key")).where("key != 0")
-    met = saved(candidates.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count(F.lit(1)).alias("n")).where("a != b"))
-    stars = met.where("n = 2").select("a", "b").union(candidates.join(met.where("n > 2"), "key").select(F.col("set").alias("a"), F.col("a").alias("b")))
+    different = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    different = saved(different)
+    stars = meetings(different.select("set", F.explode("keys").alias("key")).where("key != 0"))
     families = connected_components(stars).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
     chosen = different.select("set", "doc_id").join(families, "set")
