@@ -117,7 +117,7 @@ def judge_fertility(
     bands = measured.where("NOT base_failed").groupBy("group").agg(*[F.percentile_approx(m, thirds, 10_000).alias(f"{m}_band") for m in MEASURES])
     joined = measured.join(bands.withColumnRenamed("group", "of"), F.col("group").eqNullSafe(F.col("of")), "left").drop("of")
     kept = ~F.col("base_failed")
-    short = F.sqrt(1 + F.lit(30) / F.col("n_words"))  # few words vary more
+    short = F.sqrt(1 + 30 / F.greatest("n_words", F.lit(1)))  # few words vary more
     for m, least in zip(MEASURES, (0.02, 0.02, 0.05), strict=True):
         band = F.col(f"{m}_band")
         kept &= F.abs(F.col(m) - band[1]) <= width * short * F.greatest(F.lit(least), (band[2] - band[0]) / 2)
