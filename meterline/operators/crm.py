@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import LOST, WON, deal_mrr, violations
+from meterline.functions.columns import money, LOST, WON, deal_mrr, violations
 from meterline.operators.ledger import insert_missing
 from meterline.operators.quality import deal_rules, null_columns
 from meterline.sources.rulebook import Rules
@@ -279,3 +279,28 @@ def approval_band_summary(deals: DataFrame, rules: Rules) -> DataFrame:
         F.col("escalations").cast("bigint"),
         (F.col("escalations").cast("double") / F.col("priced_deals").cast("double")).alias("escalation_rate"),
     )
+
+
+def net_price_waterfall(deals: DataFrame, rules: Rules, tiers: DataFrame) -> DataFrame:
+    """Won value per tier and approver band, from the rate card over list prices and discounts to what was realized."""
+    won = deals.where((F.col("deal_stage") == "closed_won") & (F.col("list_price") > 0) & (F.col("realized_price") > 0))
+    sums = won.groupBy("contract_tier", approver(rules, F.col("list_price"), F.col("realized_price")).alias("approver")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum(F.col("contracted_seats").cast("bigint")).alias("contracted_seats"),
+        money(F.sum("list_price")).alias("list_value"),
+        money(F.sum("realized_price")).alias("realized_value"),
+    )
+    card = tiers.select("contract_tier", F.col("annual_list_price_per_seat").alias("_price"))
+    valued = sums.join(card, "contract_tier", "left").withColumn("card_value", money(F.col("contracted_seats") * F.col("_price")))
+    return valued.select(
+        "contract_tier",
+        "approver",
+        "deals",
+        "contracted_seats",
+        "card_value",
+        money(F.col("card_value") - F.col("list_value")).alias("list_gap"),
+        "list_value",
+        money(F.col("list_value") - F.col("realized_value")).alias("discount_value"),
+        "realized_value",
+        F.try_divide(F.col("realized_value").cast("double"), F.col("card_value").cast("double")).alias("price_realisation"),
+    )

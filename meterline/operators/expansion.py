@@ -465,3 +465,24 @@ def upgrade_at_renewal(contracts: DataFrame, tiers: DataFrame) -> DataFrame:
     nxt = F.broadcast(tiers.select((F.col("tier_rank") - 1).alias("tier_rank"), F.col("contract_tier").alias("next_tier")))
     flagged = contracts.where(exact_at_least(F.col("_u_num"), F.col("_u_den"), F.lit(UPGRADE_AT)))
     return flagged.join(nxt, "tier_rank").select("transaction_id", "account_id", "contract_tier", "utilisation", "next_tier")
+
+
+def renewal_calendar(deals: DataFrame, usage: DataFrame, risks: DataFrame) -> DataFrame:
+    """Live contracts by the month they end: value up for renewal, and the part of the scored value at risk."""
+    live = deals.crossJoin(F.broadcast(latest_usage_date(usage))).where(live_at(F.col("as_of_date")))
+    rows = live.select("transaction_id", "account_id", "contract_end_date", "realized_price").join(
+        risks.select("transaction_id", F.col("renewal_risk").alias("_risk")), "transaction_id", "left"
+    )
+    scored_price = F.when(F.col("_risk").isNotNull(), F.col("realized_price"))
+    months = rows.groupBy(F.date_format("contract_end_date", "yyyy-MM").alias("renewal_month")).agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count_distinct("account_id").alias("accounts"),
+        money(F.sum("realized_price")).alias("renewing_acv"),
+        money(F.coalesce(F.sum(scored_price), F.lit(0))).alias("scored_acv"),
+        F.coalesce(F.sum(F.col("realized_price").cast("double") * F.col("_risk")), F.lit(0.0)).alias("acv_at_risk"),
+        F.count_if(F.col("_risk").isNull()).alias("unscored_contracts"),
+    )
+    share = F.try_divide(F.col("acv_at_risk"), F.col("scored_acv").cast("double"))
+    return months.select(
+        "renewal_month", "contracts", "accounts", "renewing_acv", "scored_acv", "acv_at_risk", share.alias("risk_share"), "unscored_contracts"
+    )

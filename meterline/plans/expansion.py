@@ -86,3 +86,8 @@ def renewal_risk(spark: SparkSession, location: str) -> DataFrame:
 def upgrade_at_renewal(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return xp.upgrade_at_renewal(_renewals(t), tier_table(t.rulebook))
+
+
+def renewal_calendar(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return xp.renewal_calendar(t.deals, t.usage_snapshots, xp.renewal_risk(_renewals(t)))

@@ -108,10 +108,10 @@ def test_reactivation_counts_as_new_in_point_in_time_measures(spark):
 def _g3(spark):
     """Starter accounts with 20 live seats and four months of usage each (account 4 has three)."""
     plan = {
-        1: [(16, 200000, 80), (18, 225000, 90), (22, 250000, 90), (30, 250000, 100)],
-        2: [(17, 212500, 85)] * 4,
-        3: [(10, 100000, 40)] * 3 + [(40, 500000, 200)],
-        4: [(40, 500000, 200)] * 3,
+        1: [(16, 80000, 40), (18, 90000, 45), (22, 100000, 45), (30, 100000, 50)],
+        2: [(17, 85000, 42.5)] * 4,
+        3: [(10, 40000, 20)] * 3 + [(40, 200000, 100)],
+        4: [(40, 200000, 100)] * 3,
     }
     months = [b.day(d) for d in ("2026-03-31", "2026-04-30", "2026-05-31", "2026-06-30")]
     rows = []
@@ -139,7 +139,7 @@ def test_expansion_candidates_and_worklist(spark):
     assert set(cands) == {1, 2}
     assert cands[1]["score"] == pytest.approx(1.225)
     assert cands[1]["momentum"] == pytest.approx(0.425)
-    assert cands[1]["overage_value"] == Decimal("2400.00")
+    assert cands[1]["overage_value"] == Decimal("3000.00")
     assert cands[1]["action"] == "UPGRADE to Growth"
     assert cands[2]["binding_constraint"] == "seats"
     assert cands[2]["action"] == "PROACTIVE - approaching capacity"
@@ -355,7 +355,7 @@ def test_threshold_flag_is_exact_against_fractions(spark):
     rng = random.Random(7)
     rb = b.rulebook(spark)
     tiers, rules = tier_table(rb), parse_rules(rb.first()["doc"])
-    pools = {"Starter": (250000, Fraction(10000, 1)), "Growth": (2000000, Fraction(75000, 1)), "Enterprise": (15000000, Fraction(500000, 1))}
+    pools = {"Starter": (100000, Fraction(5000, 1)), "Growth": (1000000, Fraction(40000, 1)), "Enterprise": (10000000, Fraction(300000, 1))}
     accounts, deals, usage, expected = [], [], [], {}
     for i in range(1, 401):
         tier = rng.choice(list(pools))
@@ -390,3 +390,38 @@ def test_matched_pairs_have_one_twin_per_arm(spark):
         F.count("*").alias("n"), F.count_distinct("arm").alias("arms"), F.max(F.col("arm") == "control").alias("has_control")
     )
     assert pairs.where("n > 2 OR (n = 2 AND arms <> 2) OR NOT has_control").count() == 0
+
+
+def test_contract_without_usage_has_no_renewal_risk_and_counts_as_unscored(spark):
+    rb = b.rulebook(spark)
+    tiers, rules = tier_table(rb), parse_rules(rb.first()["doc"])
+    term = {"contract_start_date": b.day("2026-01-01"), "contract_end_date": b.day("2027-01-01"), "contracted_seats": 10}
+    deals = b.deals(spark, [{"account_id": 1, "realized_price": 1000, **term}, {"account_id": 2, "realized_price": 500, **term}])
+    use = b.usage(spark, [{"account_id": 1, "active_seats": 10, "api_calls_count": 100_000, "storage_gb": 50}])
+    acc = b.accounts(spark, [{"account_id": 1}, {"account_id": 2}])
+    risks = expansion.renewal_risk(expansion.renewal_contracts(deals, use, expansion.scored(use, acc, deals, tiers, rules), tiers))
+    got = {r["account_id"]: (r["hazard"], r["renewal_risk"]) for r in risks.collect()}
+    assert got[2] == (None, None) and got[1] == pytest.approx((0.14, 0.14))  # 0.2 * (1.85 - 1.15)
+    (row,) = expansion.renewal_calendar(deals, use, risks).collect()
+    assert (row["renewal_month"], row["contracts"], row["unscored_contracts"]) == ("2027-01", 2, 1)
+    assert (row["renewing_acv"], row["scored_acv"]) == (Decimal("1500.00"), Decimal("1000.00"))
+    assert (row["acv_at_risk"], row["risk_share"]) == pytest.approx((140.0, 0.14))
+
+
+def test_net_price_waterfall_steps_add_up(spark):
+    rb = b.rulebook(spark)
+    deals = b.deals(
+        spark,
+        [
+            {"contracted_seats": 10, "list_price": 2900, "realized_price": 2610},
+            {"contracted_seats": 10, "list_price": 3300, "realized_price": 2970},
+            {"contract_tier": "starter", "contracted_seats": 1, "list_price": 100, "realized_price": 100},
+            {"deal_stage": "closed_lost"},
+        ],
+    )
+    got = {r["contract_tier"]: r for r in crm.net_price_waterfall(deals, parse_rules(rb.first()["doc"]), tier_table(rb)).collect()}
+    row = got["Starter"]
+    assert (row["approver"], row["deals"], row["contracted_seats"]) == ("team lead", 2, 20)
+    assert [row[c] for c in ("card_value", "list_gap", "list_value", "discount_value", "realized_value")] == [6000, -200, 6200, 620, 5580]
+    assert row["price_realisation"] == pytest.approx(0.93)
+    assert (got["starter"]["card_value"], got["starter"]["price_realisation"]) == (None, None)
