@@ -24,7 +24,7 @@ from meterline.operators.revenue import latest_usage_date
 FAMILIES = ("bookings", "pipeline", "price_test", "recurring", "retention", "capacity")
 
 
-def _filtered(deals: DataFrame, accounts: DataFrame, filters: dict[str, object] | None) -> tuple[DataFrame, DataFrame]:
+def _filtered(deals: DataFrame, accounts: DataFrame, filters: dict[str, object]) -> tuple[DataFrame, DataFrame]:
     if not filters:
         return deals, accounts
     acc = distinct_accounts(accounts)
@@ -52,7 +52,9 @@ def evaluate(
     measures: list[str] | None = None,
     filters: dict[str, object] | None = None,
 ) -> DataFrame:
-    deals, accounts = _filtered(deals, accounts, filters)
+    # A close date says nothing about what is live today, so such filters leave point-in-time measures alone.
+    standing, _ = _filtered(deals, accounts, {c: v for c, v in (filters or {}).items() if c not in ms.CALENDAR})
+    deals, accounts = _filtered(deals, accounts, filters or {})
     account_by = [c for c in by if c in ms.ACCOUNT_ATTRIBUTES]
     frames: list[DataFrame] = []
     if "bookings" in families:
@@ -62,11 +64,13 @@ def evaluate(
     if "price_test" in families and by == account_by:
         frames.append(ms.price_test_family(deals, accounts, by))
     if "recurring" in families and by == account_by:
-        frames.append(ms.mrr_measures(deals, accounts, usage, by).crossJoin(F.broadcast(latest_usage_date(usage))))
+        frames.append(ms.mrr_measures(standing, accounts, usage, by).crossJoin(F.broadcast(latest_usage_date(usage))))
     if "retention" in families and by == account_by:
-        frames.append(ms.retention_measures(deals, accounts, usage, by).withColumnRenamed("base_accounts", "retention_base_accounts"))
+        frames.append(ms.retention_measures(standing, accounts, usage, by).withColumnRenamed("base_accounts", "retention_base_accounts"))
     if "capacity" in families and by == account_by:
-        position = xp.seat_position(usage, accounts, deals, tiers)
+        position = xp.seat_position(usage, accounts, standing, tiers)
+        if any(c in ms.ACCOUNT_ATTRIBUTES for c in filters or {}):
+            position = position.join(accounts.select("account_id"), "account_id", "left_semi")
         frames.append(xp.capacity_measures(position, by).withColumnRenamed("contracted_seats", "live_contracted_seats"))
     out = frames[0]
     for f in frames[1:]:

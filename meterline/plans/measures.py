@@ -50,7 +50,9 @@ def check_kpis(spark: SparkSession, location: str) -> DataFrame:
     return ms.check_kpis(ms.executive_kpis(t.deals, t.usage_snapshots), t.kpi_checkpoints)
 
 
-def evaluate_measures(spark: SparkSession, location: str, by: list[str] | None = None, filters: dict | None = None) -> DataFrame:
-    """Every measure family by account region unless another slicing is asked for."""
+def evaluate_measures(
+    spark: SparkSession, location: str, by: list[str] | None = None, filters: dict | None = None, measures: list[str] | None = None
+) -> DataFrame:
+    """Every measure, or those named, by account region unless another slicing is asked for; ``by=[]`` gives totals."""
     t = read_tables(spark, location)
-    return evaluate(t.deals, t.accounts, t.usage_snapshots, tier_table(t.rulebook), by or ["region"], filters=filters)
+    return evaluate(t.deals, t.accounts, t.usage_snapshots, tier_table(t.rulebook), ["region"] if by is None else by, filters=filters, measures=measures)

@@ -425,3 +425,16 @@ def test_net_price_waterfall_steps_add_up(spark):
     assert [row[c] for c in ("card_value", "list_gap", "list_value", "discount_value", "realized_value")] == [6000, -200, 6200, 620, 5580]
     assert row["price_realisation"] == pytest.approx(0.93)
     assert (got["starter"]["card_value"], got["starter"]["price_realisation"]) == (None, None)
+
+
+def test_filters_pick_rows_and_close_dates_leave_standing_measures_alone(spark):
+    from meterline.plans.measures import evaluate_measures
+    from tests.conftest import data_dir
+
+    columns = ["active_mrr", "live_contracted_seats"]
+    ask = lambda **kw: {r["region"]: tuple(r)[1:] for r in evaluate_measures(spark, data_dir("sf0.001"), measures=columns, **kw).collect()}
+    everything = ask()
+    region = next(r for r in everything if r)
+    assert ask(filters={"region": region}) == {region: everything[region]}
+    dated = ask(filters={"close_year": 2026})
+    assert {r: v for r, v in dated.items() if v[0] is not None} == {r: v for r, v in everything.items() if v[0] is not None}
