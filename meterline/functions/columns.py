@@ -84,6 +84,17 @@ def distinct_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.dropDuplicates(["account_id"])
 
 
+def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], row_id: str = "transaction_id", parts: int = 16) -> DataFrame:
+    """Left join of facts to a narrow table, with each key dealt over ``parts`` tasks by row id.
+
+    One account can hold a large share of all facts; joined on its id alone they would meet in a
+    single task. ``lookup`` is repeated once per part.
+    """
+    part = F.pmod(F.xxhash64(row_id), F.lit(parts).cast("bigint"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))
+    return facts.withColumn("_part", part).join(lookup.withColumn("_part", every_part), [*keys, "_part"], "left").drop("_part")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL region is a real group).
 

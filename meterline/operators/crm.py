@@ -139,7 +139,8 @@ def under_floor(rules: Rules, realized: Column, cost: Column) -> Column:
     return (realized - cost) < F.lit(rules.floor_margin) * realized
 
 
-def margin_guard(deals: DataFrame, rules: Rules) -> DataFrame:
+def margin_guard(deals: DataFrame, rules: Rules, *carried: str) -> DataFrame:
+    """Discount, margin, approver and escalation of each priced deal, with the deal columns named in ``carried``."""
     priced = deals.where((F.col("list_price") > 0) & (F.col("realized_price") > 0))
     lst, real, cost = F.col("list_price"), F.col("realized_price"), F.col("unit_cost")
     return priced.select(
@@ -149,6 +150,7 @@ def margin_guard(deals: DataFrame, rules: Rules) -> DataFrame:
         ((real - cost).cast("double") / real.cast("double")).alias("gm_pct"),
         approver(rules, lst, real).alias("approver"),
         under_floor(rules, real, cost).alias("escalate"),
+        *carried,
     )
 
 
@@ -257,9 +259,7 @@ def approval_band_summary(deals: DataFrame, rules: Rules) -> DataFrame:
     Governance view of the margin guard: how much value each approval level signs off
     and how often a deal in that band falls under the margin floor.
     """
-    guarded = margin_guard(deals, rules).join(
-        deals.select("transaction_id", "deal_stage", "list_price", "realized_price"), "transaction_id"
-    )
+    guarded = margin_guard(deals, rules, "deal_stage", "list_price", "realized_price")
     won = F.col("deal_stage") == F.lit(WON)
     agg = guarded.groupBy("approver").agg(
         F.count(F.lit(1)).alias("priced_deals"),

@@ -3,9 +3,12 @@
 ``by`` may name account attributes (region, industry, current_tier), deal
 attributes (contract_tier, deal_type) and calendar keys on the close date
 (close_year, close_quarter, close_month). Filters restrict deals by their own
-columns or by their account's attributes. Point-in-time families (recurring
-revenue, retention) slice by account attributes only, since their as-of date
-comes from the data and not from a calendar filter; the same holds for seat capacity.
+columns or by their account's attributes.
+
+Recurring revenue, retention and capacity are read at one date: the latest usage date, or
+the latest within the period that calendar filters choose. They can't be sliced by close date,
+capacity can't be sliced by attributes of deals, and the price test can't be by deal type, which
+makes its strata. Families without a meaning for ``by`` are left out, and asking for one is an error.
 
 Each requested family is computed once for all groups, then the families are
 joined on the slicing keys with NULL matching NULL.
@@ -24,10 +27,25 @@ from meterline.operators.revenue import latest_usage_date
 FAMILIES = ("bookings", "pipeline", "price_test", "recurring", "retention", "capacity")
 
 
-def _filtered(deals: DataFrame, accounts: DataFrame, filters: dict[str, object]) -> tuple[DataFrame, DataFrame]:
+def _has_meaning(family: str, by: list[str]) -> bool:
+    if family == "price_test":
+        return "deal_type" not in by
+    if family in ("recurring", "retention"):
+        return not any(c in ms.CALENDAR for c in by)
+    return family != "capacity" or all(c in ms.ACCOUNT_ATTRIBUTES for c in by)
+
+
+def _in_period(usage: DataFrame, filters: dict[str, object]) -> DataFrame:
+    """Readings recorded in the period that the calendar filters choose."""
+    calendar = {c: v for c, v in filters.items() if c in ms.CALENDAR}
+    dated = usage.withColumn("close_date", F.col("recorded_date"))
+    return _filtered(dated, None, calendar)[0].drop("close_date") if calendar else usage
+
+
+def _filtered(deals: DataFrame, accounts: DataFrame | None, filters: dict[str, object]) -> tuple[DataFrame, DataFrame]:
     if not filters:
         return deals, accounts
-    acc = distinct_accounts(accounts)
+    acc = distinct_accounts(accounts) if accounts is not None else None
     for col, value in filters.items():
         values = list(value) if isinstance(value, (list, tuple, set)) else [value]
         cond = F.col(col).isin(*values)
@@ -48,26 +66,30 @@ def evaluate(
     usage: DataFrame,
     tiers: DataFrame,
     by: list[str],
-    families: tuple[str, ...] = FAMILIES,
+    families: tuple[str, ...] | None = None,
     measures: list[str] | None = None,
     filters: dict[str, object] | None = None,
 ) -> DataFrame:
+    meaningless = [f for f in families or () if not _has_meaning(f, by)]
+    if meaningless:
+        raise ValueError(f"{', '.join(meaningless)} can't be sliced by {', '.join(by)}")
+    families = families or tuple(f for f in FAMILIES if _has_meaning(f, by))
+    usage = _in_period(usage, filters or {})
     # A close date says nothing about what is live today, so such filters leave point-in-time measures alone.
     standing, _ = _filtered(deals, accounts, {c: v for c, v in (filters or {}).items() if c not in ms.CALENDAR})
     deals, accounts = _filtered(deals, accounts, filters or {})
-    account_by = [c for c in by if c in ms.ACCOUNT_ATTRIBUTES]
     frames: list[DataFrame] = []
     if "bookings" in families:
         frames.append(ms.booking_measures(deals, tiers, by, accounts))
     if "pipeline" in families:
         frames.append(ms.forecast_measures(deals, accounts, by).drop("booked_acv"))
-    if "price_test" in families and by == account_by:
+    if "price_test" in families:
         frames.append(ms.price_test_family(deals, accounts, by))
-    if "recurring" in families and by == account_by:
+    if "recurring" in families:
         frames.append(ms.mrr_measures(standing, accounts, usage, by).crossJoin(F.broadcast(latest_usage_date(usage))))
-    if "retention" in families and by == account_by:
+    if "retention" in families:
         frames.append(ms.retention_measures(standing, accounts, usage, by).withColumnRenamed("base_accounts", "retention_base_accounts"))
-    if "capacity" in families and by == account_by:
+    if "capacity" in families:
         position = xp.seat_position(usage, accounts, standing, tiers)
         if any(c in ms.ACCOUNT_ATTRIBUTES for c in filters or {}):
             position = position.join(accounts.select("account_id"), "account_id", "left_semi")
@@ -77,5 +99,8 @@ def evaluate(
         extra = [c for c in f.columns if c not in out.columns or c in by]
         out = join_null_safe(out, f.select(*extra), by, "full") if by else out.crossJoin(f.select(*extra))
     if measures:
+        unknown = [m for m in measures if m not in out.columns]
+        if unknown:
+            raise ValueError(f"no measure {', '.join(unknown)} for this slicing")
         out = out.select(*by, *measures)
     return out

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterline.functions.columns import OPEN, distinct_accounts, live_at, money, month_number
+from meterline.functions.columns import OPEN, distinct_accounts, live_at, money, month_number, spread_join
 from meterline.operators import ordering
 from meterline.operators.revenue import latest_usage_date
 from meterline.sources.rulebook import Rules
@@ -278,6 +278,12 @@ def worklist(
     ).orderBy("_pos").drop("_pos")
 
 
+def recent_readings(usage: DataFrame, months: int) -> DataFrame:
+    """Readings of the latest usage month and the ``months`` - 1 before it."""
+    first = latest_usage_date(usage).select(F.add_months(F.trunc("as_of_date", "month"), 1 - months).alias("_first"))
+    return usage.join(F.broadcast(first), F.col("recorded_date") >= F.col("_first"), "left_semi")
+
+
 def sustained_breach(scored_df: DataFrame, usage: DataFrame, months: int = 2) -> DataFrame:
     """Accounts over the threshold in each of the last ``months`` calendar months, and their share."""
     as_of = latest_usage_date(usage)
@@ -332,9 +338,8 @@ def seat_position(usage: DataFrame, accounts: DataFrame, deals: DataFrame, tiers
     per = used.join(live, "account_id", "full").withColumns(
         {"used_seats": F.coalesce("used_seats", F.lit(0)), "live_seats": F.coalesce("live_seats", F.lit(0))}
     )
-    acc = distinct_accounts(accounts).select("account_id", "region", "current_tier")
     card = F.broadcast(tiers.select(F.col("contract_tier").alias("current_tier"), F.col("annual_list_price_per_seat").alias("_price")))
-    out = per.join(acc, "account_id", "left").join(card, "current_tier", "left")
+    out = per.join(distinct_accounts(accounts), "account_id", "left").join(card, "current_tier", "left")
     overage = F.greatest(F.col("used_seats") - F.col("live_seats"), F.lit(0)).cast("bigint")
     return out.crossJoin(F.broadcast(as_of)).withColumn("overage_seats", overage).withColumn(
         "overage_value", money(F.col("overage_seats") * F.col("_price"))
@@ -434,7 +439,7 @@ def renewal_contracts(deals: DataFrame, usage: DataFrame, scored_df: DataFrame,
     latest = scored_df.groupBy("account_id").agg(
         F.max_by(F.struct("score", "_num", "_den"), F.col("recorded_date")).alias("_latest")
     )
-    joined = contracts.join(at_month, ["account_id", "_target"], "left").join(latest, "account_id", "left")
+    joined = spread_join(spread_join(contracts, at_month, ["account_id", "_target"]), latest, ["account_id"])
     future = F.col("_target") > F.col("as_of_date")
     return joined.withColumns(
         {

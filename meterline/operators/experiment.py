@@ -56,6 +56,34 @@ def cells(rows: DataFrame, segment: list[str], stratum: str = "deal_type") -> Da
     return rows.groupBy(*segment, stratum, "pricing_variant").agg(*_cell_aggs())
 
 
+def account_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Additive cell values per account, ``keys``, deal type and arm: few rows, however many deals an account has."""
+    seat_rows = F.expr(f"count(CASE WHEN deal_stage = '{WON}' THEN contracted_seats ELSE 0 END) AS seat_rows")
+    return rows.groupBy("account_id", *keys, "deal_type", "pricing_variant").agg(*_cell_aggs()[:5], seat_rows)
+
+
+def cells_from_totals(totals: DataFrame, segment: list[str]) -> DataFrame:
+    """Cells of ``segment`` summed from account totals; totals hold no variance, so it is NULL."""
+    return totals.groupBy(*segment, "deal_type", "pricing_variant").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("opportunities", "wins", "won_seats")],
+        *[F.sum(c).cast("decimal(24,2)").alias(c) for c in ("revenue", "gross_margin")],
+        ratio(F.sum("won_seats"), F.sum("seat_rows")).alias("mean_seats"),
+        F.lit(None).cast("double").alias("var_seats"),
+    )
+
+
+def arm_totals(cells_df: DataFrame, segment: list[str]) -> DataFrame:
+    """Each arm's totals over all cells of a segment, without strata."""
+    names = {"opps": "opportunities", "won": "wins", "seats": "won_seats", "acv": "revenue", "gm": "gross_margin"}
+    return cells_df.groupBy(*segment).agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("pricing_variant") == a, F.col(c))), F.lit(0)).alias(f"{a}_{short}")
+            for a in ARMS
+            for short, c in names.items()
+        ]
+    )
+
+
 def experiment_cells(deals: DataFrame) -> DataFrame:
     return cells(experiment_rows(deals), ["contract_tier"])
 

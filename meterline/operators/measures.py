@@ -180,14 +180,14 @@ def forecast_measures(deals: DataFrame, accounts: DataFrame, by: list[str]) -> D
 # Price test ---------------------------------------------------------------------------------------
 
 
-def _sliced_price_test(rows: DataFrame, by: list[str]) -> DataFrame:
+def _sliced_price_test(cells: DataFrame, by: list[str]) -> DataFrame:
     """Per segment: pooled arm totals plus the stratified changes over deal-type strata.
 
     Control rates are plain ratios over all of the segment's control rows; test rates
     are weighted over the paired strata by control exposure.
     """
-    pooled = ex.pooled_rates(rows, by)
-    wide = ex.with_changes(ex.estimates_wide(ex.paired(ex.cells(rows, by), by), by)).select(
+    pooled = ex.arm_totals(cells, by)
+    wide = ex.with_changes(ex.estimates_wide(ex.paired(cells, by), by)).select(
         *by,
         "test_gm_per_opp",
         F.col("test_revenue_per_opp").alias("test_acv_per_opp"),
@@ -212,7 +212,7 @@ def _sliced_price_test(rows: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-PRICE_TEST_COLUMNS = [
+PRICE_TEST_COLUMNS = [  # of the price-test report; the family has more
     "control_opps",
     "test_opps",
     "control_won",
@@ -241,17 +241,21 @@ def price_test_measures(deals: DataFrame, accounts: DataFrame, by: list[str]) ->
 
 
 def price_test_family(deals: DataFrame, accounts: DataFrame, by: list[str]) -> DataFrame:
-    """Every price-test measure sliced by account attributes; tiers are pooled and strata are deal types.
+    """Every price-test measure for any slicing but by deal type, which makes the strata.
 
     Beyond the arm counts, prices, changes and verdict this carries ACV per opportunity in
     each arm and the ACV and margin gained on the control book at the test's rates.
     """
-    account_keys, _ = _split_by(by)
+    account_keys, deal_keys = _split_by(by)
     attrs = distinct_accounts(accounts).select("account_id", *account_keys)
-    rows = ex.experiment_rows(deals).join(attrs, "account_id", "left")
-    measured = _sliced_price_test(rows, by)
-    groups = attrs.select(*by).distinct().unionByName(rows.select(*by).distinct()).distinct()
-    out = join_null_safe(groups, measured, by, "left")
+    totals = ex.account_totals(with_calendar(ex.experiment_rows(deals), deal_keys), deal_keys)
+    if account_keys:
+        totals = totals.join(attrs, "account_id", "left")
+    out = _sliced_price_test(ex.cells_from_totals(totals, by), by)
+    if account_keys and not deal_keys:
+        # groups of accounts outside the test are shown too
+        groups = attrs.select(*by).distinct().unionByName(out.select(*by)).distinct()
+        out = join_null_safe(groups, out, by, "left")
     u = F.col("gm_uplift")
     has_rows = F.coalesce(F.col("control_opps") + F.col("test_opps"), F.lit(0)) > 0
     verdict = (
@@ -288,12 +292,13 @@ def price_test_family(deals: DataFrame, accounts: DataFrame, by: list[str]) -> D
         "test_acv_per_opp",
         "acv_uplift_value",
         "margin_uplift_value",
+        (F.col("control_opps") + F.col("test_opps")).alias("experiment_opps"),
     )
 
 
 def price_test_matrix(deals: DataFrame) -> DataFrame:
     """Per deal tier: arm opportunities, margin per opportunity per arm, stratified changes and uplift."""
-    measured = _sliced_price_test(ex.experiment_rows(deals), ["contract_tier"])
+    measured = _sliced_price_test(ex.cells(ex.experiment_rows(deals), ["contract_tier"]), ["contract_tier"])
     return measured.select(
         "contract_tier",
         F.col("control_opps").cast("bigint").alias("control_opps"),
@@ -311,9 +316,10 @@ def price_test_matrix(deals: DataFrame) -> DataFrame:
 
 
 def _per_account_attrs(per_account: DataFrame, accounts: DataFrame, by: list[str]) -> DataFrame:
-    if not by:
+    account_keys, _ = _split_by(by)
+    if not account_keys:
         return per_account
-    attrs = distinct_accounts(accounts).select("account_id", *by)
+    attrs = distinct_accounts(accounts).select("account_id", *account_keys)
     return per_account.join(attrs, "account_id", "left")
 
 
@@ -333,7 +339,7 @@ def movement_sums(now: Column, prior: Column) -> list[Column]:
 
 def mrr_measures(deals: DataFrame, accounts: DataFrame, usage: DataFrame, by: list[str]) -> DataFrame:
     """MRR, ARR, customers, ARPA, prior month and the four signed movements at the reporting date."""
-    per_account = account_mrr_points(deals, reporting_dates(usage), {"now": "d", "prior": "p"})
+    per_account = account_mrr_points(deals, reporting_dates(usage), {"now": "d", "prior": "p"}, _split_by(by)[1])
     rows = _per_account_attrs(per_account, accounts, by)
     now, prior = F.col("now"), F.col("prior")
     agg = rows.groupBy(*by).agg(
@@ -404,7 +410,7 @@ def mrr_series(deals: DataFrame, usage: DataFrame) -> DataFrame:
 
 def retention_measures(deals: DataFrame, accounts: DataFrame, usage: DataFrame, by: list[str], months: int = 12) -> DataFrame:
     """Net, gross and logo retention against the accounts paying ``months`` before the reporting date."""
-    per_account = account_mrr_points(deals, reporting_dates(usage, months), {"now": "d", "prior": "b"})
+    per_account = account_mrr_points(deals, reporting_dates(usage, months), {"now": "d", "prior": "b"}, _split_by(by)[1])
     base = _per_account_attrs(per_account.where(F.col("prior") > 0), accounts, by)
     now, prior = F.col("now"), F.col("prior")
     agg = base.groupBy(*by).agg(

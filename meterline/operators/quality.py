@@ -21,6 +21,7 @@ from meterline.functions.columns import (
     VARIANTS,
     WON,
     explode_violations,
+    spread_join,
     violations,
 )
 from meterline.sources.tables import ACCOUNT_COLUMNS, DEAL_COLUMNS, USAGE_COLUMNS
@@ -37,8 +38,13 @@ def account_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def broken_rows(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    """Rows that break a rule, repeats removed; only these are shuffled."""
+    return df.where(F.size(violations(rules)) > 0).distinct()
+
+
 def check_accounts(accounts: DataFrame) -> DataFrame:
-    return explode_violations(accounts.distinct(), ["account_id"], account_rules())
+    return explode_violations(broken_rows(accounts, account_rules()), ["account_id"], account_rules())
 
 
 def tier_rules() -> list[tuple[str, Column]]:
@@ -67,7 +73,7 @@ def usage_rules() -> list[tuple[str, Column]]:
 
 
 def check_usage(usage: DataFrame) -> DataFrame:
-    return explode_violations(usage.distinct(), ["metric_id"], usage_rules())
+    return explode_violations(broken_rows(usage, usage_rules()), ["metric_id"], usage_rules())
 
 
 def deal_rules() -> list[tuple[str, Column]]:
@@ -115,7 +121,7 @@ def check_schema(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         parts.append(
-            df.distinct().select(
+            df.where(F.size(null_columns(REQUIRED[name])) > 0).distinct().select(
                 F.lit(name).alias("table_name"),
                 F.col(ROW_ID[name]).cast("bigint").alias("row_id"),
                 F.explode(null_columns(REQUIRED[name])).alias("column_name"),
@@ -178,7 +184,7 @@ def deal_violations(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each ledger row with the sorted names of every rule it breaks, plus integrity rules."""
     ids = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
     by_ref = Window.partitionBy("deal_id")
-    marked = deals.join(ids, "account_id", "left").withColumn("_refs", F.count(F.lit(1)).over(by_ref))
+    marked = spread_join(deals, ids, ["account_id"]).withColumn("_refs", F.count(F.lit(1)).over(by_ref))
     extra = F.array_compact(
         F.array(
             F.when(F.size(null_columns(REQUIRED["deals"])) > 0, F.lit("required_null")),

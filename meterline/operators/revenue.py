@@ -38,8 +38,8 @@ def reporting_dates(usage: DataFrame, months_back: int | None = None) -> DataFra
     return latest_usage_date(usage).select(*cols)
 
 
-def account_mrr_points(deals: DataFrame, dates: DataFrame, points: dict[str, str]) -> DataFrame:
-    """Per account: MRR of the deals live on each named day, and how many deals are live.
+def account_mrr_points(deals: DataFrame, dates: DataFrame, points: dict[str, str], keys: list[str] | None = None) -> DataFrame:
+    """Per account, and per deal attribute named in ``keys``: MRR of the deals live on each named day, and how many deals are live.
 
     ``dates`` is a one-row frame; ``points`` maps an output name to one of its columns.
     """
@@ -50,11 +50,11 @@ def account_mrr_points(deals: DataFrame, dates: DataFrame, points: dict[str, str
         live = live_at(F.col(c))
         aggs.append(F.coalesce(F.sum(F.when(live, m)), F.lit(0)).cast("decimal(24,2)").alias(name))
         aggs.append(F.count_if(live).alias(f"{name}_live"))
-    return with_dates.groupBy("account_id").agg(*aggs)
+    return with_dates.groupBy("account_id", *(keys or [])).agg(*aggs)
 
 
-def month_deltas(deals: DataFrame) -> DataFrame:
-    """Per (account_id, month): change of MRR and of the live-deal count at that month's end."""
+def month_deltas(deals: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """Per account (or finer ``keys``) and month: change of MRR and of the live-deal count at that month's end."""
     won = deals.where(
         (F.col("deal_stage") == F.lit(WON))
         & F.col("contract_start_date").isNotNull()
@@ -64,7 +64,7 @@ def month_deltas(deals: DataFrame) -> DataFrame:
     e = month_start("contract_end_date")
     m = deal_mrr()
     events = won.where(e > s).select(
-        "account_id",
+        *keys,
         F.inline(
             F.array(
                 F.struct(s.alias("month"), m.alias("delta"), F.lit(1).alias("live_delta")),
@@ -72,28 +72,28 @@ def month_deltas(deals: DataFrame) -> DataFrame:
             )
         ),
     )
-    return events.groupBy("account_id", "month").agg(
+    return events.groupBy(*keys, "month").agg(
         F.sum("delta").cast("decimal(24,2)").alias("delta"),
         F.sum("live_delta").cast("bigint").alias("live_delta"),
     )
 
 
-def mrr_on_months(months: DataFrame, deltas: DataFrame) -> DataFrame:
-    """MRR and live-deal count of each (account_id, month) row of ``months``.
+def mrr_on_months(months: DataFrame, deltas: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """MRR and live-deal count of each (account_id or finer ``keys``, month) row of ``months``.
 
     Other columns of ``months`` are carried through. The running sum runs over the
     account's delta months and requested months only, so a window partition holds
     one row per month of one account.
     """
-    extra = [c for c in months.columns if c not in ("account_id", "month")]
+    extra = [c for c in months.columns if c not in (*keys, "month")]
     wanted = months.withColumn("_wanted", F.lit(True))
-    moves = deltas.select("account_id", "month", "delta", "live_delta", F.lit(False).alias("_wanted"))
+    moves = deltas.select(*keys, "month", "delta", "live_delta", F.lit(False).alias("_wanted"))
     # Hash-partitioning on the account alone serves both the aggregate and the
     # running-sum window, so the rows are shuffled once.
     merged = (
         wanted.unionByName(moves, allowMissingColumns=True)
         .repartition("account_id")
-        .groupBy("account_id", "month")
+        .groupBy(*keys, "month")
         .agg(
             F.coalesce(F.sum("delta"), F.lit(0)).cast("decimal(24,2)").alias("delta"),
             F.coalesce(F.sum("live_delta"), F.lit(0)).cast("bigint").alias("live_delta"),
@@ -101,11 +101,11 @@ def mrr_on_months(months: DataFrame, deltas: DataFrame) -> DataFrame:
             *[F.max(c).alias(c) for c in extra],
         )
     )
-    w = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = merged.withColumns(
         {
             "mrr": F.sum("delta").over(w).cast("decimal(24,2)"),
             "live_deals": F.sum("live_delta").over(w).cast("bigint"),
         }
     )
-    return running.where("_wanted").select("account_id", "month", *extra, "mrr", "live_deals")
+    return running.where("_wanted").select(*keys, "month", *extra, "mrr", "live_deals")

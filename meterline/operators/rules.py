@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterline.functions.columns import WON, distinct_accounts, month_number
+from meterline.functions.columns import WON, distinct_accounts, month_number, spread_join
 from meterline.operators import ordering
 from meterline.sources.rulebook import Rules
 
@@ -59,7 +59,7 @@ def enrol_deals(deals: DataFrame, rules: Rules) -> DataFrame:
     eligible = F.col("deal_type").isin(*rules.eligible_deal_types) & F.col("close_date").between(
         F.to_date(F.lit(rules.experiment_start)), F.to_date(F.lit(rules.experiment_end))
     )
-    joined = deals.join(account_arms(deals), "account_id", "left")
+    joined = spread_join(deals, account_arms(deals), ["account_id"])
     variant = F.when(eligible & F.col("arm").isNotNull(), F.col("arm")).otherwise(F.lit("not_in_test"))
     return joined.select(
         "transaction_id",

@@ -47,7 +47,9 @@ def expansion_worklist(spark: SparkSession, location: str) -> DataFrame:
 def sustained_breach(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     rules = read_rules(t.rulebook)
-    return xp.sustained_breach(_scored(t, rules), t.usage_snapshots, rules.sustained_months)
+    recent = xp.recent_readings(t.usage_snapshots, rules.sustained_months)
+    scored = xp.scored(recent, t.accounts, t.deals, tier_table(t.rulebook), rules)
+    return xp.sustained_breach(scored, t.usage_snapshots, rules.sustained_months)
 
 
 def band_concentration(spark: SparkSession, location: str) -> DataFrame:
