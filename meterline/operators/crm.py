@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from meterline.functions.columns import money, LOST, WON, deal_mrr, violations
+from meterline.functions.columns import LOST, WON, deal_mrr, money, ratio, violations
 from meterline.operators.ledger import insert_missing
 from meterline.operators.quality import deal_rules, null_columns
 from meterline.sources.rulebook import Rules
@@ -304,3 +305,46 @@ def net_price_waterfall(deals: DataFrame, rules: Rules, tiers: DataFrame) -> Dat
         "realized_value",
         F.try_divide(F.col("realized_value").cast("double"), F.col("card_value").cast("double")).alias("price_realisation"),
     )
+
+
+def forecast_backtest(normalised: DataFrame) -> DataFrame:
+    """Per past month end: the weighted forecast of the deals open then, beside what they finally brought in.
+
+    A change holds from its time until the deal's next change, and an open one never after the deal closed,
+    so each open change is counted at the month ends that it spans; changes are never paired with each other.
+    """
+    closed = F.col("deal_stage").isin(WON, LOST)
+    deal = Window.partitionBy("deal_id")
+    changes = normalised.where("accepted").withColumn("_closed", closed)
+    months = changes.agg(F.trunc(F.max("modified_at"), "month").alias("_last_month"))
+    replaced = F.least(  # skips NULL
+        F.lead("modified_at").over(deal.orderBy("modified_at", "change_id")),
+        F.min(F.when(F.col("_closed"), F.col("modified_at"))).over(deal),
+    )
+    final = F.max(F.struct("_closed", "modified_at", "change_id", "deal_stage", "realized_price")).over(deal)
+    spans = (
+        changes.withColumns({"_replaced": replaced, "_final": final})
+        .where(~F.col("_closed"))
+        .crossJoin(F.broadcast(months))
+        .withColumn("_from", F.trunc("modified_at", "month"))
+        .withColumn("_to", F.coalesce(F.add_months(F.trunc("_replaced", "month"), -1), "_last_month"))
+        .where(F.col("_from") <= F.col("_to"))
+        .withColumn("month_end", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))))
+    )
+    stage, price = F.col("_final.deal_stage"), F.col("realized_price")
+    weighted = price * F.col("win_probability")
+
+    def total(value: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+
+    out = spans.groupBy(F.last_day("month_end").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("open_deals"),
+        total(price, "decimal(24,2)").alias("open_pipeline"),
+        total(weighted, "decimal(30,6)").alias("weighted_forecast"),
+        F.count_if(stage == F.lit(WON)).alias("won_deals"),
+        F.count_if(stage == F.lit(LOST)).alias("lost_deals"),
+        F.count_if(~F.col("_final._closed")).alias("still_open_deals"),
+        total(F.when(stage == F.lit(WON), F.col("_final.realized_price")), "decimal(24,2)").alias("won_acv"),
+        total(F.when(F.col("_final._closed"), weighted), "decimal(30,6)").alias("settled_forecast"),
+    )
+    return out.withColumn("forecast_ratio", ratio(F.col("won_acv"), F.col("settled_forecast")))

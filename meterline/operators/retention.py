@@ -233,3 +233,51 @@ def reconcile_mrr(accounts: DataFrame, deals: DataFrame, usage: DataFrame) -> Da
         (F.coalesce(F.sum("realized_price"), F.lit(0)).cast("double") / 12).alias("acv_mrr"),
     )
     return as_of.crossJoin(cohort).crossJoin(ledger).select("as_of_date", "cohort_mrr", "ledger_mrr", "acv_mrr")
+
+
+def cohort_mrr_by_tier(accounts: DataFrame, deals: DataFrame, usage: DataFrame) -> DataFrame:
+    """The cohort bridge split by the tier that earns the revenue.
+
+    When an account starts paying for one tier as it stops paying for another, both changes count
+    as migration and not as expansion or contraction.
+    """
+    keys = ("account_id", "contract_tier")
+    deltas = month_deltas(deals.withColumn("contract_tier", F.initcap(F.trim("contract_tier"))), keys)
+    spine = account_month_spine(accounts, usage).select("account_id", F.col("month_start").alias("month"), "cohort_month", "month_index")
+    rows = mrr_on_months(spine.join(deltas.select(*keys).distinct(), "account_id"), deltas, keys)
+    now, prior = F.col("mrr"), F.col("prior")
+    rows = rows.withColumn("prior", F.coalesce(F.lag("mrr").over(Window.partitionBy(*keys).orderBy("month")), F.lit(0)))
+    same_month = Window.partitionBy("account_id", "month")
+    started, stopped = (prior == 0) & (now > 0), (prior > 0) & (now == 0)
+    rows = rows.withColumns(
+        {
+            "_now": F.sum(now).over(same_month),
+            "_prior": F.sum(prior).over(same_month),
+            "_moved": F.max(started).over(same_month) & F.max(stopped).over(same_month),
+        }
+    ).withColumn("_first_paid", F.min(F.when(F.col("_now") > 0, F.col("month"))).over(Window.partitionBy("account_id")))
+    kind = (
+        F.when(F.col("month") == F.col("_first_paid"), F.lit("new"))
+        .when((F.col("_prior") == 0) & (F.col("_now") > 0), F.lit("expansion"))
+        .when((F.col("_prior") > 0) & (F.col("_now") == 0), F.lit("churned"))
+        .when(F.col("_moved") & started, F.lit("migrated_in"))
+        .when(F.col("_moved") & stopped, F.lit("migrated_out"))
+        .when(now > prior, F.lit("expansion"))
+        .when(now < prior, F.lit("contraction"))
+    )
+
+    def total(c):
+        return money(F.coalesce(F.sum(c), F.lit(0)))
+
+    changes = ("new", "expansion", "migrated_in", "migrated_out", "contraction", "churned")
+    return (
+        rows.where((now > 0) | (prior > 0))
+        .withColumn("_kind", kind)
+        .groupBy(*KEY, "contract_tier")
+        .agg(
+            F.count_if(now > 0).alias("active_accounts"),
+            total(prior).alias("starting_mrr"),
+            *[total(F.when(F.col("_kind") == c, F.abs(now - prior))).alias(f"{c}_mrr") for c in changes],
+            total(now).alias("ending_mrr"),
+        )
+    )

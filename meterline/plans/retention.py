@@ -52,3 +52,8 @@ def mrr_identity(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_mrr(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return rt.reconcile_mrr(t.accounts, t.deals, t.usage_snapshots)
+
+
+def cohort_mrr_by_tier(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return rt.cohort_mrr_by_tier(t.accounts, t.deals, t.usage_snapshots)
