@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterline.functions.columns import TIERS, WON, ratio
+from meterline.functions.columns import TIERS, WON, live_at, ratio
 from meterline.operators import ordering
 
 ARMS = ("control", "test")
@@ -440,3 +440,42 @@ def mix_bias_check(deals: DataFrame, tiers: DataFrame) -> DataFrame:
     return unstrat.join(strat, "contract_tier", "left").select(
         "contract_tier", "stratified_elasticity", "unstratified_elasticity", flip.alias("sign_flip")
     )
+
+
+def price_rollout_impact(deals: DataFrame, as_of: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Live value and margin per tier if the tested prices applied everywhere, or only where the test says to adopt.
+
+    ``as_of`` is one row with ``as_of_date``. A tier without a test result keeps its live values.
+    """
+    estimates = materialized_estimates(deals)
+    verdicts = margin_rows(estimates).where("_portfolio = 0").select("contract_tier", "recommendation")
+    tested = with_changes(estimates).select("contract_tier", "price_change", "quantity_change").join(verdicts, "contract_tier")
+    live = deals.crossJoin(F.broadcast(as_of)).where(live_at(F.col("as_of_date"))).groupBy("contract_tier").agg(
+        F.sum("realized_price").alias("_acv"), F.sum("unit_cost").alias("_cost")
+    )
+    rows = tiers.select("contract_tier").join(live, "contract_tier", "left").join(tested, "contract_tier", "left").fillna(0, ["_acv", "_cost"])
+    acv, cost = F.col("_acv").cast("double"), F.col("_cost").cast("double")
+    seats = 1 + F.col("quantity_change")
+    new_acv = acv * (1 + F.col("price_change")) * seats
+    rows = rows.withColumns({"_new_acv": F.coalesce(new_acv, acv), "_new_margin": F.coalesce(new_acv - cost * seats, acv - cost)})
+    adopt = F.coalesce(F.col("recommendation").startswith("ADOPT"), F.lit(False))
+    total = F.grouping("contract_tier") == 1
+    return rows.rollup("contract_tier").agg(
+        total.alias("_total"),
+        F.sum("_acv").cast("decimal(24,2)").alias("live_acv"),
+        F.sum(F.col("_acv") - F.col("_cost")).cast("decimal(24,2)").alias("live_margin"),
+        F.max("price_change").alias("price_change"),
+        F.max("quantity_change").alias("quantity_change"),
+        F.max("recommendation").alias("recommendation"),
+        F.sum("_new_acv").alias("blanket_acv"),
+        F.sum("_new_margin").alias("blanket_margin"),
+        F.sum(F.when(adopt, F.col("_new_acv")).otherwise(acv)).alias("selective_acv"),
+        F.sum(F.when(adopt, F.col("_new_margin")).otherwise(acv - cost)).alias("selective_margin"),
+    ).withColumns(
+        {
+            "contract_tier": F.when(F.col("_total"), F.lit("PORTFOLIO")).otherwise(F.col("contract_tier")),
+            "price_change": F.when(~F.col("_total"), F.col("price_change")),
+            "quantity_change": F.when(~F.col("_total"), F.col("quantity_change")),
+            "recommendation": F.when(F.col("_total"), F.lit("see per-tier rows")).otherwise(F.col("recommendation")),
+        }
+    ).drop("_total")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import experiment as ex
 from meterline.operators import measures
+from meterline.operators.revenue import latest_usage_date
 from meterline.sources.rulebook import tier_table
 from meterline.sources.tables import read_tables
 
@@ -61,3 +62,8 @@ def price_test_measures(spark: SparkSession, location: str) -> DataFrame:
 
 def price_test_matrix(spark: SparkSession, location: str) -> DataFrame:
     return measures.price_test_matrix(read_tables(spark, location).deals)
+
+
+def price_rollout_impact(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return ex.price_rollout_impact(t.deals, latest_usage_date(t.usage_snapshots), tier_table(t.rulebook))
