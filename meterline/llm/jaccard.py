@@ -42,10 +42,16 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.RecordBatch, n
 
 
 def meetings(candidates: DataFrame) -> DataFrame:
-    """For each `set` the smallest one, `a` and `b`, that it shares a `key` with; a key's sets are read as a stream."""
+    """Links `a`, `b` that hold together all values of `set` that share a `key`.
+
+    Rows are read as a stream in ranges of key and set, so that many tasks share a key of very many sets.
+    Each set is linked with the key's smallest one in its range. Only a range's first and last key can go on
+    in other ranges; their smallest sets are linked afterwards.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = first = None
+        ends = []
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -53,11 +59,19 @@ def meetings(candidates: DataFrame) -> DataFrame:
             new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
             start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
             least = np.where(start < 0, first, sets[start]) if first is not None else sets[start]
+            if not ends:
+                ends.append((keys[0], sets[0]))
             key, first = keys[-1], least[-1]
             met = np.unique(np.stack([sets, least])[:, sets != least], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(met[0]), pa.array(met[1])], names=["a", "b"])
-
-    return candidates.repartition("key").sortWithinPartitions("key", "set").mapInArrow(run, "a long, b long")
+            yield pa.RecordBatch.from_arrays([pa.array(met[0]), pa.array(met[1]), pa.nulls(met.shape[1], pa.int64())], names=["a", "b", "key"])
+        if ends:
+            ends.append((key, first))
+            yield pa.RecordBatch.from_arrays([pa.array([s for _, s in ends]), pa.nulls(2, pa.int64()), pa.array([k for k, _ in ends])], names=["a", "b", "key"])
+
+    found = saved(candidates.repartitionByRange("key", "set").sortWithinPartitions("key", "set").mapInArrow(run, "a long, b long, key long"))
+    ends = found.where("key IS NOT NULL").select("key", "a")
+    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key")
+    return found.where("key IS NULL").select("a", "b").union(across.select("a", "b"))
 
 
 def similar_documents(
