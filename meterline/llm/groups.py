@@ -10,27 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def block_pairs(members: DataFrame, group: list[str], member: str, weight: Column, capacity: int) -> DataFrame:
+def block_pairs(members: DataFrame, group: list[str], member: str, weight: Column, capacity: int, settled: Column | None = None) -> DataFrame:
     """Give every row the pairs of blocks in which it meets the other members of its group.
 
     A group is dealt into blocks of about `capacity` summed `weight`. Blocks `left` <= `right`
     together hold each pair of members once; `block` says to which of the two a row belongs.
-    Groups of one member are left out.
+    Rows that are `settled` have blocks of their own, which meet only those of the others.
+    Groups of one member, and those with all rows settled, are left out.
     """
+    settled = F.lit(False) if settled is None else settled
+    blocks = [F.ceil(F.coalesce(F.sum(F.when(rows, weight)), F.lit(0)) / capacity).cast("int") for rows in (settled, ~settled)]
     sizes = (
         members.groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("__members"), F.sum(weight).alias("__weight"))
-        .where("__members > 1")
-        .select(*group, F.ceil(F.col("__weight") / capacity).cast("int").alias("__blocks"))
+        .agg(F.count(F.lit(1)).alias("__members"), blocks[0].alias("__settled"), blocks[1].alias("__open"))
+        .where("__members > 1 AND __open > 0")
+        .drop("__members")
     )
-    block = F.pmod(F.xxhash64(member), F.col("__blocks")).cast("int")
+    dealt = F.xxhash64(member)
+    block = F.when(settled, F.pmod(dealt, F.greatest("__settled", F.lit(1)))).otherwise(F.col("__settled") + F.pmod(dealt, F.col("__open")))
     return (
         members.join(sizes, group)
-        .withColumn("block", block)
-        .withColumn("__other", F.explode(F.expr("sequence(0, __blocks - 1)")))
+        .withColumn("block", block.cast("int"))
+        .withColumn("__other", F.explode(F.sequence(F.when(settled, F.col("__settled")).otherwise(0), F.col("__settled") + F.col("__open") - 1)))
         .withColumn("left", F.least("block", "__other"))
         .withColumn("right", F.greatest("block", "__other"))
-        .drop("__blocks", "__other")
+        .drop("__settled", "__open", "__other")
     )
 
 

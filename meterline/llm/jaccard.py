@@ -88,8 +88,9 @@ def similar_documents(
     A token order is a seeded hash order of all shingles. Under each order a document's prefix is its
     first two shingles, and similar documents most likely share one of them. Candidates must share
     prefix tokens under three orders at once, which passages common to unlike documents hardly ever
-    do; several such sets of orders find what one misses. Candidates that hang together are then
-    compared exactly, all with all, in blocks of bounded size.
+    do; several such sets of orders find what one misses. Candidates that hang together are
+    compared exactly, first with one of them. Those that it links are settled among themselves; the
+    others are compared with all, in blocks of bounded size.
 
     Words are separated by ASCII white space, A to Z are lower-cased. A text of fewer words is one
     shingle; a null or blank text has none and links with nothing. Equal sets are handled once,
@@ -152,7 +153,12 @@ def similar_documents(
                 )
 
     spelt = saved(texts.mapInArrow(spell_out, "set long, family long, n long, shingles array<long>"))
-    blocks = block_pairs(spelt, ["family"], "set", F.lit(2000) + F.col("n"), 2_000_000)
+    heads = spelt.where("set = family").select("family", F.col("n").alias("head_n"), F.col("shingles").alias("head"))
+    common = F.size(F.array_intersect("shingles", "head")).cast("long")
+    compared = saved(spelt.join(heads, "family").select("set", "family", (100 * common >= percent * (F.col("n") + F.col("head_n") - common)).alias("settled")))
+    unsettled = compared.where("NOT settled").select("family").distinct()
+    left_over = spelt.join(compared.join(unsettled, "family", "left_semi").select("set", "settled"), "set")
+    blocks = block_pairs(left_over, ["family"], "set", F.lit(2000) + F.col("n"), 2_000_000, F.col("settled"))
 
     def compare(group: pa.Table) -> pa.Table | None:
         group = group.combine_chunks()
@@ -179,7 +185,8 @@ def similar_documents(
         return pa.table({"a": ids[moved], "b": ids[labels[moved]]}) if moved.any() else None
 
     links = map_groups(blocks, ["family", "left", "right"], compare, "a long, b long")
-    classes = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("class"))
+    near_head = compared.where("settled AND set != family").select(F.col("set").alias("a"), F.col("family").alias("b"))
+    classes = connected_components(links.union(near_head)).select(F.col("node").alias("set"), F.col("component").alias("class"))
     smallest = different.select("set", "doc_id").join(classes, "set", "left").select("set", F.coalesce("class", "set").alias("class"), "doc_id")
     least = smallest.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return (
