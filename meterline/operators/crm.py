@@ -246,6 +246,19 @@ def upsert_deals(deals: DataFrame, normalised: DataFrame) -> DataFrame:
     return merge(ledger_candidates(deals).unionByName(change_candidates(normalised))).select(*UPSERT_COLUMNS)
 
 
+def removed_deals(events: DataFrame) -> DataFrame:
+    """Deals whose latest CRM event is a removal: when, why, and how many removals they had.
+
+    The order of delivery doesn't matter, and an event delivered again counts once.
+    """
+    latest = F.max(F.struct("occurred_at", "event_id", "action", "reason"))
+    removal = F.when(F.col("action") == F.lit("removed"), F.col("event_id"))
+    per_deal = events.groupBy("deal_id").agg(latest.alias("_latest"), F.count_distinct(removal).alias("removals"))
+    return per_deal.where("_latest.action = 'removed'").select(
+        "deal_id", F.col("_latest.occurred_at").alias("removed_at"), F.col("_latest.reason").alias("reason"), "removals"
+    )
+
+
 def insert_new_deals(deals: DataFrame, normalised: DataFrame) -> DataFrame:
     """The ledger unchanged plus one row per deal reference it does not hold, from that deal's winning change."""
     known = deals.select("deal_id").distinct()

@@ -136,6 +136,26 @@ def erasure_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     return out
 
 
+def column_profile(name: str, df: DataFrame) -> DataFrame:
+    """Type, rows, NULLs and distinct values of every column of one table."""
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values")).alias(f"_{c}") for c in df.columns],
+    )
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col("rows").alias("row_count"),
+            (F.col("rows") - F.col(f"_{f.name}.filled")).alias("nulls"),
+            F.col(f"_{f.name}.distinct_values").alias("distinct_values"),
+        )
+        for f in df.schema.fields
+    ]
+    return counts.select(F.inline(F.array(*columns)))
+
+
 def dataset_profile(accounts: DataFrame, deals: DataFrame, usage: DataFrame) -> DataFrame:
     """Row counts per table, distinct and churned accounts, and ledger rows per stage."""
     acc = accounts.agg(

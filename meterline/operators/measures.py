@@ -20,13 +20,15 @@ from meterline.functions.columns import (
     LOST,
     OPEN,
     WON,
+    deal_mrr,
     distinct_accounts,
+    is_won,
     join_null_safe,
     money,
     ratio,
 )
 from meterline.operators import experiment as ex
-from meterline.operators.revenue import account_mrr_points, month_deltas, mrr_on_months, reporting_dates
+from meterline.operators.revenue import account_mrr_points, latest_usage_date, month_deltas, mrr_on_months, reporting_dates
 
 ACCOUNT_ATTRIBUTES = ("region", "industry", "current_tier", "company_name", "account_status")
 CALENDAR = {
@@ -429,6 +431,89 @@ def retention_measures(deals: DataFrame, accounts: DataFrame, usage: DataFrame,
     )
 
 
+# Scorecard ----------------------------------------------------------------------------------------
+
+PORTFOLIO = "PORTFOLIO"
+
+
+def _with_portfolio(rows: DataFrame) -> DataFrame:
+    """Every row under its tier and once more under the whole portfolio."""
+    return rows.withColumn("contract_tier", F.explode(F.array("contract_tier", F.lit(PORTFOLIO))))
+
+
+def tier_quarter_scorecard(deals: DataFrame, usage: DataFrame) -> DataFrame:
+    """Bookings, price-test volume, recurring revenue and retention per tier and quarter, with the whole portfolio.
+
+    A quarter is read at its last day, the running one at the latest usage date. A tier sees only its own
+    deals, so an account that changes tier is lost to the old one; portfolio figures come from all deals
+    of an account together.
+    """
+    one_row = (
+        deals.agg(F.min("close_date").alias("_first"))
+        .crossJoin(latest_usage_date(usage))
+        .withColumn("_to", F.trunc("as_of_date", "quarter"))
+        .withColumn("_start", F.explode(F.expr("sequence(least(trunc(_first, 'quarter'), _to), _to, INTERVAL 3 MONTH)")))
+        .withColumn("_day", F.least(F.last_day(F.add_months("_start", 2)), "as_of_date"))
+        .select(F.struct("_start", "_day", F.last_day(F.add_months("_day", -12)).alias("_base")).alias("_quarter"))
+        .agg(F.collect_list("_quarter").alias("_quarters"))
+    )
+
+    won, price = is_won(), F.col("realized_price")
+    closed = deals.groupBy(F.trunc("close_date", "quarter").alias("_start"), "contract_tier").agg(
+        F.count_if(won).alias("deals_won"),
+        F.count_if(F.col("deal_stage") == F.lit(LOST)).alias("_lost"),
+        F.sum(F.when(won, price)).alias("booked_acv"),
+        F.count_if(F.col("pricing_variant").isin("control", "test")).alias("experiment_opportunities"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("deals_won", "_lost", "booked_acv", "experiment_opportunities")]
+    bookings = _with_portfolio(closed).groupBy("_start", "contract_tier").agg(*sums)
+
+    def live(day: Column) -> Column:
+        return (F.col("contract_start_date") <= day) & (F.col("contract_end_date") > day)
+
+    days = F.filter("_quarters", lambda q: live(q["_day"]) | live(q["_base"]))
+    contracts = deals.where(won).crossJoin(F.broadcast(one_row)).withColumn("_quarter", F.explode(days))
+    at_day, at_base = live(F.col("_quarter._day")), live(F.col("_quarter._base"))
+    per_tier = contracts.groupBy(F.col("_quarter._start").alias("_start"), "contract_tier", "account_id").agg(
+        F.coalesce(F.sum(F.when(at_day, deal_mrr())), F.lit(0)).alias("now"),
+        F.coalesce(F.sum(F.when(at_base, deal_mrr())), F.lit(0)).alias("prior"),
+        F.count_if(at_day).alias("live"),
+    )
+    per_account = _with_portfolio(per_tier).groupBy("_start", "contract_tier", "account_id").agg(*[F.sum(c).alias(c) for c in ("now", "prior", "live")])
+    now, prior = F.col("now"), F.col("prior")
+    paid = prior > 0
+    revenue = per_account.groupBy("_start", "contract_tier").agg(
+        F.sum(now).alias("active_mrr"),
+        F.count_if(F.col("live") > 0).alias("active_customers"),
+        ratio(F.sum(F.when(paid, now)), F.sum(F.when(paid, prior))).alias("nrr"),
+        ratio(F.sum(F.when(paid, F.least(now, prior))), F.sum(F.when(paid, prior))).alias("grr"),
+        ratio(F.count_if(paid & (now > 0)), F.count_if(paid)).alias("logo_retention"),
+    )
+
+    tiers = _with_portfolio(closed.select("contract_tier")).distinct()
+    grid = tiers.crossJoin(F.broadcast(one_row)).select("contract_tier", F.inline("_quarters"))
+    keys = ["_start", "contract_tier"]
+    rows = join_null_safe(join_null_safe(grid, bookings, keys), revenue, keys)
+
+    def filled(name: str, kind: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    return rows.select(
+        F.concat(F.lit("Q"), F.quarter("_start"), F.lit(" "), F.year("_start")).alias("quarter"),
+        "contract_tier",
+        F.col("_day").alias("as_of_date"),
+        filled("deals_won", "bigint"),
+        filled("booked_acv", "decimal(24,2)"),
+        ratio(F.col("deals_won"), F.col("deals_won") + F.col("_lost")).alias("win_rate"),
+        filled("experiment_opportunities", "bigint"),
+        filled("active_mrr", "decimal(24,2)"),
+        filled("active_customers", "bigint"),
+        "nrr",
+        "grr",
+        "logo_retention",
+    )
+
+
 # Headline -----------------------------------------------------------------------------------------
 
 

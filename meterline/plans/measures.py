@@ -40,6 +40,11 @@ def retention_measures(spark: SparkSession, location: str) -> DataFrame:
     return ms.retention_measures(t.deals, t.accounts, t.usage_snapshots, ["region"])
 
 
+def tier_quarter_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return ms.tier_quarter_scorecard(t.deals, t.usage_snapshots)
+
+
 def executive_kpis(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return ms.executive_kpis(t.deals, t.usage_snapshots)

@@ -92,6 +92,16 @@ DELETION_REQUESTS = T.StructType(
     ]
 )
 
+DEAL_REMOVALS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("deal_id", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("occurred_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 RULEBOOK = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -121,6 +131,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "usage_snapshots": USAGE,
     "deal_changes": DEAL_CHANGES,
     "deletion_requests": DELETION_REQUESTS,
+    "deal_removals": DEAL_REMOVALS,
     "rulebook": RULEBOOK,
     "stage_map": STAGE_MAP,
     "kpi_checkpoints": KPI_CHECKPOINTS,
@@ -160,6 +171,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return conform(spark.read.schema(file_schema(schema)).parquet(table_path(location, name)), schema)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed scan of a CSV folder with a header line; empty text is NULL.
+
+    A record that doesn't fit the declared columns and types stops the job that reads it.
+    """
+    rows = spark.read.schema(schema).csv(
+        path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, encoding="UTF-8", dateFormat="yyyy-MM-dd", quote='"', escape='"'
+    )
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class Tables:
     """Lazy handles on the raw tables of one location; nothing is scanned until used.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.operators.ledger import erase_accounts
-from meterline.plans import jobs
+from meterline.plans import crm, jobs
 from meterline.sources.rulebook import tier_entitlements
-from meterline.sources.tables import ACCOUNTS, DEALS, read_tables
+from meterline.sources.tables import ACCOUNTS, DEALS, read_csv, read_tables
 from meterline.sources.versioned import Store
 from tests.conftest import data_dir
 
@@ -39,6 +41,48 @@ def test_csv_export_round_trips(spark, scratch):
     assert tiers.count() == tier_entitlements(t.rulebook).count()
 
 
+def test_csv_import_brings_back_types_and_text(spark, scratch):
+    location = data_dir(LOCATION)
+    t = read_tables(spark, location)
+    names = [" outer space ", 'say "hi", twice', "back\\slash\\", "two\nlines", "carriage\r\nreturn", "Zoë", "#1", "", None]
+    odd = spark.createDataFrame([(10**9 + i, n) for i, n in enumerate(names)], "account_id long, company_name string")
+    accounts = t.accounts.unionByName(odd, allowMissingColumns=True)
+    accounts.write.parquet(f"{scratch}/in/accounts.parquet")
+    for name in ("deals", "usage_snapshots", "rulebook"):
+        spark.read.parquet(f"{location}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    profile = {(r.table_name, r.column_name): r for r in jobs.import_csv(spark, f"{scratch}/in", target=f"{scratch}/out").collect()}
+    back = Store(spark, f"{scratch}/out").read("accounts")
+    want = accounts.withColumn("company_name", F.nullif("company_name", F.lit("")))
+    assert _rows(back, back.columns) == _rows(want, back.columns)
+    assert len(profile) == sum(len(c) for c in jobs.EXPORTS.values())
+    price = profile["deals", "realized_price"]
+    assert (price.data_type, price.row_count, price.nulls) == ("decimal(14,2)", t.deals.count(), t.deals.where("realized_price IS NULL").count())
+    assert price.distinct_values == t.deals.select("realized_price").na.drop().distinct().count()
+
+
+def test_csv_import_stops_at_a_record_that_does_not_fit(spark, scratch):
+    spark.createDataFrame([("1", "x"), ("many", "y")], "account_id string, region string").write.csv(f"{scratch}/bad", header=True)
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        read_csv(spark, f"{scratch}/bad", T.StructType.fromDDL("account_id long, region string")).collect()
+
+
+def test_removed_deals_leave_the_synced_ledger(spark, scratch):
+    location = data_dir(LOCATION)
+    removed = {r.deal_id: r for r in jobs.sync_deal_removals(spark, location, target=scratch).collect()}
+    events = {}
+    for e in read_tables(spark, location).deal_removals.collect():
+        events.setdefault(e.deal_id, {})[e.event_id] = e
+    gone = {}
+    for deal, own in events.items():
+        last = max(own.values(), key=lambda e: (e.occurred_at, e.event_id))
+        if last.action == "removed":
+            gone[deal] = (last.occurred_at, last.reason, sum(e.action == "removed" for e in own.values()))
+    synced = [r.deal_id for r in crm.upsert_deals(spark, location).select("deal_id").collect()]
+    assert {d: (r.removed_at, r.reason, r.removals) for d, r in removed.items()} == {d: gone[d] for d in synced if d in gone} != {}
+    remaining = [r.deal_id for r in Store(spark, scratch).read("ledger").select("deal_id").collect()]
+    assert sorted([*remaining, *removed], key=str) == sorted(synced, key=str)
+
+
 def test_warehouse_load_publishes_exactly_the_accepted_rows(spark, scratch):
     location = data_dir(LOCATION)
     report = {r["table_name"]: r for r in jobs.load_warehouse(spark, location, target=scratch).collect()}
