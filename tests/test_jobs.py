@@ -10,7 +10,7 @@ from meterline.operators.ledger import erase_accounts
 from meterline.plans import crm, jobs
 from meterline.sources.rulebook import tier_entitlements
 from meterline.sources.tables import ACCOUNTS, DEALS, read_csv, read_tables
-from meterline.sources.versioned import Store
+from meterline.sources.versioned import Store, standing_root
 from tests.conftest import data_dir
 
 LOCATION = "odd"
@@ -83,6 +83,13 @@ def test_removed_deals_leave_the_synced_ledger(spark, scratch):
     assert sorted([*remaining, *removed], key=str) == sorted(synced, key=str)
 
 
+def test_plain_reruns_log_every_entry_once(spark):
+    location = data_dir(LOCATION)
+    entries = [crm.exception_log(spark, location).count() for _ in range(2)]
+    log = Store(spark, standing_root(spark, "exception_log", location)).read_log("exception_log")
+    assert entries == [log.count()] * 2 and log.select("kind", "change_id").distinct().count() == entries[0] > 0
+
+
 def test_warehouse_load_publishes_exactly_the_accepted_rows(spark, scratch):
     location = data_dir(LOCATION)
     report = {r["table_name"]: r for r in jobs.load_warehouse(spark, location, target=scratch).collect()}
