@@ -22,7 +22,7 @@ from meterline.sources.scratch import saved
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the nearest labelled examples don't call toxic; a quarter of the labels stays out for testing."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    scorer = toxicity_scorer(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scorer = toxicity_scorer(docs, labels)
     return docs.withColumn("__toxicity", scorer("text")).where("__toxicity.predicted = 0").drop("__toxicity")
 
 

@@ -45,7 +45,7 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled ones; a fixed quarter is held out from training."""
     docs = _documents(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return score_toxicity(docs, docs.join(labels, "doc_id")).withColumn("held_out", held_out(F.col("doc_id")))
+    return score_toxicity(docs, labels).withColumn("held_out", held_out(F.col("doc_id")))
 
 
 def fertility(spark: SparkSession, sf_dir: str) -> DataFrame:

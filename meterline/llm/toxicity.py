@@ -107,7 +107,8 @@ def _known(found: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def toxicity_scorer(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -116,17 +117,19 @@ def toxicity_scorer(
 ) -> Callable[[str], Column]:
     """A function of a text column, with fields `score`, `predicted` and `evidence`, the ids of the nearest examples.
 
-    Examples are about `sample` rows of each label (0, 1) of `labelled`, near copies left out. Their terms are the words and word
+    Examples are about `sample` documents of each label (0, 1) in `labels`, near copies left out; only their texts leave `docs`. Their terms are the words and word
     beginnings that are more frequent in examples labelled 1 than chance among so many terms allows.
     The nearest examples vote by cosine, each standing for as many labelled rows as it was drawn from.
     Texts without any such term, empty ones too, get the share of label 1 among labelled texts without one.
 
-    Rows of `labelled` without id, text or label are left out. With nothing labelled 1 all scores are 0.
+    Labels without id or document and documents without text are left out. With nothing labelled 1 all scores are 0.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull() & F.col(text).isNotNull())
-    rows = rows.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.col(label).cast("long").alias("label"))
+    rows = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
+    rows = rows.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(label).cast("long").alias("label"))
     sizes = {k: n for k, n in rows.groupBy("label").count().collect()}
-    drawn = saved(without_copies(bounded_sample(rows, "label", "doc_id", sample).select("doc_id", "text", "label")))
+    picked = F.broadcast(bounded_sample(rows, "label", "doc_id", sample).select("doc_id", "label").distinct())
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    drawn = saved(without_copies(texts.join(picked, "doc_id").select("doc_id", "text", "label")))
     n = {0: 0, 1: 0} | dict(drawn.groupBy("label").count().collect())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +202,7 @@ def toxicity_scorer(
     return F.arrow_udf(score, "score double, predicted int, evidence array<long>")
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Score every document by `toxicity_scorer`: `doc_id`, `score`, `predicted`, `evidence`."""
-    scorer = toxicity_scorer(labelled, doc_id, text, **options)
+    scorer = toxicity_scorer(docs, labels, doc_id, text, **options)
     return docs.select(F.col(doc_id).alias("doc_id"), scorer(text).alias("found")).select("doc_id", "found.*")
