@@ -15,33 +15,41 @@ from meterline.sources.scratch import saved
 CHARACTERS = "A-Za-z0-9+/_-"
 CANDIDATE = rf"(?<![{CHARACTERS}])(?=[A-Za-z+/_-]*+[0-9])[{CHARACTERS}]{{16,}}"
 
+#: A name at the end of what stands before a candidate, as in key=, "key":" or &key=.
+KEY = r"(?<![A-Za-z0-9_-])([A-Za-z_][A-Za-z0-9_-]*+)[^A-Za-z0-9,;&=:]*+[=:][^A-Za-z0-9,;&]*+$"
+
 NUMBERS = ["length", "digits", "capitals", "transitions", "different", "coverage", "depth"]
 NAMES = ["before", "key", "after", "folder"]
 
 
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Every candidate with its surroundings: `doc_id`, `word_at`, `candidate`, `before`, `key`, `after`, `path`.
+    """Every candidate with its surroundings: `doc_id`, `word_at`, `part_at`, `candidate`, `before`, `key`, `after`, `path`.
 
-    `word_at` numbers the words of the text from 0. `key` is what stands before the candidate in its own
-    word, as in key=value; `before` and `after` are the nearest other words with a letter.
+    `word_at` numbers the words of the text from 0, `part_at` the candidates of a word. `key` is the name directly
+    before the candidate in its own word, as in key=value; `before` and `after` are the nearest other words with a letter.
     """
     words = docs.where(F.col(text).rlike(CANDIDATE)).select(
         F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.split(text, r"[\x20\x09-\x0D]+").alias("words")
     )
     hits = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].rlike(CANDIDATE))
     near = lambda a, b: F.lower(F.array_join(F.expr(f"slice(words, greatest(1, at + {a}), greatest(0, at + {b} - greatest(1, at + {a})))"), " "))
+    parts = lambda group: F.regexp_extract_all("word", F.lit(rf"\G((?s:.*?))({CANDIDATE})"), F.lit(group))
+    lead = lambda i: F.concat(F.when(i > 0, F.get("found", i - 1)).otherwise(""), F.get("between", i))
     return (
         words.withColumn("hit", F.explode(hits))
         .select("doc_id", "path", "words", F.col("hit.at").alias("at"), "hit.word")
         .select(
             "doc_id",
             F.col("at").alias("word_at"),
-            F.regexp_extract("word", f"({CANDIDATE})", 1).alias("candidate"),
             F.regexp_extract(near(-1, 1), r"([a-z_]+)[^a-z_]*$", 1).alias("before"),
-            F.lower(F.regexp_extract("word", r"^[^A-Za-z0-9]*([A-Za-z_]+)\s*[=:]", 1)).alias("key"),
             F.regexp_extract(near(2, 4), r"^[^a-z_]*([a-z_]+)", 1).alias("after"),
             "path",
+            parts(1).alias("between"),
+            parts(2).alias("found"),
         )
+        .withColumn("found", F.transform("found", lambda c, i: F.struct(c.alias("candidate"), F.lower(F.regexp_extract(lead(i), KEY, 1)).alias("key"))))
+        .select("doc_id", "word_at", "before", "after", "path", F.posexplode("found").alias("part_at", "part"))
+        .select("doc_id", "word_at", "part_at", "part.candidate", "before", "part.key", "after", "path")
     )
 
 
@@ -88,7 +96,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Every candidate of `docs` with its `score` and whether it `is_secret`.
 
-    Returns `doc_id`, `word_at`, `masked` (its first four characters and its length), `key`, `score`, `is_secret`. The forest is
+    Returns `doc_id`, `word_at`, `part_at`, `masked` (its first four characters and its length), `key`, `score`, `is_secret`. The forest is
     trained on `findings`, which must hold both labels. Null and empty texts have no candidates; a null path
     counts as an empty one; rows that repeat are reported as often.
     """
@@ -97,4 +105,4 @@ def scan_secrets(
     scored = model.transform(describe_candidates(found, dictionary).na.fill("", NAMES))
     score = vector_to_array("probability")[1]
     masked = F.concat(F.substring("candidate", 1, 4), F.lit("*"), F.length("candidate").cast("string"))
-    return scored.select("doc_id", "word_at", masked.alias("masked"), "key", score.alias("score"), (score >= threshold).alias("is_secret"))
+    return scored.select("doc_id", "word_at", "part_at", masked.alias("masked"), "key", score.alias("score"), (score >= threshold).alias("is_secret"))
