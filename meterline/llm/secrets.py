@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from meterline.sources.scratch import saved
 
-#: A candidate: 16 or more characters of keys and encoded values, with a digit among them.
+#: A candidate: 16 or more characters of keys and encoded values.
 CHARACTERS = "A-Za-z0-9+/_-"
-CANDIDATE = rf"(?<![{CHARACTERS}])(?=[A-Za-z+/_-]*+[0-9])[{CHARACTERS}]{{16,}}"
+CANDIDATE = rf"(?<![{CHARACTERS}])[{CHARACTERS}]{{16,}}"
 
 #: A name at the end of what stands before a candidate, as in key=, "key":" or &key=.
 KEY = r"(?<![A-Za-z0-9_-])([A-Za-z_][A-Za-z0-9_-]*+)[^A-Za-z0-9,;&=:]*+[=:][^A-Za-z0-9,;&]*+$"
 
+#: Also a candidate, of any length and characters: what is assigned to a name like these. It ends at its quote or,
+#: without one, at white space, a quote or the next name.
+SECRET = r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]*(?i:passw|passphrase|pwd|secret|token|credential|api_?-?key|access_?-?key|private_?-?key)[A-Za-z0-9_-]*+)"
+ASSIGN = SECRET + r"[\x22'\\\]]*+[\x20\x09-\x0D]*+(?:[=:]>?|:=)"
+VALUE = r"(?:\\?\x22([^\x22]++)|'([^']++)|((?:(?![&,;][\x22']?[A-Za-z_][A-Za-z0-9_-]*+[\x22']?[=:])[^\x22'\s])++))"
+
 NUMBERS = ["length", "digits", "capitals", "transitions", "different", "coverage", "depth"]
 NAMES = ["before", "key", "after", "folder"]
 
@@ -25,19 +31,25 @@ NAMES = ["before", "key", "after", "folder"]
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every candidate with its surroundings: `doc_id`, `word_at`, `part_at`, `candidate`, `before`, `key`, `after`, `path`.
 
-    `word_at` numbers the words of the text from 0, `part_at` the candidates of a word. `key` is the name directly
+    `word_at` numbers the words of the text from 0, `part_at` the candidates of a word, values of secret names last. `key` is the name directly
     before the candidate in its own word, as in key=value; `before` and `after` are the nearest other words with a letter.
     """
-    words = docs.where(F.col(text).rlike(CANDIDATE)).select(
+    words = docs.where(F.col(text).rlike(f"{CANDIDATE}|{ASSIGN}")).select(
         F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.split(text, r"[\x20\x09-\x0D]+").alias("words")
     )
-    hits = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].rlike(CANDIDATE))
+    last = lambda i, n: F.when(i >= n, F.get("words", i - n)).otherwise("")
+    name = lambda i: F.when(last(i, 1).rlike("[=:]>?$"), F.regexp_extract(F.concat_ws(" ", last(i, 2), last(i, 1)), f"{ASSIGN}$", 0)).otherwise("")
+    numbered = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"), name(i).alias("name")))
+    hits = F.filter(numbered, lambda x: (x["name"] != "") | x["word"].rlike(f"{CANDIDATE}|{ASSIGN}"))
     near = lambda a, b: F.lower(F.array_join(F.expr(f"slice(words, greatest(1, at + {a}), greatest(0, at + {b} - greatest(1, at + {a})))"), " "))
     parts = lambda group: F.regexp_extract_all("word", F.lit(rf"\G((?s:.*?))({CANDIDATE})"), F.lit(group))
+    given = lambda group: F.regexp_extract_all(F.concat("name", "word"), F.lit(ASSIGN + VALUE), F.lit(group))
     lead = lambda i: F.concat(F.when(i > 0, F.get("found", i - 1)).otherwise(""), F.get("between", i))
+    part = lambda candidate, key: F.struct(candidate.alias("candidate"), F.lower(key).alias("key"))
+    values = F.transform("names", lambda k, i: part(F.concat(*[F.get(f"value{n}", i) for n in (2, 3, 4)]), k))
     return (
         words.withColumn("hit", F.explode(hits))
-        .select("doc_id", "path", "words", F.col("hit.at").alias("at"), "hit.word")
+        .select("doc_id", "path", "words", F.col("hit.at").alias("at"), "hit.word", "hit.name")
         .select(
             "doc_id",
             F.col("at").alias("word_at"),
@@ -46,9 +58,12 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             "path",
             parts(1).alias("between"),
             parts(2).alias("found"),
+            given(1).alias("names"),
+            *[given(n).alias(f"value{n}") for n in (2, 3, 4)],
         )
-        .withColumn("found", F.transform("found", lambda c, i: F.struct(c.alias("candidate"), F.lower(F.regexp_extract(lead(i), KEY, 1)).alias("key"))))
-        .select("doc_id", "word_at", "before", "after", "path", F.posexplode("found").alias("part_at", "part"))
+        .withColumn("values", F.filter(values, lambda v: ~F.array_contains("found", v["candidate"])))
+        .withColumn("found", F.transform("found", lambda c, i: part(c, F.regexp_extract(lead(i), KEY, 1))))
+        .select("doc_id", "word_at", "before", "after", "path", F.posexplode(F.concat("found", "values")).alias("part_at", "part"))
         .select("doc_id", "word_at", "part_at", "part.candidate", "before", "part.key", "after", "path")
     )
 
