@@ -19,7 +19,11 @@ STEMS = (4, 5, 6)
 #: Examples in a block of the index, and neighbours that vote.
 BLOCK, NEIGHBOURS = 64, 15
 
-MAX_TERMS = 4096
+#: A term in more than this share of the examples has its weights in a dense matrix, others in inverted lists.
+COMMON = 1 / 16
+
+#: Queries that are compared with the examples at a time.
+TOGETHER = 64
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,75 +39,100 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(of), np.concatenate(found)
 
 
-def without_copies(labelled: DataFrame) -> DataFrame:
-    """One row of each label for near copies, which are told by their smallest hash of three words.
-
-    Many copies of one text would make all its words look like marks of its label.
-    """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in chunks(batch, "text"):
-                starts, ends, rows = spans(LOWER[data], offsets, PUNCTUATION)
-                of, hashes = shingles(Hasher(LOWER[data])(starts, ends), rows, part.num_rows, 3)
-                least = np.full(part.num_rows, np.iinfo(np.uint64).max, np.uint64)
-                np.minimum.at(least, of, hashes)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least.view(np.int64))], names=[*part.schema.names, "sketch"])
-
-    sketched = labelled.mapInArrow(sketch, "doc_id long, text string, label long, sketch long")
-    first = sketched.groupBy("label", "sketch").agg(F.min(F.struct("doc_id", "text")).alias("one"))
-    return first.select("one.doc_id", "one.text", "label")
+def sketches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each row's smallest hash of three words, which near copies mostly share."""
+    data = LOWER[data]
+    starts, ends, rows = spans(data, offsets, PUNCTUATION)
+    of, hashes = shingles(Hasher(data)(starts, ends), rows, len(offsets) - 1, 3)
+    least = np.full(len(offsets) - 1, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, of, hashes)
+    return least
 
 
 class BlockMaxIndex:
-    """Inverted lists of example vectors, with each list's largest weight in every block of examples.
+    """Example vectors, with each common term's largest weight in every block of examples.
 
-    Those weights bound the cosine of a query with all examples of a block. Blocks are scored in the order of
-    their bounds until no other can hold a nearer neighbour, so the result is exact.
+    The inverted lists of the other terms are short and give their part of all cosines. With the largest weights
+    that part bounds the cosines of a block; blocks that can't hold a nearer neighbour are left out, so
+    the result is exact.
     """
 
     def __init__(self, examples: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_examples: int, n_terms: int):
         self.blocks = -(-n_examples // BLOCK)
-        order = np.lexsort((examples, columns))
-        self.examples, self.weights = examples[order], weights[order]
-        cell = columns[order] * self.blocks + self.examples // BLOCK
-        self.ends = np.searchsorted(cell, np.arange(n_terms * self.blocks + 1))
-        self.largest = np.zeros(n_terms * self.blocks)
-        np.maximum.at(self.largest, cell, self.weights)
-        self.largest = self.largest.reshape(n_terms, self.blocks)
+        common = np.bincount(columns, minlength=n_terms) > COMMON * n_examples
+        self.place = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        own = common[columns]
+        dense = np.zeros((int(common.sum()), self.blocks * BLOCK), np.float32)
+        dense[self.place[columns[own]], examples[own]] = weights[own]
+        self.largest = dense.reshape(len(dense), self.blocks, BLOCK).max(axis=2)
+        self.dense = np.ascontiguousarray(dense.reshape(len(dense), self.blocks, BLOCK).transpose(1, 0, 2))
+        examples, columns, weights = examples[~own], columns[~own], weights[~own]
+        order = np.argsort(columns, kind="stable")
+        self.examples, self.weights = examples[order].astype(np.int32), weights[order].astype(np.float32)
+        self.ends = np.concatenate([[0], np.cumsum(np.bincount(columns, minlength=n_terms))])
+
+    def cosines(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int, k: int) -> np.ndarray:
+        """Cosines of queries and examples, those of blocks without one of the k nearest left too low."""
+        place = self.place[columns]
+        rare, width = place < 0, self.blocks * BLOCK
+        sizes = (self.ends[columns + 1] - self.ends[columns])[rare]
+        at = np.arange(sizes.sum()) + np.repeat(self.ends[columns[rare]] - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(rows[rare] * width, sizes) + self.examples[at]
+        found = np.bincount(cells, np.repeat(weights[rare], sizes) * self.weights[at], n_rows * width).astype(float).reshape(n_rows, width)
+        query = np.zeros((n_rows, self.dense.shape[1]), np.float32)
+        query[rows[~rare], place[~rare]] = weights[~rare]
+        bounds = query @ self.largest + found.reshape(n_rows, self.blocks, BLOCK).max(axis=2)
+        done = np.zeros((n_rows, self.blocks), bool)
+        done[np.arange(n_rows), bounds.argmax(axis=1)] = True
+        for some in (done, None):
+            if some is None:
+                least = np.partition(found, -k, axis=1)[:, -k] if k <= width else np.zeros(n_rows)
+                some = ~done & (bounds * (1 + 1e-5) >= least[:, None]) & (bounds > 0)
+            for block in np.flatnonzero(some.any(axis=0)):
+                who = np.flatnonzero(some[:, block])
+                found[who, block * BLOCK : (block + 1) * BLOCK] += query[who] @ self.dense[block]
+        return found
+
+    def nearest_of_all(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query that has terms, with its `nearest`; entries are sorted by row."""
+        for first in range(0, n_rows, TOGETHER):
+            own = slice(*np.searchsorted(rows, [first, first + TOGETHER]))
+            if own.start == own.stop:
+                continue
+            cosines = self.cosines(rows[own] - first, columns[own], weights[own], min(TOGETHER, n_rows - first), k)
+            for row in np.unique(rows[own]):
+                mine = cosines[row - first]
+                least = np.partition(mine, -k)[-k] if k < len(mine) else 0.0
+                some = np.flatnonzero((mine > 0) & (mine >= least - 1e-6))
+                best = some[np.lexsort((some, -np.round(mine[some], 6)))[:k]]
+                yield int(row), best, mine[best]
 
     def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of the largest positive cosine, and these cosines; ties go to the earlier example."""
-        bounds = weights @ self.largest[columns]
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < scores[-1]:
-                break
-            cosines = np.zeros(BLOCK)
-            for column, weight in zip(columns, weights, strict=True):
-                at = column * self.blocks + block
-                own = slice(self.ends[at], self.ends[at + 1])
-                cosines[self.examples[own] - block * BLOCK] += weight * self.weights[own]
-            some = np.flatnonzero(cosines > 0)
-            found, scores = np.concatenate([found, some + block * BLOCK]), np.concatenate([scores, cosines[some]])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-        return found, scores
-
-
-def unit_vectors(rows: np.ndarray, columns: np.ndarray, idf: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """TF-IDF vectors of length 1, by row and column, from one entry per occurrence."""
-    cells, counts = np.unique(rows * len(idf) + columns, return_counts=True)
-    rows, columns = cells // max(len(idf), 1), cells % max(len(idf), 1)
+        for _, found, scores in self.nearest_of_all(np.zeros(len(columns), np.int64), columns, weights, 1, k):
+            return found, scores
+        return np.zeros(0, np.int64), np.zeros(0)
+
+
+def term_counts(rows: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different terms; then row, index among these terms and count of each term of a row, by row."""
+    kinds, at = np.unique(found, return_inverse=True)
+    cells, counts = np.unique(rows * max(len(kinds), 1) + at, return_counts=True)
+    return kinds, cells // max(len(kinds), 1), cells % max(len(kinds), 1), counts
+
+
+def unit_vectors(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, idf: np.ndarray, n_rows: int) -> np.ndarray:
+    """TF-IDF weights of vectors of length 1."""
     weights = (1 + np.log(counts)) * idf[columns]
-    norms = np.sqrt(np.bincount(rows, weights**2, n_rows))
-    return rows, columns, weights / norms[rows]
+    return weights / np.sqrt(np.bincount(rows, weights**2, n_rows))[rows]
 
 
-def _known(found: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.searchsorted(vocabulary, found)
-    there = np.flatnonzero(vocabulary[np.minimum(at, len(vocabulary) - 1)] == found) if len(vocabulary) else np.zeros(0, int)
-    return there, at[there]
+def marks(ones: np.ndarray, zeros: np.ndarray, n_ones: int, n_zeros: int) -> np.ndarray:
+    """Log-likelihood ratio of terms that are more frequent under label 1 than under label 0; 0 for others."""
+    expected = (ones + zeros) * (n_ones / max(1, n_ones + n_zeros))
+    rest = ones + zeros - expected
+    ratio = ones * np.log(np.maximum(ones, 1) / np.maximum(expected, 1e-9)) + zeros * np.log(np.maximum(zeros, 1) / np.maximum(rest, 1e-9))
+    return np.where(ones > expected, 2 * np.maximum(ratio, 0), 0.0)
 
 
 def toxicity_scorer(
@@ -117,10 +146,12 @@ def toxicity_scorer(
 ) -> Callable[[str], Column]:
     """A function of a text column, with fields `score`, `predicted` and `evidence`, the ids of the nearest examples.
 
-    Examples are about `sample` documents of each label (0, 1) in `labels`, near copies left out; only their texts leave `docs`. Their terms are the words and word
-    beginnings that are more frequent in examples labelled 1 than chance among so many terms allows.
-    The nearest examples vote by cosine, each standing for as many labelled rows as it was drawn from.
-    Texts without any such term, empty ones too, get the share of label 1 among labelled texts without one.
+    Examples are about `sample` documents of each label (0, 1) in `labels`; only their texts leave `docs`. All their words and
+    word beginnings are terms, weighted by idf and more the clearer they mark label 1. Near copies count once
+    in these weights, as many copies of one text would make all its words look like marks.
+    The nearest examples vote by the fourth power of their cosine, so that a copy outweighs distant ones, each standing for as
+    many labelled rows as it was drawn from. Texts without any term, empty ones too, get the share of label 1 among
+    labelled texts without one.
 
     Labels without id or document and documents without text are left out. With nothing labelled 1 all scores are 0.
     """
@@ -129,56 +160,31 @@ def toxicity_scorer(
     sizes = {k: n for k, n in rows.groupBy("label").count().collect()}
     picked = F.broadcast(bounded_sample(rows, "label", "doc_id", sample).select("doc_id", "label").distinct())
     texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    drawn = saved(without_copies(texts.join(picked, "doc_id").select("doc_id", "text", "label")))
-    n = {0: 0, 1: 0} | dict(drawn.groupBy("label").count().collect())
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in chunks(batch, "text"):
-                of, found = terms(data, offsets)
-                order = np.lexsort((found, of))
-                of, found = of[order], found[order]
-                new = np.concatenate([[True], (of[1:] != of[:-1]) | (found[1:] != found[:-1])]) if len(of) else np.zeros(0, bool)
-                ones = part.column("label").to_numpy()[of[new]]
-                kinds, at = np.unique(found[new], return_inverse=True)
-                hits = np.bincount(at, ones, len(kinds)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(hits), pa.array(np.bincount(at, minlength=len(kinds)) - hits)], names=["term", "ones", "zeros"])
-
-    counted = drawn.mapInArrow(tally, "term long, ones long, zeros long").groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
-    share = n[1] / max(1, n[0] + n[1])
-    of_all = F.col("ones") + F.col("zeros")
-    evidence = 2 * (
-        F.when(F.col("ones") > 0, F.col("ones") * F.ln(F.col("ones") / (of_all * share))).otherwise(0.0)
-        + F.when(F.col("zeros") > 0, F.col("zeros") * F.ln(F.col("zeros") / (of_all * (1 - share)))).otherwise(0.0)
-    )
-    chosen = []
-    if n[0] and n[1]:
-        counted = counted.where("ones > 2").withColumn("evidence", evidence).where(F.col("ones") > of_all * share)
-        tested = counted.count()
-        chosen = counted.where(F.col("evidence") > 2 * np.log(max(tested, 10)) + 4).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).select("term", of_all.alias("n")).collect()
-    vocabulary, frequency = np.array([r.term for r in chosen], np.int64).view(np.uint64), np.array([r.n for r in chosen], float)
-    order = np.argsort(vocabulary)
-    vocabulary, idf = vocabulary[order], 1 + np.log((n[0] + n[1] + 1) / (frequency[order] + 1))
+    drawn = texts.join(picked, "doc_id").select("doc_id", "text", "label")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in chunks(batch, "text"):
-                of, found = terms(data, offsets)
-                there, columns = _known(found, vocabulary)
-                of = of[there]
-                order = np.argsort(of, kind="stable")
-                ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=part.num_rows))]).astype(np.int32)
-                found = pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[order].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), found], names=["doc_id", "label", "terms"])
-
-    examples = drawn.mapInArrow(describe, "doc_id long, label long, terms array<int>").orderBy("label", "terms", "doc_id").toArrow()
-    labels, ids = examples.column("label").to_numpy(), examples.column("doc_id").to_numpy()
+                found, of, at, counts = term_counts(*terms(data, offsets))
+                ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(of, minlength=part.num_rows))]).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (found[at].view(np.int64), counts.astype(np.int32))]
+                sketch = pa.array(sketches(data, offsets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), sketch, *lists], names=["doc_id", "label", "sketch", "terms", "counts"])
+
+    examples = saved(drawn.mapInArrow(describe, "doc_id long, label long, sketch long, terms array<long>, counts array<int>")).orderBy("label", "sketch", "doc_id").toArrow()
+    labels, ids, sketch = (examples.column(c).to_numpy() for c in ("label", "doc_id", "sketch"))
     lists = examples.column("terms").combine_chunks()
-    stands = np.array([sizes.get(k, 0) / max(1, int((labels == k).sum())) for k in (0, 1)])
     length = np.asarray(lists.value_lengths()) if len(lists) else np.zeros(0, int)
+    of = np.repeat(np.arange(len(ids)), length)
+    vocabulary, columns = np.unique(np.asarray(lists.flatten(), np.int64).view(np.uint64), return_inverse=True)
+    first = np.concatenate([[True], (labels[1:] != labels[:-1]) | (sketch[1:] != sketch[:-1])])[: len(ids)]
+    ones, zeros = (np.bincount(columns[(first & (labels == k))[of]], minlength=len(vocabulary)) for k in (1, 0))
+    n_ones, n_zeros = int((first & (labels == 1)).sum()), int((first & (labels == 0)).sum())
+    idf = (1 + np.log((n_ones + n_zeros + 1) / (ones + zeros + 1))) * (1 + np.sqrt(marks(ones, zeros, n_ones, n_zeros)))
+    stands = np.array([sizes.get(k, 0) / max(1, int((labels == k).sum())) for k in (0, 1)])
     silent = stands[labels[length == 0]]
     otherwise = float((silent * labels[length == 0]).sum() / silent.sum()) if len(silent) else 0.0
-    of, columns, weights = unit_vectors(np.repeat(np.arange(len(ids)), length), np.asarray(lists.flatten(), np.int64), idf, len(ids))
+    weights = unit_vectors(of, columns, np.asarray(examples.column("counts").combine_chunks().flatten()), idf, len(ids))
     index = BlockMaxIndex(of, columns, weights, max(1, len(ids)), len(idf))
 
     kinds = pa.struct([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(pa.int64()))])
@@ -186,16 +192,18 @@ def toxicity_scorer(
     def score(texts: pa.Array) -> pa.Array:
         out = []
         for part, data, offsets in chunks(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
-            of, found = terms(data, offsets)
-            there, columns = _known(found, vocabulary)
-            of, columns, weights = unit_vectors(of[there], columns, idf, part.num_rows)
+            found, of, at, counts = term_counts(*terms(data, offsets))
+            place = np.searchsorted(vocabulary, found)
+            known = np.append(vocabulary, np.uint64(0))[place] == found
+            known &= place < len(vocabulary)
+            there = known[at]
+            of, columns = of[there], place[at[there]]
+            weights = unit_vectors(of, columns, counts[there], idf, part.num_rows)
             scores, shown = np.full(part.num_rows, otherwise), [[]] * part.num_rows
-            starts = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])) if len(of) else []
-            for start, end in zip(starts, [*starts[1:], len(of)], strict=False):
-                near, cosines = index.nearest(columns[start:end], weights[start:end], NEIGHBOURS)
-                votes = cosines * stands[labels[near]]
-                scores[of[start]] = (votes @ labels[near]) / votes.sum() if len(near) else otherwise
-                shown[of[start]] = ids[near[:3]].tolist()
+            for row, near, cosines in index.nearest_of_all(of, columns, weights, part.num_rows, NEIGHBOURS):
+                votes = cosines**4 * stands[labels[near]]
+                scores[row] = (votes @ labels[near]) / votes.sum() if len(near) else otherwise
+                shown[row] = ids[near[:3]].tolist()
             out.append(pa.StructArray.from_arrays([pa.array(scores), pa.array((scores >= threshold).astype(np.int32)), pa.array(shown, pa.list_(pa.int64()))], fields=list(kinds)))
         return pa.concat_arrays(out) if out else pa.array([], kinds)
 
