@@ -97,7 +97,7 @@ def judge_fertility(
     doc_id: str = "doc_id",
     text: str = "text",
     group: Column | None = None,
-    width: float = 10.0,
+    width: float = 5.0,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Measure every text and decide whether to keep it.
