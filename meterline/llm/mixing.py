@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meterline.operators.ordering import positions
 from meterline.sources.scratch import saved
 
-#: Steps in which the extra copies of a source are spread; each holds a few documents or 1/4096 of the source.
-STEPS = 4096
+#: Places in the random order for extra copies, and steps that a range of them is read in.
+PLACES, STEPS = 1 << 52, 4096
 
 
 def word_count(text: Column) -> Column:
@@ -75,7 +75,7 @@ def sized(docs: DataFrame, text: str, source: str, prior: Column | None) -> Data
 
 
 def plan_mix(rows: DataFrame, doc_id: str, weights: tuple[float, ...], most: int) -> DataFrame:
-    """What each source and prior gets: `rate` and, to fill the target, the last `step` and the `closest` document of one more copy."""
+    """What each source and prior gets: `rate` and, to fill the target, the `ranges` and the `closest` document of one more copy."""
     rows = rows.select(F.col(doc_id).alias("doc_id"), F.col("__source").alias("source"), F.col("__size").alias("size"), F.col("__prior").alias("prior"))
     cells = rows.groupBy("source", "prior").agg(F.sum("size").alias("size"))
     sources = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -87,31 +87,65 @@ def plan_mix(rows: DataFrame, doc_id: str, weights: tuple[float, ...], most: int
 
     rated = beside(rows, rates, "source", "prior").withColumn("step", _step(F.col("doc_id"), F.col("size"), F.col("rate")))
     missing = rated.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * _whole(F.col("rate")))).alias("missing"))
-    steps = rated.where("step IS NOT NULL").groupBy("source", "step").agg(F.sum("size").alias("size"))
-    running = Window.partitionBy("source").orderBy("step")
-    filled = beside(steps.withColumn("upto", F.sum("size").over(running)), missing, "source")
-    last = filled.where("upto <= missing").groupBy("source").agg(F.max("step").alias("last"), (F.first("missing") - F.max("upto")).alias("short"))
-    ends = saved(beside(missing, last, "source").select("source", F.coalesce("last", F.lit(-1)).alias("last"), F.coalesce("short", "missing").alias("short")))
+    more = saved(rated.where("step IS NOT NULL").select("doc_id", "source", "size", "step"))
+    ends = fill(more, missing)
     off = F.abs(F.col("size") - F.col("short"))
-    closest = beside(rated, ends, "source").where("step > last").where(off < F.col("short")).groupBy("source").agg(F.min(F.struct(off, F.col("doc_id"))).alias("closest"))
+    left = beside(more, ends, "source").where(~_within(F.col("ranges"), F.col("step"), F.col("size")) & (off < F.col("short")))
+    closest = left.groupBy("source").agg(F.min(F.struct(off, F.col("doc_id"))).alias("closest"))
     return saved(beside(beside(rates, ends.drop("short"), "source"), closest, "source").withColumn("closest", F.col("closest.doc_id")))
 
 
+def fill(more: DataFrame, missing: DataFrame) -> DataFrame:
+    """The `ranges` of places whose documents fill what is `missing` of each source, and how much is `short` then.
+
+    Documents larger than what is still missing are left out. Where a step holds more than that, the next pass reads it
+    in finer steps, down to single places; then it goes on behind. At the end no document left out would fit.
+    """
+    start = {"after": F.lit(-1).cast("long"), "upto": F.lit(PLACES - 1), "short": F.col("missing").cast("double")}
+    nothing = F.expr("CAST(array() AS array<struct<after: bigint, upto: bigint, most: double>>)")
+    state = saved(missing.select("source", *[c.alias(name) for name, c in start.items()], nothing.alias("ranges")))
+    width = F.ceil((F.col("upto") - F.col("after")) / STEPS)
+    while not state.where(F.col("after") < PLACES - 1).isEmpty():
+        fitting = beside(more, state.drop("ranges"), "source").where("step > after AND step <= upto AND size <= short")
+        steps = fitting.groupBy("source", F.expr(f"(step - after - 1) DIV ceil((upto - after) / {STEPS})").alias("part")).agg(F.sum("size").alias("size"), F.first("short").alias("most"))
+        summed = steps.withColumn("sum", F.sum("size").over(Window.partitionBy("source").orderBy("part")))
+        taken = F.max(F.when(F.col("sum") <= F.col("most"), F.col("sum")))
+        read = summed.groupBy("source").agg(taken.alias("taken"), F.min(F.when(F.col("sum") > F.col("most"), F.col("part"))).alias("over"))
+        end = F.coalesce(F.col("after") + F.col("over") * width, F.col("upto"))
+        added = F.array(F.struct(F.col("after"), end.alias("upto"), F.col("short").alias("most")))
+        behind = F.least(end + width, F.col("upto"))
+        single = F.col("over").isNotNull() & (width == 1)
+        state = saved(
+            beside(state, read, "source").select(
+                "source",
+                F.when(single, behind).otherwise(end).alias("after"),
+                F.when(F.col("over").isNull() | single, F.lit(PLACES - 1)).otherwise(behind).alias("upto"),
+                (F.col("short") - F.coalesce("taken", F.lit(0))).alias("short"),
+                F.when(F.col("taken") > 0, F.concat("ranges", added)).otherwise(F.col("ranges")).alias("ranges"),
+            )
+        )
+    return state.select("source", "ranges", "short")
+
+
+def _within(ranges: Column, step: Column, size: Column) -> Column:
+    return F.coalesce(F.exists(ranges, lambda r: (step > r["after"]) & (step <= r["upto"]) & (size <= r["most"])), F.lit(False))
+
+
 def _whole(rate: Column) -> Column:
     return F.floor(rate + 1e-9).cast("int")
 
 
 def _step(doc_id: Column, size: Column, rate: Column) -> Column:
     """Where a document stands in the fixed random order for one more copy; null if it can't have one."""
-    return F.when((rate - _whole(rate) > 1e-9) & (size > 0), F.pmod(F.xxhash64(doc_id, size), F.lit(STEPS)).cast("int"))
+    return F.when((rate - _whole(rate) > 1e-9) & (size > 0), F.pmod(F.xxhash64(doc_id, size), F.lit(PLACES)))
 
 
 def take(rows: DataFrame, plan: DataFrame, doc_id: str) -> DataFrame:
     """Add `source_size`, `target` and `copies` to every row."""
-    plan = plan.withColumnsRenamed({"source": "__source", "prior": "__prior"} | {c: f"__{c}" for c in ("source_size", "target", "rate", "last", "closest")})
+    plan = plan.withColumnsRenamed({"source": "__source", "prior": "__prior"} | {c: f"__{c}" for c in ("source_size", "target", "rate", "ranges", "closest")})
     joined = beside(rows, plan, "__source", "__prior")
     step = _step(F.col(doc_id), F.col("__size"), F.col("__rate"))
-    more = (step <= F.col("__last")) | (F.col(doc_id) == F.col("__closest"))
+    more = _within(F.col("__ranges"), step, F.col("__size")) | (F.col(doc_id) == F.col("__closest"))
     copies = F.when(F.col("__size") > 0, _whole(F.col("__rate")) + F.coalesce((more & step.isNotNull()).cast("int"), F.lit(0))).otherwise(0)
     return joined.withColumn("__copies", copies)
 
@@ -131,7 +165,7 @@ def mix_sources(
     by weight; no source gets more than `most` times what it has. Entropy balancing turns the targets into
     a rate per document, tilted from `prior` (1 unless given). A document gets the whole part of its rate
     as copies. The rest of its source's target is filled with one more copy of documents in
-    a fixed random order, at last of the one whose size comes closest to what is missing. So reruns
+    a fixed random order, those left out that are larger than what is missing, at last of the one whose size comes closest to it. So reruns
     agree and no document is taken more than `most` times.
 
     Null and blank texts have size 0 and are taken 0 times. Rows that repeat an id count each.
