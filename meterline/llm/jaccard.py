@@ -27,8 +27,7 @@ _NONE = np.uint64((1 << 64) - 1)
 
 def filter_sets(similarity: float) -> int:
     """How many sets of TOGETHER orders keep the chance to miss a pair of that similarity under MISS."""
-    apart = (1 - similarity) / 2
-    share = similarity * sum(math.comb(a + b, a) * apart ** (a + b) for a in range(PREFIX) for b in range(PREFIX))
+    share = similarity * sum((1 - similarity) ** a for a in range(PREFIX))  # least when one text holds all of the other
     return max(1, math.ceil(math.log(MISS) / math.log(1 - share**TOGETHER))) if share < 1 else 1
 
 
