@@ -19,8 +19,8 @@ UNDETERMINED = "und"
 
 
 def _letters() -> np.ndarray:
-    """For each character up to U+FFFF, itself if it is a letter or mark of a word, else a space."""
-    return np.array([c if chr(c).isalpha() or 0x300 <= c < 0x370 else 32 for c in range(1 << 16)], np.uint64)
+    """For each character, itself if it is a letter or mark of a word, else a space; letters above U+FFFF share the code 0xFFFF."""
+    return np.array([min(c, 0xFFFF) if chr(c).isalpha() or 0x300 <= c < 0x370 else 32 for c in range(0x110000)], np.uint64)
 
 
 def ngram_counts(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -28,7 +28,7 @@ def ngram_counts(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.
     lowered = [f" {t.lower()} " for t in texts]
     rows = np.repeat(np.arange(len(lowered), dtype=np.uint64), [len(t) for t in lowered])
     code = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), "<u4")
-    code = letters[np.minimum(code, 0xFFFF)]
+    code = letters[code]
     keep = np.ones(len(code), bool)
     keep[1:] = (code[1:] != 32) | (code[:-1] != 32) | (rows[1:] != rows[:-1])
     rows, code = rows[keep], code[keep]
