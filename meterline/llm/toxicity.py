@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.groups import map_groups
 from meterline.llm.sampling import bounded_sample
 from meterline.llm.text import LOWER, PUNCTUATION, Hasher, chunks, shingles, spans
 from meterline.sources.scratch import saved
@@ -22,6 +24,9 @@ BLOCK, NEIGHBOURS = 64, 15
 #: A term in more than this share of the examples has its weights in a dense matrix, others in inverted lists.
 COMMON = 1 / 16
 
+#: Terms are weighed in two to the power of this many parts.
+PART_BITS = 5
+
 #: Queries that are compared with the examples at a time.
 TOGETHER = 64
 
@@ -50,38 +55,50 @@ def sketches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Example vectors, with each common term's largest weight in every block of examples.
+    """Example vectors as inverted lists, with each common term's largest weight in every block of examples.
 
-    The inverted lists of the other terms are short and give their part of all cosines. With the largest weights
-    that part bounds the cosines of a block; blocks that can't hold a nearer neighbour are left out, so
-    the result is exact.
+    The lists of rare terms are short and give their part of all cosines. With the largest weights that part
+    bounds the cosines of a block; blocks that can't hold a nearer neighbour are left out, so the result is exact.
+    Only the lists are pickled; the matrices of the common terms are built where the index is used.
     """
 
-    def __init__(self, examples: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_examples: int, n_terms: int):
+    def __init__(self, ends: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_examples: int):
+        """Term t has the examples and weights from `ends[t]` to `ends[t + 1]`."""
+        self.ends, self.examples, self.weights, self.n_examples = ends, examples, weights, n_examples
         self.blocks = -(-n_examples // BLOCK)
-        common = np.bincount(columns, minlength=n_terms) > COMMON * n_examples
-        self.place = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
-        own = common[columns]
-        dense = np.zeros((int(common.sum()), self.blocks * BLOCK), np.float32)
-        dense[self.place[columns[own]], examples[own]] = weights[own]
-        self.largest = dense.reshape(len(dense), self.blocks, BLOCK).max(axis=2)
-        self.dense = np.ascontiguousarray(dense.reshape(len(dense), self.blocks, BLOCK).transpose(1, 0, 2))
-        examples, columns, weights = examples[~own], columns[~own], weights[~own]
-        order = np.argsort(columns, kind="stable")
-        self.examples, self.weights = examples[order].astype(np.int32), weights[order].astype(np.float32)
-        self.ends = np.concatenate([[0], np.cumsum(np.bincount(columns, minlength=n_terms))])
+
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's place among the common ones or -1, their weights by block, and the largest ones."""
+        sizes = np.diff(self.ends)
+        common = sizes > COMMON * self.n_examples
+        place = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        dense = np.zeros((self.blocks, int(common.sum()), BLOCK), np.float32)
+        for term in np.flatnonzero(common):
+            some = slice(self.ends[term], self.ends[term + 1])
+            dense[self.examples[some] // BLOCK, place[term], self.examples[some] % BLOCK] = self.weights[some]
+        return place, dense, np.ascontiguousarray(dense.max(axis=2, initial=0).T)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_common"}
 
     def cosines(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int, k: int) -> np.ndarray:
-        """Cosines of queries and examples, those of blocks without one of the k nearest left too low."""
-        place = self.place[columns]
+        """Cosines of queries and examples, those of blocks without one of the k nearest left too low; entries are sorted by row."""
+        places, dense, largest = self._common
+        place = places[columns]
         rare, width = place < 0, self.blocks * BLOCK
-        sizes = (self.ends[columns + 1] - self.ends[columns])[rare]
-        at = np.arange(sizes.sum()) + np.repeat(self.ends[columns[rare]] - np.cumsum(sizes) + sizes, sizes)
-        cells = np.repeat(rows[rare] * width, sizes) + self.examples[at]
-        found = np.bincount(cells, np.repeat(weights[rare], sizes) * self.weights[at], n_rows * width).astype(float).reshape(n_rows, width)
-        query = np.zeros((n_rows, self.dense.shape[1]), np.float32)
+        found = np.zeros((n_rows, width))
+        starts, factors = self.ends[columns[rare]], weights[rare].astype(np.float32)
+        sizes = self.ends[columns[rare] + 1] - starts
+        cuts = np.searchsorted(rows[rare], np.arange(n_rows + 1))
+        for row in np.flatnonzero(np.diff(cuts)):
+            own = slice(cuts[row], cuts[row + 1])
+            at = np.repeat(starts[own] - np.cumsum(sizes[own]) + sizes[own], sizes[own])
+            at += np.arange(len(at))
+            found[row] = np.bincount(self.examples[at], self.weights[at] * np.repeat(factors[own], sizes[own]), width)
+        query = np.zeros((n_rows, dense.shape[1]), np.float32)
         query[rows[~rare], place[~rare]] = weights[~rare]
-        bounds = query @ self.largest + found.reshape(n_rows, self.blocks, BLOCK).max(axis=2)
+        bounds = query @ largest + found.reshape(n_rows, self.blocks, BLOCK).max(axis=2)
         done = np.zeros((n_rows, self.blocks), bool)
         done[np.arange(n_rows), bounds.argmax(axis=1)] = True
         for some in (done, None):
@@ -90,7 +107,7 @@ class BlockMaxIndex:
                 some = ~done & (bounds * (1 + 1e-5) >= least[:, None]) & (bounds > 0)
             for block in np.flatnonzero(some.any(axis=0)):
                 who = np.flatnonzero(some[:, block])
-                found[who, block * BLOCK : (block + 1) * BLOCK] += query[who] @ self.dense[block]
+                found[who, block * BLOCK : (block + 1) * BLOCK] += query[who] @ dense[block]
         return found
 
     def nearest_of_all(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -135,6 +152,50 @@ def marks(ones: np.ndarray, zeros: np.ndarray, n_ones: int, n_zeros: int) -> np.
     return np.where(ones > expected, 2 * np.maximum(ratio, 0), 0.0)
 
 
+def build_index(examples: DataFrame, ids: np.ndarray, labels: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, BlockMaxIndex]:
+    """All terms of the examples in order, their idf, and the index of the examples' unit vectors.
+
+    Terms are dealt by their upper bits into parts that tasks weigh; only finished lists reach the driver, as each
+    entry's example number and weight. `first` tells which examples count in the idf.
+    """
+    order = np.argsort(ids)
+    n_ones, n_zeros = int((first & (labels == 1)).sum()), int((first & (labels == 0)).sum())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("terms")
+            rows = np.repeat(np.arange(batch.num_rows), np.asarray(lists.value_lengths()))
+            found, counts = lists.flatten().to_numpy().view(np.uint64), batch.column("counts").flatten().to_numpy()
+            example = order[np.searchsorted(ids[order], batch.column("doc_id").to_numpy())]
+            part = (found >> np.uint64(64 - PART_BITS)).astype(np.int64)
+            by = np.lexsort((rows, part))
+            cells, starts = np.unique((part * batch.num_rows + rows)[by], return_index=True)
+            ends = pa.array(np.append(starts, len(by)).astype(np.int32))
+            columns = [pa.array(cells // batch.num_rows), pa.array(example[cells % batch.num_rows].astype(np.int32))]
+            columns += [pa.ListArray.from_arrays(ends, pa.array(x[by])) for x in (found.view(np.int64), counts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "example", "terms", "counts"])
+
+    def weigh(part: pa.Table) -> pa.Table:
+        lists = part.column("terms").combine_chunks()
+        example = np.repeat(part.column("example").to_numpy(), np.asarray(lists.value_lengths()))
+        found, columns, sizes = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True, return_counts=True)
+        ones, zeros = (np.bincount(columns[(first & (labels == k))[example]], minlength=len(found)) for k in (1, 0))
+        idf = (1 + np.log((n_ones + n_zeros + 1) / (ones + zeros + 1))) * (1 + np.sqrt(marks(ones, zeros, n_ones, n_zeros)))
+        weights = (1 + np.log(part.column("counts").combine_chunks().flatten().to_numpy())) * idf[columns]
+        by = np.lexsort((example, columns))
+        one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x))
+        values = [found.view(np.int64), idf, sizes.astype(np.int32), example[by].astype(np.int32), weights[by].astype(np.float32)]
+        return pa.table([part.column("part").slice(0, 1), *map(one, values)], names=["part", "terms", "idf", "sizes", "examples", "weights"])
+
+    dealt = examples.where("size(terms) > 0").mapInArrow(deal, "part long, example int, terms array<long>, counts array<int>")
+    lists = "terms array<long>, idf array<double>, sizes array<int>, examples array<int>, weights array<float>"
+    parts = saved(map_groups(dealt, ["part"], weigh, f"part long, {lists}")).orderBy("part").toArrow()
+    vocabulary, idf, sizes, numbers, weights = (parts.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "idf", "sizes", "examples", "weights"))
+    lengths = np.sqrt(np.bincount(numbers, weights.astype(np.float64) ** 2, len(ids))).astype(np.float32)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return vocabulary.view(np.uint64), idf, BlockMaxIndex(ends, numbers, weights / lengths[numbers], max(1, len(ids)))
+
+
 def toxicity_scorer(
     docs: DataFrame,
     labels: DataFrame,
@@ -153,12 +214,13 @@ def toxicity_scorer(
     many labelled rows as it was drawn from. Texts without any term, empty ones too, get the share of label 1 among
     labelled texts without one.
 
-    Labels without id or document and documents without text are left out. With nothing labelled 1 all scores are 0.
+    Labels without id or document and documents without text are left out; a document with both labels counts as
+    labelled 1, and repeated rows of one as one example. With nothing labelled 1 all scores are 0.
     """
     rows = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
     rows = rows.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(label).cast("long").alias("label"))
     sizes = {k: n for k, n in rows.groupBy("label").count().collect()}
-    picked = F.broadcast(bounded_sample(rows, "label", "doc_id", sample).select("doc_id", "label").distinct())
+    picked = F.broadcast(bounded_sample(rows, "label", "doc_id", sample).groupBy("doc_id").agg(F.max("label").alias("label")))
     texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     drawn = texts.join(picked, "doc_id").select("doc_id", "text", "label")
 
@@ -171,21 +233,15 @@ def toxicity_scorer(
                 sketch = pa.array(sketches(data, offsets).view(np.int64))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), sketch, *lists], names=["doc_id", "label", "sketch", "terms", "counts"])
 
-    examples = saved(drawn.mapInArrow(describe, "doc_id long, label long, sketch long, terms array<long>, counts array<int>")).orderBy("label", "sketch", "doc_id").toArrow()
-    labels, ids, sketch = (examples.column(c).to_numpy() for c in ("label", "doc_id", "sketch"))
-    lists = examples.column("terms").combine_chunks()
-    length = np.asarray(lists.value_lengths()) if len(lists) else np.zeros(0, int)
-    of = np.repeat(np.arange(len(ids)), length)
-    vocabulary, columns = np.unique(np.asarray(lists.flatten(), np.int64).view(np.uint64), return_inverse=True)
-    first = np.concatenate([[True], (labels[1:] != labels[:-1]) | (sketch[1:] != sketch[:-1])])[: len(ids)]
-    ones, zeros = (np.bincount(columns[(first & (labels == k))[of]], minlength=len(vocabulary)) for k in (1, 0))
-    n_ones, n_zeros = int((first & (labels == 1)).sum()), int((first & (labels == 0)).sum())
-    idf = (1 + np.log((n_ones + n_zeros + 1) / (ones + zeros + 1))) * (1 + np.sqrt(marks(ones, zeros, n_ones, n_zeros)))
+    described = drawn.mapInArrow(describe, "doc_id long, label long, sketch long, terms array<long>, counts array<int>")
+    examples = saved(described.dropDuplicates(["doc_id"]))
+    known = examples.select("doc_id", "label", "sketch", F.size("terms").alias("length")).orderBy("label", "sketch", "doc_id").toArrow()
+    ids, labels, sketch, length = (known.column(c).to_numpy() for c in ("doc_id", "label", "sketch", "length"))
     stands = np.array([sizes.get(k, 0) / max(1, int((labels == k).sum())) for k in (0, 1)])
     silent = stands[labels[length == 0]]
     otherwise = float((silent * labels[length == 0]).sum() / silent.sum()) if len(silent) else 0.0
-    weights = unit_vectors(of, columns, np.asarray(examples.column("counts").combine_chunks().flatten()), idf, len(ids))
-    index = BlockMaxIndex(of, columns, weights, max(1, len(ids)), len(idf))
+    first = np.concatenate([[True], (labels[1:] != labels[:-1]) | (sketch[1:] != sketch[:-1])])[: len(ids)]
+    vocabulary, idf, index = build_index(examples, ids, labels, first)
 
     kinds = pa.struct([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(pa.int64()))])
 
