@@ -12,6 +12,7 @@ from meterline.llm.line_dedup import remove_repeated_lines
 from meterline.llm.mixing import mix_sources
 from meterline.llm.packing import pack_documents
 from meterline.llm.personal_data import find_personal_data
+from meterline.llm.repetition import collapse_repetition
 from meterline.llm.sampling import held_out
 from meterline.llm.toxicity import score_toxicity
 from meterline.llm.vectors import near_duplicate_vectors
@@ -67,3 +68,20 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from labelled ones; a fixed quarter is held out from training."""
     docs = _documents(spark, sf_dir)
     return identify_language(docs, docs.where(~held_out(F.col("doc_id")))).withColumn("held_out", held_out(F.col("doc_id")))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and checksums of all runs and of the text without repetition."""
+    found = collapse_repetition(docs)
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length AS length, r.start AS start, r.period AS period)))")
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n'), '')")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.length")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
