@@ -64,7 +64,7 @@ def find_runs(values: np.ndarray, min_length: int, min_exponent: int) -> list[tu
     """Start, length and period of every run in texts given as for `lyndon_lengths`, by period and start.
 
     The root of each run is a longest Lyndon word under one of the two orders of words, and words q apart that agree
-    carry it to both sides. Runs count from `min_length` words and `min_exponent` (2 at least) periods.
+    carry it to both sides. Runs count from `min_length` words and `min_exponent` periods, 3 at least, so that a root is followed by itself.
     """
     mirrored = np.where(values > 0, values.max(initial=0) + 1 - values, 0)
     roots = [lyndon_lengths(values), lyndon_lengths(mirrored)]
@@ -72,7 +72,7 @@ def find_runs(values: np.ndarray, min_length: int, min_exponent: int) -> list[tu
     fits = (values[starts] > 0) & (starts + 2 * periods < len(values))
     starts, periods = starts[fits], periods[fits]
     lasts = starts + periods - 1
-    same = (values[starts] == values[starts + periods]) & (values[lasts] == values[lasts + periods])  # a root is followed by itself
+    same = (values[starts] == values[starts + periods]) & (values[lasts] == values[lasts + periods])
     starts, periods = starts[same], periods[same]
     order = np.lexsort((starts, periods))
     words, runs = values.tolist(), []
@@ -144,12 +144,14 @@ def collapse_repetition(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """Find every periodic run of words and keep its first period only: `doc_id`, `n_words`, `runs`, `text`.
 
     A run is a stretch of consecutive words with smallest period `period`, at least `min_length` words and
-    `min_exponent` periods long, that no neighbouring word extends. `runs` lists start (word number from 0), length and
+    `min_exponent` (3 or more) periods long, that no neighbouring word extends. `runs` lists start (word number from 0), length and
     period by start, then period. `text` holds the words that stand in no run after its first period, joined by single spaces.
 
     Null, empty and blank texts have no run and an empty `text`. Each row is treated by itself, so repeated rows
     give equal results, and an empty table an empty one; other columns are left out. A text of any length is searched whole, by one task.
     """
+    if min_exponent < 3:
+        raise ValueError("min_exponent must be 3 or more")
     entry = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,7 @@ def test_lyndon_lengths_equal_brute_force(seed):
     assert repetition.lyndon_lengths(np.array(values)).tolist() == expected
 
 
-@pytest.mark.parametrize(("min_length", "min_exponent"), [(6, 4), (2, 2), (9, 3)])
+@pytest.mark.parametrize(("min_length", "min_exponent"), [(6, 4), (3, 3), (9, 3)])
 def test_runs_equal_brute_force(min_length, min_exponent):
     rng = random.Random(min_length)
     texts = []
