@@ -115,11 +115,11 @@ def repeated_stretches(words: np.ndarray, rows: np.ndarray, width: int) -> tuple
 def text_runs(data: np.ndarray, offsets: np.ndarray, min_length: int, min_exponent: int) -> dict[int, list[tuple[int, int, int]]]:
     """Runs of the texts in one buffer: by row, start (word number), length and period, ordered by start and period.
 
-    A run of period q repeats every window of its length less q, so only stretches made of repeated windows are searched.
+    In a run of period q, every window that is at least 2q - 1 words shorter stands twice, so only stretches made of repeated windows are searched.
     """
     starts, ends, rows = spans(data, offsets, WHITE_SPACE)
     words = Hasher(data)(starts, ends)
-    width = min(max(min_length, min_exponent * q) - q for q in range(1, min_length + 1))
+    width = min(max(min_length, min_exponent * q) - 2 * q + 1 for q in range(1, min_length + 1))
     first, last = repeated_stretches(words, rows, width)
     long = last - first + 1 >= min_length
     first, last = first[long], last[long]
