@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.fertility import judge_fertility
+from meterline.llm.inner_product import largest_inner_products
 from meterline.llm.jaccard import similar_documents
 from meterline.llm.language import identify_language
 from meterline.llm.line_dedup import remove_repeated_lines
 from meterline.llm.mixing import mix_sources
 from meterline.llm.packing import pack_documents
 from meterline.llm.personal_data import find_personal_data
+from meterline.llm.ranking import rank_documents
 from meterline.llm.repetition import collapse_repetition
 from meterline.llm.sampling import held_out
 from meterline.llm.toxicity import score_toxicity
@@ -70,6 +72,16 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_language(docs, docs.where(~held_out(F.col("doc_id")))).withColumn("held_out", held_out(F.col("doc_id")))
 
 
+def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one."""
+    return largest_inner_products(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def repetition_report(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, its longest one, and checksums of all runs and of the text without repetition."""
     found = collapse_repetition(docs)
