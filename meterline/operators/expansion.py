@@ -229,10 +229,8 @@ def worklist(
     base = cands.join(live.select("account_id", "current_acv", "avg_discount", "next_renewal_date"), "account_id", "left").join(
         acc, "account_id", "left"
     )
-    base = base.withColumn("_momentum0", F.coalesce(F.col("momentum"), F.lit(0.0)))
-    ranked = ordering.percent_rank(base, F.col("score"), "_pr_score")
-    ranked = ordering.percent_rank(ranked, F.col("_momentum0"), "_pr_momentum")
-    ranked = ordering.percent_rank(ranked, F.col("current_acv"), "_pr_acv")
+    measured = {"_pr_score": F.col("score"), "_pr_momentum": F.coalesce(F.col("momentum"), F.lit(0.0)), "_pr_acv": F.col("current_acv")}
+    ranked = ordering.percent_ranks(base, "account_id", measured)
     w_s, w_m, w_a = weights
     index = F.round(
         F.lit(100.0) * (w_s * F.col("_pr_score") + w_m * F.col("_pr_momentum") + w_a * F.col("_pr_acv")), 1
@@ -250,7 +248,7 @@ def worklist(
         total="_n",
         running_sum=(F.col("overage_value"), "_cum"),
     )
-    ranked = ordering.rank_within(ranked, ["region"], [F.col("expansion_readiness_index").desc()], "rank_in_region")
+    ranked = ordering.ranks_from_counts(ranked, ["region"], "expansion_readiness_index", "rank_in_region")
     band_no = ordering.ntile_from_position(F.col("_pos"), F.col("_n"), len(BANDS))
     band = F.element_at(F.array(*[F.lit(b) for b in BANDS]), band_no)
     return ranked.select(

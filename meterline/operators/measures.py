@@ -28,7 +28,7 @@ from meterline.functions.columns import (
     ratio,
 )
 from meterline.operators import experiment as ex
-from meterline.operators.revenue import account_mrr_points, latest_usage_date, month_deltas, mrr_on_months, reporting_dates
+from meterline.operators.revenue import account_mrr_in_periods, account_mrr_points, latest_usage_date, month_deltas, mrr_on_months, reporting_dates
 
 ACCOUNT_ATTRIBUTES = ("region", "industry", "current_tier", "company_name", "account_status")
 CALENDAR = {
@@ -259,12 +259,11 @@ def price_test_family(deals: DataFrame, accounts: DataFrame, by: list[str]) -> D
         groups = attrs.select(*by).distinct().unionByName(out.select(*by)).distinct()
         out = join_null_safe(groups, out, by, "left")
     u = F.col("gm_uplift")
-    has_rows = F.coalesce(F.col("control_opps") + F.col("test_opps"), F.lit(0)) > 0
     verdict = (
-        F.when(~has_rows, F.lit("No experiment data in context"))
+        F.when(u.isNull(), F.lit("No experiment data in context"))
         .when(u < 0, F.lit("REJECT - margin dilutive"))
         .when(u >= F.lit(ex.ADOPT_AT), F.lit("ADOPT"))
-        .when(u.isNotNull(), F.lit("ADOPT - marginal"))
+        .otherwise(F.lit("ADOPT - marginal"))
     )
     zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("control_opps", "test_opps", "control_won", "test_won", "control_seats", "test_seats")}
     zero.update({c: money(F.coalesce(F.col(c), F.lit(0))) for c in ("control_acv", "test_acv", "control_gm", "test_gm")})
@@ -317,6 +316,29 @@ def price_test_matrix(deals: DataFrame) -> DataFrame:
 # Recurring revenue --------------------------------------------------------------------------------
 
 
+def reading_periods(deals: DataFrame, usage: DataFrame, by: list[str], chosen: dict[str, list] | None = None) -> DataFrame:
+    """The periods that the calendar keys in ``by`` make, each with ``as_of_date``, the day on which it is read.
+
+    That is the period's last day, or the latest usage date in the running one. Periods start with the
+    first close date. ``chosen`` keeps only months with the given values of calendar keys.
+    """
+    keys, chosen = [c for c in by if c in CALENDAR], chosen or {}
+    every_month = F.expr("sequence(trunc(least(_first, as_of_date), 'month'), trunc(as_of_date, 'month'), INTERVAL 1 MONTH)")
+    one_row = deals.agg(F.min("close_date").alias("_first")).crossJoin(latest_usage_date(usage))
+    months = with_calendar(one_row.select("as_of_date", F.explode(every_month).alias("close_date")), list({*keys, *chosen}))
+    for key, values in chosen.items():
+        months = months.where(F.col(key).isin(*values))
+    return months.groupBy(*keys).agg(F.least(F.last_day(F.max("close_date")), F.max("as_of_date")).alias("as_of_date"))
+
+
+def _account_points(deals: DataFrame, usage: DataFrame, by: list[str], periods: DataFrame | None, months_back: int) -> DataFrame:
+    """Each account's MRR now and ``months_back`` earlier: at the reporting date, or in every period if ``by`` has calendar keys."""
+    keys = [c for c in _split_by(by)[1] if c not in CALENDAR]
+    if any(c in CALENDAR for c in by):
+        return account_mrr_in_periods(deals, periods or reading_periods(deals, usage, by), months_back, keys)
+    return account_mrr_points(deals, reporting_dates(usage, months_back), {"now": "d", "prior": "b"}, keys)
+
+
 def _per_account_attrs(per_account: DataFrame, accounts: DataFrame, by: list[str]) -> DataFrame:
     account_keys, _ = _split_by(by)
     if not account_keys:
@@ -339,9 +361,12 @@ def movement_sums(now: Column, prior: Column) -> list[Column]:
     ]
 
 
-def mrr_measures(deals: DataFrame, accounts: DataFrame, usage: DataFrame, by: list[str]) -> DataFrame:
-    """MRR, ARR, customers, ARPA, prior month and the four signed movements at the reporting date."""
-    per_account = account_mrr_points(deals, reporting_dates(usage), {"now": "d", "prior": "p"}, _split_by(by)[1])
+def mrr_measures(deals: DataFrame, accounts: DataFrame, usage: DataFrame, by: list[str], periods: DataFrame | None = None) -> DataFrame:
+    """MRR, ARR, customers, ARPA, prior month and the four signed movements at the reporting date.
+
+    With calendar keys in ``by`` every period is read at its own date, see ``reading_periods``.
+    """
+    per_account = _account_points(deals, usage, by, periods, 1)
     rows = _per_account_attrs(per_account, accounts, by)
     now, prior = F.col("now"), F.col("prior")
     agg = rows.groupBy(*by).agg(
@@ -410,9 +435,11 @@ def mrr_series(deals: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def retention_measures(deals: DataFrame, accounts: DataFrame, usage: DataFrame, by: list[str], months: int = 12) -> DataFrame:
-    """Net, gross and logo retention against the accounts paying ``months`` before the reporting date."""
-    per_account = account_mrr_points(deals, reporting_dates(usage, months), {"now": "d", "prior": "b"}, _split_by(by)[1])
+def retention_measures(
+    deals: DataFrame, accounts: DataFrame, usage: DataFrame, by: list[str], months: int = 12, periods: DataFrame | None = None
+) -> DataFrame:
+    """Net, gross and logo retention against the accounts paying ``months`` before the reporting date, or before each period's own."""
+    per_account = _account_points(deals, usage, by, periods, months)
     base = _per_account_attrs(per_account.where(F.col("prior") > 0), accounts, by)
     now, prior = F.col("now"), F.col("prior")
     agg = base.groupBy(*by).agg(
@@ -454,7 +481,7 @@ def tier_quarter_scorecard(deals: DataFrame, usage: DataFrame) -> DataFrame:
         .withColumn("_to", F.trunc("as_of_date", "quarter"))
         .withColumn("_start", F.explode(F.expr("sequence(least(trunc(_first, 'quarter'), _to), _to, INTERVAL 3 MONTH)")))
         .withColumn("_day", F.least(F.last_day(F.add_months("_start", 2)), "as_of_date"))
-        .select(F.struct("_start", "_day", F.last_day(F.add_months("_day", -12)).alias("_base")).alias("_quarter"))
+        .select(F.struct("_start", "_day").alias("_quarter"))
         .agg(F.collect_list("_quarter").alias("_quarters"))
     )
 
@@ -468,17 +495,8 @@ def tier_quarter_scorecard(deals: DataFrame, usage: DataFrame) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in ("deals_won", "_lost", "booked_acv", "experiment_opportunities")]
     bookings = _with_portfolio(closed).groupBy("_start", "contract_tier").agg(*sums)
 
-    def live(day: Column) -> Column:
-        return (F.col("contract_start_date") <= day) & (F.col("contract_end_date") > day)
-
-    days = F.filter("_quarters", lambda q: live(q["_day"]) | live(q["_base"]))
-    contracts = deals.where(won).crossJoin(F.broadcast(one_row)).withColumn("_quarter", F.explode(days))
-    at_day, at_base = live(F.col("_quarter._day")), live(F.col("_quarter._base"))
-    per_tier = contracts.groupBy(F.col("_quarter._start").alias("_start"), "contract_tier", "account_id").agg(
-        F.coalesce(F.sum(F.when(at_day, deal_mrr())), F.lit(0)).alias("now"),
-        F.coalesce(F.sum(F.when(at_base, deal_mrr())), F.lit(0)).alias("prior"),
-        F.count_if(at_day).alias("live"),
-    )
+    quarters = one_row.select(F.inline("_quarters")).select("_start", F.col("_day").alias("as_of_date"))
+    per_tier = account_mrr_in_periods(deals, quarters, 12, ["contract_tier"]).withColumnRenamed("now_live", "live")
     per_account = _with_portfolio(per_tier).groupBy("_start", "contract_tier", "account_id").agg(*[F.sum(c).alias(c) for c in ("now", "prior", "live")])
     now, prior = F.col("now"), F.col("prior")
     paid = prior > 0

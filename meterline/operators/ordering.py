@@ -6,9 +6,9 @@ numbered by a window of its own, and the counts and sums of the earlier ranges
 (one row per range, so a bounded broadcast) are added as offsets. Equal sort keys
 always land in the same range, so ties rank correctly.
 
-Positions within a group (``rank within region``) are derived without a window
-partitioned by the group, which would put a hot group into one task: a row's
-position in (group, order) minus the smallest position of its group.
+Positions within a group are derived without a window partitioned by the group, which would put a
+hot group into one task: a row's position in (group, order) minus the smallest position of its group, or
+the counts of the group's levels where the order has few of them.
 """
 
 from __future__ import annotations
@@ -78,14 +78,42 @@ def positions(
     return out.drop(PART, "_off_n", "_off_s", "_total_n")
 
 
-def percent_rank(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """(rank - 1) / (n - 1) ascending, ties share the lower rank, 0 when n = 1."""
-    tmp_rank, tmp_n = f"_{name}_rank", f"_{name}_n"
-    out = positions(df, [value.asc()], rank=tmp_rank, total=tmp_n)
-    pr = F.when(F.col(tmp_n) <= 1, F.lit(0.0)).otherwise(
-        (F.col(tmp_rank) - 1).cast("double") / (F.col(tmp_n) - 1).cast("double")
+def percent_ranks(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Add (rank - 1) / (n - 1) of each of ``values``, ascending; ties share the lower rank, NULLs come first, 0 when n = 1.
+
+    ``key`` is unique. All values are ranked in one order: each row is repeated for every value and
+    only the first copy carries the row itself, so the frame is computed, sorted and written once.
+    """
+    names = list(values)
+    row = F.struct(*df.columns)
+    copies = [
+        F.struct(
+            F.lit(i).alias("_kind"),
+            F.when(F.lit(i == 0), row).alias("_row"),
+            # numbers of different types have columns of their own, so that none loses digits
+            *[(v if j == i else F.when(F.lit(False), v)).alias(f"_value{j}") for j, v in enumerate(values.values())],
+        )
+        for i in range(len(names))
+    ]
+    long = df.select(F.col(key).alias("_key"), F.inline(F.array(*copies)))
+    ranked = positions(long, [F.col("_kind"), *[F.col(f"_value{j}") for j in range(len(names))]], rank="_rank", total="_total")
+    n = F.col("_total") / len(names)
+    share = F.when(n <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1 - F.col("_kind") * n) / (n - 1))
+    back = ranked.withColumn("_share", share).groupBy("_key").agg(
+        F.max_by("_row", F.col("_row").isNotNull()).alias("_row"), *[F.max(F.when(F.col("_kind") == i, F.col("_share"))).alias(c) for i, c in enumerate(names)]
     )
-    return out.withColumn(name, pr).drop(tmp_rank, tmp_n)
+    return back.select("_row.*", *names)
+
+
+def ranks_from_counts(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """rank() over (partition by group order by value desc) for a value of few levels, such as a rounded index.
+
+    Only the counts of each group's levels are ordered, never its rows.
+    """
+    before = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = levels.select(*group, value, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(name))
+    return join_null_safe(df, ranks, [*group, value])
 
 
 def from_group_start(df: DataFrame, group: Sequence[str], position: str) -> DataFrame:
@@ -94,13 +122,6 @@ def from_group_start(df: DataFrame, group: Sequence[str], position: str) -> Data
     return join_null_safe(df, starts, list(group)).withColumn(position, F.col(position) - F.col("_start") + 1).drop("_start")
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """rank() over (partition by group order by order), without a window on the group."""
-    g = [F.col(c).asc_nulls_first() for c in group]
-    out = from_group_start(positions(df, [*g, *order], rank=name), group, name)
-    return out.withColumn(name, F.col(name).cast("int"))
-
-
 def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """row_number() over (partition by group order by order), without a window on the group."""
     g = [F.col(c).asc_nulls_first() for c in group]

@@ -53,6 +53,30 @@ def account_mrr_points(deals: DataFrame, dates: DataFrame, points: dict[str, str
     return with_dates.groupBy("account_id", *(keys or [])).agg(*aggs)
 
 
+def account_mrr_in_periods(deals: DataFrame, periods: DataFrame, months_back: int, keys: list[str] | None = None) -> DataFrame:
+    """Per period, account and deal attribute in ``keys``: MRR on the period's ``as_of_date`` (``now``), ``months_back`` earlier (``prior``), and ``now_live``.
+
+    ``periods`` has one row per period, so at most one per month. A deal adds a row for each period
+    in which one of the two days falls into its contract; rows are summed per account before anything is joined.
+    """
+    names = [c for c in periods.columns if c != "as_of_date"]
+    then = F.last_day(F.add_months("as_of_date", -months_back)).alias("_then")
+    listed = periods.agg(F.collect_list(F.struct(*periods.columns, then)).alias("_periods"))
+
+    def live(day: Column) -> Column:
+        return (F.col("contract_start_date") <= day) & (F.col("contract_end_date") > day)
+
+    either = F.filter("_periods", lambda q: live(q["as_of_date"]) | live(q["_then"]))
+    rows = deals.where(F.col("deal_stage") == F.lit(WON)).crossJoin(F.broadcast(listed)).withColumn("_period", F.explode(either))
+    now, prior = live(F.col("_period.as_of_date")), live(F.col("_period._then"))
+    m = deal_mrr()
+    return rows.groupBy(*[F.col(f"_period.{c}").alias(c) for c in names], "account_id", *(keys or [])).agg(
+        F.coalesce(F.sum(F.when(now, m)), F.lit(0)).cast("decimal(24,2)").alias("now"),
+        F.count_if(now).alias("now_live"),
+        F.coalesce(F.sum(F.when(prior, m)), F.lit(0)).cast("decimal(24,2)").alias("prior"),
+    )
+
+
 def month_deltas(deals: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
     """Per account (or finer ``keys``) and month: change of MRR and of the live-deal count at that month's end."""
     won = deals.where(

@@ -64,8 +64,8 @@ SELECT region,
        pc AS price_change, qc AS quantity_change, qc / nullif(pc, 0) AS elasticity,
        tgm / nullif(c_gm::DOUBLE / nullif(c_opps, 0), 0) - 1 AS gm_uplift,
        100 * (t_won::DOUBLE / nullif(t_opps, 0) - c_won::DOUBLE / nullif(c_opps, 0)) AS win_rate_gap_pp,
-       CASE WHEN c_opps + t_opps = 0 THEN 'No experiment data in context'
+       CASE WHEN tgm / nullif(c_gm::DOUBLE / nullif(c_opps, 0), 0) IS NULL THEN 'No experiment data in context'
             WHEN tgm / nullif(c_gm::DOUBLE / nullif(c_opps, 0), 0) - 1 < 0 THEN 'REJECT - margin dilutive'
             WHEN tgm / nullif(c_gm::DOUBLE / nullif(c_opps, 0), 0) - 1 >= 0.05 THEN 'ADOPT'
-            WHEN tgm / nullif(c_gm::DOUBLE / nullif(c_opps, 0), 0) - 1 IS NOT NULL THEN 'ADOPT - marginal' END AS verdict
+            ELSE 'ADOPT - marginal' END AS verdict
 FROM x

@@ -266,9 +266,14 @@ def test_global_positions_match_single_task_windows(spark):
         F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
     )
     assert sorted(map(tuple, big.select("id", "rn", "rk", "cum").collect())) == sorted(map(tuple, small.collect()))
-    within = ordering.rank_within(df, ["g"], [F.col("v").desc()], "r")
+    within = ordering.ranks_from_counts(df, ["g"], "v", "r")
     expect = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("r"))
     assert sorted(map(tuple, within.select("id", "r").collect())) == sorted(map(tuple, expect.collect()))
+    some = df.withColumn("d", F.when(F.col("id") % 7 > 0, F.col("x").cast("decimal(24,2)")))
+    shares = ordering.percent_ranks(some, "id", {"pv": F.col("v").cast("double"), "pd": F.col("d")})
+    expect = some.select("*", *[F.percent_rank().over(Window.orderBy(c)).alias(n) for c, n in (("v", "pv"), ("d", "pd"))])
+    assert sorted(shares.collect(), key=lambda r: r.id) == sorted(expect.collect(), key=lambda r: r.id)
+    assert ordering.percent_ranks(some.limit(1), "id", {"p": F.col("v")}).first()["p"] == 0
 
 
 def test_coterm_running_max_splits_hot_accounts(spark):
@@ -438,3 +443,13 @@ def test_filters_pick_rows_and_close_dates_leave_standing_measures_alone(spark):
     assert ask(filters={"region": region}) == {region: everything[region]}
     dated = ask(filters={"close_year": 2026})
     assert {r: v for r, v in dated.items() if v[0] is not None} == {r: v for r, v in everything.items() if v[0] is not None}
+
+
+def test_region_with_one_arm_has_no_verdict(spark):
+    sold = {"close_date": b.day("2026-03-01"), "list_price": 2000, "realized_price": 1800, "unit_cost": 500}
+    deals = b.deals(spark, [{**sold, "account_id": 1, "pricing_variant": "test"}, {**sold, "account_id": 2, "pricing_variant": "control"}, {**sold, "account_id": 3, "pricing_variant": "test", "realized_price": 1900}])
+    accounts = b.accounts(spark, [{"account_id": 1, "region": "North"}, {"account_id": 2, "region": "South"}, {"account_id": 3, "region": "South"}, {"account_id": 4, "region": "West"}])
+    got = {r["region"]: (r["control_opps"], r["test_opps"], r["gm_uplift"], r["verdict"]) for r in measures.price_test_measures(deals, accounts, ["region"]).collect()}
+    nothing = "No experiment data in context"
+    assert got["North"] == (0, 1, None, nothing) and got["West"] == (0, 0, None, nothing)
+    assert got["South"] == (1, 1, pytest.approx(1400 / 1300 - 1), "ADOPT")

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.operators.evaluate import CATALOGUE
 from meterline.plans import crm, measures, retention
 from tests.conftest import data_dir
 
@@ -54,5 +55,26 @@ def test_standing_measures_by_tier_and_period(spark):
     tiers = ask(by=["contract_tier"], measures=columns).agg(*[F.sum(c) for c in columns]).first()
     assert tuple(tiers) == tuple(total)
     assert ask(by=[], measures=["as_of_date"], filters={"close_year": 2025}).first()[0] == dt.date(2025, 12, 31)
-    with pytest.raises(ValueError, match="active_mrr"):
-        ask(by=["close_year"], measures=["active_mrr"])
+    with pytest.raises(ValueError, match="active_seats"):
+        ask(by=["close_year"], measures=["active_seats"])
+
+
+def test_every_quarter_is_read_at_its_own_date(spark):
+    columns = ["as_of_date", "active_mrr", "active_customers", "nrr", "grr", "logo_retention"]
+    ask = lambda **kw: measures.evaluate_measures(spark, data_dir("sf0.001"), measures=columns, **kw)
+    card = measures.tier_quarter_scorecard(spark, data_dir("sf0.001")).where("contract_tier = 'PORTFOLIO' AND active_customers > 0")
+    expected = {r[0]: tuple(r)[1:] for r in card.select("quarter", *columns).collect()}
+    got = {r[0]: tuple(r)[1:] for r in ask(by=["close_quarter"]).where("as_of_date IS NOT NULL").collect()}
+    assert len(expected) > 4 and {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in expected.items()}
+    assert all(v[3:] == pytest.approx(expected[k][3:]) for k, v in got.items() if v[3] is not None)
+    sliced = ask(by=["region", "close_quarter"], filters={"close_year": 2025}).groupBy("close_quarter").agg(F.sum("active_mrr"))
+    assert dict(map(tuple, sliced.collect())) == {f"Q{q} 2025": expected[f"Q{q} 2025"][1] for q in (1, 2, 3, 4)}
+    # a year holding only its second quarters is read at the end of June
+    assert {r[1] for r in ask(by=["close_year"], filters={"close_quarter": ["Q2 2024", "Q2 2025"]}).collect()} == {dt.date(2024, 6, 30), dt.date(2025, 6, 30)}
+
+
+def test_only_the_families_of_the_measures_are_planned(spark):
+    ask = lambda **kw: measures.evaluate_measures(spark, data_dir("sf0.001"), **kw)
+    assert ask().columns == ["region", *[m for family in CATALOGUE.values() for m in family]]
+    plan = ask(measures=["active_mrr"])._jdf.queryExecution().executedPlan().toString()
+    assert "pricing_variant" not in plan and "win_probability" not in plan and "active_seats" not in plan
