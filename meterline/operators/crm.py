@@ -76,7 +76,7 @@ def stage_label(c: Column) -> Column:
 
 def normalise(changes: DataFrame, stage_map: DataFrame) -> DataFrame:
     """One row per distinct change: ledger stage, settled probability, window only on won, violations."""
-    mapping = F.broadcast(stage_map.select(F.col("crm_stage").alias("_label"), F.col("deal_stage").alias("_mapped")))
+    mapping = stage_map.select(F.col("crm_stage").alias("_label"), F.col("deal_stage").alias("_mapped"))
     base = changes.dropDuplicates(["change_id"]).withColumn("_label", stage_label(F.col("crm_stage")))
     mapped = base.join(mapping, "_label", "left")
     stage = F.col("_mapped")

@@ -1,11 +1,11 @@
 """Sustained capacity breach from a stream of usage readings.
 
-The stream only collects readings: each micro-batch appends what it brings to a
-log, where a keyed state of recent months holds back readings that repeat or are
-older than the one already passed on. The result is made when it is read. Then the
-latest reading per account and month end is chosen, scored against the
-contract and tier of the day, and paired with the month before. So neither the order
-of delivery, nor the age of a reading, nor a restart can change it.
+Each micro-batch appends the readings that it brings to a log, where a keyed state of recent
+months holds back those that repeat or are older than the one already passed on. When a run has taken in all that
+arrived, it publishes two tables together: the current reading per account and month end, and the account-months that complete a
+breach. They are scored against the contract and tier of the day, which may change any score, so the
+table of breaches is written anew and a correction withdraws its rows. Neither the order of delivery, nor the age of a
+reading, nor a restart can change it. Readings published before are merged with the log's later ones only.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterline.operators import expansion as xp
 from meterline.sources.rulebook import read_rules, tier_table
-from meterline.sources.tables import USAGE, read_tables
-from meterline.sources.versioned import Store, fresh_root, new_version
+from meterline.sources.tables import USAGE, Tables, read_tables
+from meterline.sources.versioned import Store, new_version, standing_root
 from meterline.streaming.usage_ingest import usage_stream
 
 STATE_MONTHS = 6
-READINGS = "usage_readings"
+LOG = "reading_log"
+READINGS = "current_readings"
+BREACHES = "breaches"
 STATE_SCHEMA = "months string"
 
 # The per-account state function runs in Python workers; ship it by value so the
@@ -50,32 +52,43 @@ def pass_on_news(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def run(spark: SparkSession, location: str, target: str) -> Store:
-    """Log every reading that has arrived and stop; rerunning resumes from the stream checkpoint."""
+    """Log every reading that has arrived, publish the result and stop; rerunning resumes from the stream checkpoint."""
     store = Store(spark, target)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         version = new_version()
-        store.append(version, READINGS, batch)
+        store.append(version, LOG, batch)
         store.commit(version)
 
     readings = usage_stream(spark, location).where("account_id IS NOT NULL AND recorded_date IS NOT NULL").select(*USAGE.names)
     news = readings.groupBy("account_id").applyInPandasWithState(pass_on_news, USAGE, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     query = news.writeStream.foreachBatch(sink).option("checkpointLocation", f"{target.rstrip('/')}/_stream").trigger(availableNow=True).start()
     query.awaitTermination()
+    publish(store, location)
     return store
 
 
-def current_breaches(store: Store, location: str) -> DataFrame:
-    """Account-months whose current score and the previous month's are both at or over the threshold."""
-    log = store.read_log(READINGS)
-    t = read_tables(store.spark, location)
-    readings = store.spark.createDataFrame([], USAGE) if log is None else log.drop("version")
+def publish(store: Store, location: str) -> None:
+    """Write the current readings and today's breaches as one version."""
+    before = next((v for v in reversed(store.committed()) if store.has(BREACHES, v)), None)
+    log = store.read_log(LOG)
+    readings = store.spark.createDataFrame([], USAGE) if log is None else log.where(F.col("version") > F.lit(before or "")).drop("version")
+    if before:
+        readings = readings.unionByName(store.read(READINGS, before))
+    version = new_version()
+    store.write(version, READINGS, xp.current_usage(readings))
+    store.write(version, BREACHES, breaches(store.read(READINGS, version), read_tables(store.spark, location)))
+    store.commit(version)
+
+
+def breaches(readings: DataFrame, t: Tables) -> DataFrame:
+    """Account-months whose score and the previous month's are both at or over the threshold, from one reading per account and month end."""
     context = xp.score_context(t.usage_snapshots, t.accounts, t.deals, tier_table(t.rulebook))
-    scored = xp.score_readings(xp.current_usage(readings), context, read_rules(t.rulebook))
-    over = scored.where("_over").select("account_id", "recorded_date", "score")
+    over = xp.score_readings(readings, context, read_rules(t.rulebook)).where("_over").select("account_id", "recorded_date", "score")
     next_month = F.last_day(F.add_months("recorded_date", 1)).alias("recorded_date")
     return over.join(over.select("account_id", next_month, F.col("score").alias("score_prev_month")), ["account_id", "recorded_date"])
 
 
 def sustained_breach_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    return current_breaches(run(spark, location, target or fresh_root(spark, "breach_stream")), location)
+    """The published breaches after taking in every available reading; a rerun goes on where the last one stopped."""
+    return run(spark, location, target or standing_root(spark, "breach_stream", location)).read(BREACHES)

@@ -1,8 +1,7 @@
 """Hourly CRM sync as a Structured Streaming job.
 
-Each micro-batch of the change feed is normalised and validated, its
-exceptions are appended once to the audit log, and its accepted changes are
-appended to a change log. The ledger is merge-on-read: the latest compacted
+Changes delivered before are held back by the stream's own state. Each micro-batch is
+normalised and validated, its exceptions are appended to the audit log, and its accepted changes to a change log. The ledger is merge-on-read: the latest compacted
 snapshot merged with the changes logged after it. Every ``compact_every``
 batches the merged ledger is written as a new snapshot, so a batch costs what
 it holds, not the size of the ledger.
@@ -10,7 +9,7 @@ it holds, not the size of the ledger.
 The merge is a maximum over a total order (see :mod:`meterline.operators.crm`),
 so duplicates, stale replays, any batching, merging a change twice and a replay
 after a crash all give the same ledger. A crash before a commit marker leaves
-an invisible version.
+an invisible version; after it, the version's name tells that the batch is done, so nothing is logged twice.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from meterline.operators import crm
 from meterline.sources.rulebook import read_rules
 from meterline.sources.tables import read_tables, stream_table
-from meterline.sources.versioned import Store, fresh_root, new_version
+from meterline.sources.versioned import Store, batch_version, new_version, standing_root
 
 LEDGER = "ledger"
 CHANGES = "accepted_changes"
@@ -30,8 +29,8 @@ COMPACT_EVERY = 24
 
 
 def change_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed read as a stream with its declared schema."""
-    return stream_table(spark, location, "deal_changes", max_files_per_trigger)
+    """The change feed read as a stream with its declared schema, every change once."""
+    return stream_table(spark, location, "deal_changes", max_files_per_trigger).dropDuplicates(["change_id"])
 
 
 def seed_ledger(store: Store, deals: DataFrame) -> None:
@@ -61,15 +60,13 @@ def current_ledger(store: Store) -> DataFrame:
 
 def apply_batch(store: Store, batch: DataFrame, stage_map: DataFrame, rules, batch_id: int, compact_every: int) -> None:
     """Log one micro-batch's accepted changes and exceptions; compact the ledger every few batches."""
+    version = batch_version(store, batch_id)
+    if version is None:
+        return
     normalised = crm.normalise(batch, stage_map).persist()
     try:
-        entries = crm.exception_log(normalised, rules)
-        logged = store.read_log(LOG)
-        if logged is not None:
-            entries = entries.join(logged.select("kind", "change_id"), ["kind", "change_id"], "left_anti")
-        version = new_version()
         store.append(version, CHANGES, crm.change_candidates(normalised))
-        store.append(version, LOG, entries)
+        store.append(version, LOG, crm.exception_log(normalised, rules))
         store.commit(version)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(store)
@@ -95,11 +92,10 @@ def run(
     t = read_tables(spark, location)
     store = Store(spark, target)
     seed_ledger(store, t.deals)
-    stage_map = F.broadcast(t.stage_map)
     rules = read_rules(t.rulebook)
     query = (
         change_stream(spark, location, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, stage_map, rules, batch_id, compact_every))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, t.stage_map, rules, batch_id, compact_every))
         .option("checkpointLocation", f"{target.rstrip('/')}/_stream")
         .trigger(availableNow=True)
         .start()
@@ -109,6 +105,6 @@ def run(
 
 
 def crm_deal_sync(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """The deal ledger after syncing every change of the feed."""
-    store = run(spark, location, target or fresh_root(spark, "crm_sync"))
+    """The deal ledger after syncing every change of the feed; a rerun goes on where the last one stopped."""
+    store = run(spark, location, target or standing_root(spark, "crm_sync", location))
     return current_ledger(store).select(*crm.UPSERT_COLUMNS)

@@ -11,8 +11,9 @@ rewritten as a new version of two tables partitioned by month:
 
 Keeping invalid current readings in ``readings`` is what lets a late, invalid
 correction remove a pair from the fact table. Only touched months are
-rewritten, so a batch costs what its months hold, not the whole table. Invalid
-readings of the batch are appended with their reasons to ``quarantine``.
+rewritten, so a batch costs what its months hold, not the whole table. Every invalid
+reading is appended once to ``quarantine`` with its reasons, also if a newer one has replaced it: the stream's
+state holds back readings delivered before, so neither reruns nor the size of batches change what is quarantined.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from meterline.operators import quality as q
 from meterline.operators.expansion import current_usage
 from meterline.sources.tables import USAGE, USAGE_COLUMNS, read_tables, stream_table
-from meterline.sources.versioned import Store, fresh_root, new_version
+from meterline.sources.versioned import Store, batch_version, standing_root
 
 READINGS = "readings"
 QUARANTINE = "quarantine"
@@ -53,9 +54,12 @@ def with_reasons(readings: DataFrame, known_accounts: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", reasons).drop("_known")
 
 
-def apply_batch(store: Store, batch: DataFrame, known_accounts: DataFrame) -> None:
-    fresh = current_usage(batch.dropDuplicates(["metric_id"])).withColumn("month", F.date_format("recorded_date", "yyyy-MM"))
-    fresh = fresh.persist()
+def apply_batch(store: Store, batch: DataFrame, batch_id: int, known_accounts: DataFrame) -> None:
+    version = batch_version(store, batch_id)
+    if version is None:
+        return
+    batch = batch.persist()
+    fresh = current_usage(batch).withColumn("month", F.date_format("recorded_date", "yyyy-MM"))
     try:
         months = [r["month"] for r in fresh.select("month").distinct().collect()]
         if not months:
@@ -67,13 +71,12 @@ def apply_batch(store: Store, batch: DataFrame, known_accounts: DataFrame) -> No
         merged = merged.drop("month")
         current = current_usage(merged.select(*USAGE_COLUMNS)).withColumn("month", F.date_format("recorded_date", "yyyy-MM"))
         checked = with_reasons(current, known_accounts).persist()
-        version = new_version()
         store.write(version, READINGS, checked.select(*USAGE_COLUMNS, "reasons", "month"), ["month"])
-        store.append(version, QUARANTINE, with_reasons(fresh, known_accounts).where(F.size("reasons") > 0).drop("month"))
+        store.append(version, QUARANTINE, with_reasons(batch, known_accounts).where(F.size("reasons") > 0))
         store.commit(version)
         checked.unpersist()
     finally:
-        fresh.unpersist()
+        batch.unpersist()
 
 
 def run(spark: SparkSession, location: str, target: str, max_files_per_trigger: int | None = None) -> Store:
@@ -81,7 +84,8 @@ def run(spark: SparkSession, location: str, target: str, max_files_per_trigger:
     known = read_tables(spark, location).accounts.select("account_id").distinct()
     query = (
         usage_stream(spark, location, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, _batch_id: apply_batch(store, df, known))
+        .dropDuplicates(["metric_id"])
+        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, batch_id, known))
         .option("checkpointLocation", f"{target.rstrip('/')}/_stream")
         .trigger(availableNow=True)
         .start()
@@ -91,8 +95,8 @@ def run(spark: SparkSession, location: str, target: str, max_files_per_trigger:
 
 
 def usage_ingest_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """The maintained usage fact table after ingesting every available reading."""
-    store = run(spark, location, target or fresh_root(spark, "usage_ingest"))
+    """The maintained usage fact table after ingesting every available reading; a rerun goes on where the last one stopped."""
+    store = run(spark, location, target or standing_root(spark, "usage_ingest", location))
     return usage_fact(store)
 
 

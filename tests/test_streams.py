@@ -82,6 +82,40 @@ def test_breach_stream_ignores_repeated_old_deliveries(spark, scratch):
     assert _rows(breach.sustained_breach_stream(spark, folder, target=target), cols) == first != []
 
 
+def test_correction_withdraws_a_published_breach(spark, scratch):
+    import os
+
+    location, folder = data_dir(LOCATION), os.path.join(scratch, "tables")
+    for name in ("accounts", "deals", "usage_snapshots", "rulebook"):
+        spark.read.parquet(f"{location}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    target = os.path.join(scratch, "breach")
+    cols = ["account_id", "recorded_date", "score", "score_prev_month"]
+    first = _rows(breach.sustained_breach_stream(spark, folder, target=target), cols)
+    account, month = first[0][:2]
+    hit = (F.col("account_id") == account) & (F.col("recorded_date") == F.lit(month))
+    late = spark.read.parquet(f"{location}/usage_snapshots.parquet").where(hit).limit(1)
+    corrected = {"metric_id": F.col("metric_id") + 10**9, "active_seats": F.lit(0), "api_calls_count": F.lit(0).cast("long"), "received_at": F.expr("received_at + INTERVAL 1000 DAYS")}
+    late.withColumns(corrected).withColumn("storage_gb", F.lit(0).cast("decimal(12,2)")).write.mode("append").parquet(f"{folder}/usage_snapshots.parquet")
+    got = _rows(breach.sustained_breach_stream(spark, folder, target=target), cols)
+    gone = set(first) - set(got)
+    assert (account, month) in {r[:2] for r in gone} and len(gone) <= 2 and set(got) < set(first)
+
+
+def test_replayed_batch_and_repeated_changes_are_logged_once(spark, scratch):
+    import os
+
+    location, folder = data_dir(LOCATION), os.path.join(scratch, "tables")
+    for name in ("deals", "deal_changes", "stage_map", "rulebook"):
+        spark.read.parquet(f"{location}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    store = crm_sync.run(spark, folder, os.path.join(scratch, "sync"))
+    keys = ["kind", "change_id"]
+    logged, t = _rows(store.read_log(crm_sync.LOG), keys), read_tables(spark, folder)
+    crm_sync.apply_batch(store, t.deal_changes, t.stage_map, read_rules(t.rulebook), 0, 0)
+    assert _rows(store.read_log(crm_sync.LOG), keys) == logged != []
+    spark.read.parquet(f"{location}/deal_changes.parquet").write.mode("append").parquet(f"{folder}/deal_changes.parquet")
+    assert _rows(crm_sync.run(spark, folder, os.path.join(scratch, "sync")).read_log(crm_sync.LOG), keys) == logged
+
+
 def test_log_survives_a_first_batch_without_rows(spark, scratch):
     from meterline.sources.versioned import Store
 
@@ -119,6 +153,8 @@ def test_streams_read_folder_shaped_tables_in_several_batches(spark, scratch):
     """The feed stored as a folder of files, delivered over several micro-batches."""
     import os
 
+    from meterline.sources.versioned import Store
+
     location = data_dir(LOCATION)
     folder = os.path.join(scratch, "tables")
     for name in ("accounts", "deals", "usage_snapshots", "deal_changes", "rulebook", "stage_map"):
@@ -131,3 +167,6 @@ def test_streams_read_folder_shaped_tables_in_several_batches(spark, scratch):
     once = usage_ingest.usage_ingest_stream(spark, location, target=os.path.join(scratch, "ingest_once"))
     cols = ["metric_id", "account_id", "recorded_date"]
     assert _rows(usage_ingest.usage_fact(ingest), cols) == _rows(once, cols)
+    quarantined = [Store(spark, os.path.join(scratch, name)).read_log(usage_ingest.QUARANTINE) for name in ("ingest", "ingest_once")]
+    assert _rows(quarantined[0], ["metric_id", "reasons"]) == _rows(quarantined[1], ["metric_id", "reasons"]) != []
+    assert quarantined[0].count() == quarantined[0].select("metric_id").distinct().count()
