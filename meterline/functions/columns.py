@@ -84,15 +84,20 @@ def distinct_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.dropDuplicates(["account_id"])
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], row_id: str = "transaction_id", parts: int = 16) -> DataFrame:
-    """Left join of facts to a narrow table, with each key dealt over ``parts`` tasks by row id.
+def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], row_id: str = "transaction_id", hot_rows: int = 1_000_000) -> DataFrame:
+    """Left join of facts to a lookup table, with the few hot keys dealt over several tasks.
 
     One account can hold a large share of all facts; joined on its id alone they would meet in a
-    single task. ``lookup`` is repeated once per part.
+    single task. Keys are counted first. Each gets a part per ``hot_rows`` facts, and only the lookup rows of keys with several
+    parts are repeated. The table of hot keys that every task gets has at most one row per ``hot_rows`` facts.
     """
-    part = F.pmod(F.xxhash64(row_id), F.lit(parts).cast("bigint"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))
-    return facts.withColumn("_part", part).join(lookup.withColumn("_part", every_part), [*keys, "_part"], "left").drop("_part")
+    counts = facts.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / hot_rows).alias("_parts"))
+    hot = F.broadcast(counts.where("_parts > 1"))
+    part = F.coalesce(F.pmod(F.xxhash64(row_id), F.col("_parts")), F.lit(0).cast("bigint"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_parts") - 1, F.lit(0).cast("bigint"))))
+    dealt = facts.join(hot, keys, "left").withColumn("_part", part).drop("_parts")
+    repeated = lookup.join(hot, keys, "left").withColumn("_part", every_part).drop("_parts")
+    return dealt.join(repeated, [*keys, "_part"], "left").drop("_part")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -427,24 +427,13 @@ def renewal_contracts(deals: DataFrame, usage: DataFrame, scored_df: DataFrame,
         .join(card, "contract_tier")
         .withColumn("_target", F.date_sub(F.trunc("contract_end_date", "month"), 1))
     )
-    at_month = scored_df.select(
-        "account_id",
-        F.col("recorded_date").alias("_target"),
-        F.col("score").alias("_u_m"),
-        F.col("_num").alias("_num_m"),
-        F.col("_den").alias("_den_m"),
-    )
-    latest = scored_df.groupBy("account_id").agg(
-        F.max_by(F.struct("score", "_num", "_den"), F.col("recorded_date")).alias("_latest")
-    )
-    joined = spread_join(spread_join(contracts, at_month, ["account_id", "_target"]), latest, ["account_id"])
-    future = F.col("_target") > F.col("as_of_date")
-    return joined.withColumns(
-        {
-            "utilisation": F.when(future, F.col("_latest.score")).otherwise(F.col("_u_m")),
-            "_u_num": F.when(future, F.col("_latest._num")).otherwise(F.col("_num_m")),
-            "_u_den": F.when(future, F.col("_latest._den")).otherwise(F.col("_den_m")),
-        }
+    score = F.struct("recorded_date", "score", "_num", "_den")
+    history = scored_df.groupBy("account_id").agg(F.collect_list(score).alias("_history"), F.max_by(score, "recorded_date").alias("_latest"))
+    joined = spread_join(contracts, history, ["account_id"])  # an account has one score a month
+    at_target = F.get(F.filter("_history", lambda x: x["recorded_date"] == F.col("_target")), F.lit(0))
+    own = F.when(F.col("_target") > F.col("as_of_date"), F.col("_latest")).otherwise(at_target)
+    return joined.withColumn("_own", own).select(
+        *contracts.columns, F.col("_own.score").alias("utilisation"), F.col("_own._num").alias("_u_num"), F.col("_own._den").alias("_u_den")
     )
 
 

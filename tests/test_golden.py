@@ -453,3 +453,31 @@ def test_region_with_one_arm_has_no_verdict(spark):
     nothing = "No experiment data in context"
     assert got["North"] == (0, 1, None, nothing) and got["West"] == (0, 0, None, nothing)
     assert got["South"] == (1, 1, pytest.approx(1400 / 1300 - 1), "ADOPT")
+
+
+def test_hot_keys_are_split_and_only_their_lookup_rows_repeated(spark):
+    from meterline.functions.columns import spread_join
+
+    facts = spark.range(900).select(F.col("id").alias("transaction_id"), F.when(F.col("id") < 600, 1).when(F.col("id") < 890, F.col("id")).alias("account_id"))
+    lookup = spark.createDataFrame([(1, "a"), (700, "b"), (5000, "c")], "account_id long, name string")
+    got = spread_join(facts, lookup, ["account_id"], hot_rows=50)
+    expected = facts.join(lookup, "account_id", "left")
+    assert sorted(map(str, got.select("transaction_id", "account_id", "name").collect())) == sorted(map(str, expected.select("transaction_id", "account_id", "name").collect()))
+
+
+def test_upgrade_is_due_from_five_percent_over_capacity(spark):
+    """Three contracts of ten seats that end after the last reading; the pools make the score equal the seats' use."""
+    y = b.day
+    window = {"contract_start_date": y("2026-01-10"), "contract_end_date": y("2027-01-10"), "contracted_seats": 100}
+    deals = b.deals(spark, [{**window, "account_id": i, "contract_tier": tier} for i, tier in ((1, "Starter"), (2, "Starter"), (3, "Enterprise"))])
+    rb = b.rulebook(spark)
+    tiers, rules = tier_table(rb), parse_rules(rb.first()["doc"])
+    card = {r["contract_tier"]: r for r in tiers.collect()}
+    acc = b.accounts(spark, [{"account_id": i, "current_tier": tier} for i, tier in ((1, "Starter"), (2, "Starter"), (3, "Enterprise"))])
+    use = []
+    for i, tier, percent in ((1, "Starter", 105), (2, "Starter", 104), (3, "Enterprise", 200)):
+        api, storage = card[tier]["included_api_calls"] * percent // 100, card[tier]["included_storage_gb"] * percent / 100
+        use += [{"account_id": i, "recorded_date": y("2026-06-30"), "active_seats": percent, "api_calls_count": api, "storage_gb": storage}]
+    use = b.usage(spark, use)
+    contracts = expansion.renewal_contracts(deals, use, expansion.scored(use, acc, deals, tiers, rules), tiers)
+    assert [(r["account_id"], r["next_tier"]) for r in expansion.upgrade_at_renewal(contracts, tiers).collect()] == [(1, "Growth")]
