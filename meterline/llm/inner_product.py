@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vector components in one block of the index.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 19
 
 #: Scaled components are kept within this size, so that inner products fit 64 bits.
 LARGEST = 1 << 25
@@ -126,7 +126,7 @@ def largest_inner_products(
                 columns = [own, *(np.concatenate(x) for x in zip(*found, strict=True))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    dealt = stored.union(asking).repartition("block").sortWithinPartitions("block", "asks")
+    dealt = stored.union(asking).repartition(blocks, "block").sortWithinPartitions("block", "asks")
     found = dealt.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

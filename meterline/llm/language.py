@@ -49,7 +49,9 @@ def ngram_counts(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.
 
 def most_frequent(rows: np.ndarray, counts: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Index and rank of each row's PROFILE most frequent n-grams; ties go by n-gram."""
-    rare = np.uint64(0xFFFF) - np.minimum(counts, 0xFFFF).astype(np.uint64)
+    if counts.max(initial=0) > 0xFFFF:  # their order suffices; a text of 2 GB has fewer different counts
+        counts = np.unique(counts, return_inverse=True)[1]
+    rare = np.uint64(0xFFFF) - counts.astype(np.uint64)
     order = np.sort(rows.astype(np.uint64) << np.uint64(48) | rare << np.uint64(32) | np.arange(len(rows), dtype=np.uint64))
     index = (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
     sizes = np.bincount(rows, minlength=n_rows)

@@ -24,6 +24,9 @@ SECRET = r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]*(?i:passw|passphrase|pwd|secret|toke
 ASSIGN = SECRET + r"[\x22'\\\]]*+[\x20\x09-\x0D]*+(?:[=:]>?|:=)"
 VALUE = r"(?:\\?\x22([^\x22]++)|'([^']++)|((?:(?![&,;][\x22']?[A-Za-z_][A-Za-z0-9_-]*+[\x22']?[=:])[^\x22'\s])++))"
 
+#: White space within a quoted value of such a name, one match for each; it must have a closing quote in its line.
+SPACED = {quote: rf"({ASSIGN}[\x20\x09]*+\\?{quote}[^{quote}\s]*+|(?!^)\G[^{quote}\s]*+)[\x20\x09](?=[^{quote}\r\n]*+{quote})" for quote in (r"\x22", "'")}
+
 NUMBERS = ["length", "digits", "capitals", "transitions", "different", "coverage", "depth"]
 NAMES = ["before", "key", "after", "folder"]
 
@@ -33,9 +36,14 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     `word_at` numbers the words of the text from 0, `part_at` the candidates of a word, values of secret names last. `key` is the name directly
     before the candidate in its own word, as in key=value; `before` and `after` are the nearest other words with a letter.
+    A quoted value of a secret name is one word, also if it is a phrase.
     """
+    joined = F.col(text)
+    for spaced in SPACED.values():
+        joined = F.regexp_replace(joined, F.lit(spaced), F.lit("$1\0"))
+    joined = F.when(F.col(text).rlike(f"{ASSIGN}[\\x20\\x09]*+\\\\?[\\x22']"), joined).otherwise(F.col(text))
     words = docs.where(F.col(text).rlike(f"{CANDIDATE}|{ASSIGN}")).select(
-        F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.split(text, r"[\x20\x09-\x0D]+").alias("words")
+        F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.split(joined, r"[\x20\x09-\x0D]+").alias("words")
     )
     last = lambda i, n: F.when(i >= n, F.get("words", i - n)).otherwise("")
     name = lambda i: F.when(last(i, 1).rlike("[=:]>?$"), F.regexp_extract(F.concat_ws(" ", last(i, 2), last(i, 1)), f"{ASSIGN}$", 0)).otherwise("")
@@ -64,7 +72,7 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .withColumn("values", F.filter(values, lambda v: ~F.array_contains("found", v["candidate"])))
         .withColumn("found", F.transform("found", lambda c, i: part(c, F.regexp_extract(lead(i), KEY, 1))))
         .select("doc_id", "word_at", "before", "after", "path", F.posexplode(F.concat("found", "values")).alias("part_at", "part"))
-        .select("doc_id", "word_at", "part_at", "part.candidate", "before", "part.key", "after", "path")
+        .select("doc_id", "word_at", "part_at", F.translate("part.candidate", "\0", " ").alias("candidate"), "before", "part.key", "after", "path")
     )
 
 
@@ -92,12 +100,13 @@ def describe_candidates(candidates: DataFrame, dictionary: DataFrame) -> DataFra
     return rows.join(covered, "candidate", "left").withColumn("coverage", F.coalesce("__covered", F.lit(0)) / length).drop("__covered")
 
 
-def train_filter(findings: DataFrame, dictionary: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel:
-    """A random forest on labelled findings: the columns of `find_candidates` and `is_secret` (0 or 1)."""
+def train_filter(findings: DataFrame, dictionary: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel | None:
+    """A random forest on labelled findings: the columns of `find_candidates` and `is_secret` (0 or 1). None if there are none."""
     rows = describe_candidates(findings.where("is_secret IS NOT NULL"), dictionary).withColumn("label", F.col("is_secret").cast("double"))
     hasher = FeatureHasher(inputCols=[*NUMBERS, *NAMES], outputCol="features", numFeatures=512)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.3", seed=7)
-    return Pipeline(stages=[hasher, forest]).fit(saved(rows.na.fill("", NAMES).select("label", *NUMBERS, *NAMES)))
+    labelled = saved(rows.na.fill("", NAMES).select("label", *NUMBERS, *NAMES))
+    return None if labelled.isEmpty() else Pipeline(stages=[hasher, forest]).fit(labelled)
 
 
 def scan_secrets(
@@ -112,12 +121,13 @@ def scan_secrets(
     """Every candidate of `docs` with its `score` and whether it `is_secret`.
 
     Returns `doc_id`, `word_at`, `part_at`, `masked` (its first four characters and its length), `key`, `score`, `is_secret`. The forest is
-    trained on `findings`, which must hold both labels. Null and empty texts have no candidates; a null path
-    counts as an empty one; rows that repeat are reported as often.
+    trained on `findings`, which should hold both labels; without any, `score` and `is_secret` are null. Null and empty texts have no candidates, so
+    an empty table has none; a null path counts as an empty one; rows that repeat are reported as often. Other columns are ignored.
     """
     model = train_filter(findings, dictionary)
     found = saved(find_candidates(docs, doc_id, text, path))
-    scored = model.transform(describe_candidates(found, dictionary).na.fill("", NAMES))
-    score = vector_to_array("probability")[1]
+    described = describe_candidates(found, dictionary).na.fill("", NAMES)
+    scored = model.transform(described) if model else described
+    score = vector_to_array("probability")[1] if model else F.lit(None).cast("double")
     masked = F.concat(F.substring("candidate", 1, 4), F.lit("*"), F.length("candidate").cast("string"))
     return scored.select("doc_id", "word_at", "part_at", masked.alias("masked"), "key", score.alias("score"), (score >= threshold).alias("is_secret"))
