@@ -11,6 +11,9 @@ from meterline.sources.scratch import saved
 #: Places in the random order for extra copies, and steps that a range of them is read in.
 PLACES, STEPS = 1 << 52, 4096
 
+#: A document of more than this share of what extra copies have to fill comes before the others, which can then fill the gap.
+LONG = 1 / 64
+
 
 def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; 0 for null."""
@@ -46,25 +49,36 @@ def balanced_rates(cells: DataFrame, most: float, tolerance: float = 1e-9, passe
 
     These rates are the closest to the priors, in relative entropy, that meet the constraints. The
     tilts are the constraints' dual variables. They maximise a concave function, here by Newton's
-    method: each pass sums every source's gradient and curvature over its cells in one aggregation.
-    `cells` has `source`, `prior`, `size` and `target`, one row per source and prior.
+    method from tilts of 0: each pass sums every source's gradient and curvature over its cells in one aggregation.
+    `cells` has `source`, `prior`, `size` and `target`, one row per source and prior. Targets that can't be met by `passes`
+    steps are an error.
     """
     start = cells.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("prior") * F.col("size")).alias("base"))
-    tilts = start.select("source", F.when((F.col("base") > 0) & (F.col("target") > 0), F.ln(F.col("target") / F.col("base"))).alias("tilt"))
+    zero, none = F.when((F.col("base") > 0) & (F.col("target") > 0), F.lit(0.0)), F.lit(None).cast("double")
+    tilts = start.select("source", zero.alias("tilt"), none.alias("low"), none.alias("high"))
     for _ in range(passes):
         rate = F.col("prior") * F.exp("tilt")
         taken = F.col("size") * F.least(rate, F.lit(most))
         state = saved(
             beside(cells, tilts, "source")
-            .select("source", "target", "tilt", taken.alias("taken"), F.when(rate < most, taken).otherwise(0.0).alias("curve"))
+            .select("source", "target", "tilt", "low", "high", taken.alias("taken"), F.when(rate < most, taken).otherwise(0.0).alias("curve"))
             .groupBy("source")
-            .agg(F.first("target").alias("target"), F.first("tilt").alias("tilt"), F.sum("taken").alias("taken"), F.sum("curve").alias("curve"))
+            .agg(*[F.first(c).alias(c) for c in ("target", "tilt", "low", "high")], F.sum("taken").alias("taken"), F.sum("curve").alias("curve"))
         )
-        step = F.when(F.col("curve") > 0, (F.col("target") - F.col("taken")) / F.col("curve"))
-        far = (F.abs(F.col("target") - F.col("taken")) > tolerance * F.col("target")) & (F.col("curve") > 0)
+        off = F.col("target") - F.col("taken")
+        far = (F.abs(off) > tolerance * F.col("target")) & ((F.col("curve") > 0) | (off < 0))
         if state.where(far).isEmpty():
             break
-        tilts = state.select("source", (F.col("tilt") + F.coalesce(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step)), F.lit(0.0))).alias("tilt"))
+        # a step may not leave the bracket of the tilts tried so far; where the limit on rates makes it do so, the bracket is halved
+        state = state.withColumns({"low": F.when(off > 0, F.col("tilt")).otherwise(F.col("low")), "high": F.when(off < 0, F.col("tilt")).otherwise(F.col("high"))})
+        step = F.when(F.col("curve") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), off / F.col("curve")))).otherwise(-1.0)
+        new = F.col("tilt") + step
+        inside = F.coalesce(new > F.col("low"), F.lit(True)) & F.coalesce(new < F.col("high"), F.lit(True))
+        moved = F.when(~far, F.col("tilt")).when(inside, new).otherwise((F.col("low") + F.col("high")) / 2)
+        tilts = state.select("source", moved.alias("tilt"), "low", "high")
+    else:
+        raise RuntimeError(f"the rates don't meet their targets after {passes} steps")
+    tilts = tilts.select("source", "tilt")
     return beside(cells, tilts, "source")
 
 
@@ -83,10 +97,11 @@ def plan_mix(rows: DataFrame, doc_id: str, weights: tuple[float, ...], most: int
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.pmod(F.col("turn") - 1, F.lit(len(weights))) + 1).cast("int"))
     targets = saved(share_out(saved(turn.withColumn("weight", weight)), "weight", "source_size", most).select("source", "source_size", "target"))
     rates = balanced_rates(beside(cells, targets, "source"), most).withColumn("rate", F.coalesce(F.least(F.lit(float(most)), F.col("prior") * F.exp("tilt")), F.lit(0.0)))
-    rates = saved(rates.select("source", "prior", "source_size", "target", "rate"))
+    rates = saved(rates.select("source", "prior", "source_size", "target", "rate", F.col("size").alias("cell")))
+    missing = saved(rates.groupBy("source").agg((F.first("target") - F.sum(F.col("cell") * _whole(F.col("rate")))).alias("missing")))
+    rates = saved(beside(rates.drop("cell"), missing.select("source", (F.col("missing") * LONG).alias("long")), "source"))
 
-    rated = beside(rows, rates, "source", "prior").withColumn("step", _step(F.col("doc_id"), F.col("size"), F.col("rate")))
-    missing = rated.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * _whole(F.col("rate")))).alias("missing"))
+    rated = beside(rows, rates, "source", "prior").withColumn("step", _step(F.col("doc_id"), F.col("size"), F.col("rate"), F.col("long")))
     more = saved(rated.where("step IS NOT NULL").select("doc_id", "source", "size", "step"))
     ends = fill(more, missing)
     off = F.abs(F.col("size") - F.col("short"))
@@ -135,16 +150,17 @@ def _whole(rate: Column) -> Column:
     return F.floor(rate + 1e-9).cast("int")
 
 
-def _step(doc_id: Column, size: Column, rate: Column) -> Column:
-    """Where a document stands in the fixed random order for one more copy; null if it can't have one."""
-    return F.when((rate - _whole(rate) > 1e-9) & (size > 0), F.pmod(F.xxhash64(doc_id, size), F.lit(PLACES)))
+def _step(doc_id: Column, size: Column, rate: Column, long: Column) -> Column:
+    """Where a document stands in the fixed random order for one more copy, `long` ones first; null if it can't have one."""
+    place = F.pmod(F.xxhash64(doc_id, size), F.lit(PLACES // 2)) + F.when(size > long, 0).otherwise(PLACES // 2)
+    return F.when((rate - _whole(rate) > 1e-9) & (size > 0), place)
 
 
 def take(rows: DataFrame, plan: DataFrame, doc_id: str) -> DataFrame:
     """Add `source_size`, `target` and `copies` to every row."""
-    plan = plan.withColumnsRenamed({"source": "__source", "prior": "__prior"} | {c: f"__{c}" for c in ("source_size", "target", "rate", "ranges", "closest")})
+    plan = plan.withColumnsRenamed({"source": "__source", "prior": "__prior"} | {c: f"__{c}" for c in ("source_size", "target", "rate", "long", "ranges", "closest")})
     joined = beside(rows, plan, "__source", "__prior")
-    step = _step(F.col(doc_id), F.col("__size"), F.col("__rate"))
+    step = _step(F.col(doc_id), F.col("__size"), F.col("__rate"), F.col("__long"))
     more = _within(F.col("__ranges"), step, F.col("__size")) | (F.col(doc_id) == F.col("__closest"))
     copies = F.when(F.col("__size") > 0, _whole(F.col("__rate")) + F.coalesce((more & step.isNotNull()).cast("int"), F.lit(0))).otherwise(0)
     return joined.withColumn("__copies", copies)
@@ -165,10 +181,10 @@ def mix_sources(
     by weight; no source gets more than `most` times what it has. Entropy balancing turns the targets into
     a rate per document, tilted from `prior` (1 unless given). A document gets the whole part of its rate
     as copies. The rest of its source's target is filled with one more copy of documents in
-    a fixed random order, those left out that are larger than what is missing, at last of the one whose size comes closest to it. So reruns
+    a fixed random order, long ones first and those left out that are larger than what is missing, at last of the one whose size comes closest to it. So reruns
     agree and no document is taken more than `most` times.
 
-    Null and blank texts have size 0 and are taken 0 times. Rows that repeat an id count each.
+    Null and blank texts have size 0 and are taken 0 times. Rows that repeat an id count each. An empty table gives an empty mix; other columns are ignored.
     """
     rows = saved(sized(docs, text, source, prior).select(F.col(doc_id).alias("doc_id"), "__size", "__source", "__prior"))
     taken = take(rows, plan_mix(rows, "doc_id", weights, most), "doc_id")
