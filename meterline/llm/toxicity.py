@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ BLOCK, NEIGHBOURS = 64, 15
 #: A term in more than this share of the examples has its weights in a dense matrix, others in inverted lists.
 COMMON = 1 / 16
 
+#: Rows and text bytes that are split into terms at a time, small beside the index that every worker holds.
+ROWS, BYTES = 512, 1 << 19
+
 #: Terms are weighed in two to the power of this many parts.
 PART_BITS = 5
 
@@ -190,10 +194,18 @@ def build_index(examples: DataFrame, ids: np.ndarray, labels: np.ndarray, first:
     dealt = examples.where("size(terms) > 0").mapInArrow(deal, "part long, example int, terms array<long>, counts array<int>")
     lists = "terms array<long>, idf array<double>, sizes array<int>, examples array<int>, weights array<float>"
     parts = saved(map_groups(dealt, ["part"], weigh, f"part long, {lists}")).orderBy("part").toArrow()
-    vocabulary, idf, sizes, numbers, weights = (parts.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "idf", "sizes", "examples", "weights"))
-    lengths = np.sqrt(np.bincount(numbers, weights.astype(np.float64) ** 2, len(ids))).astype(np.float32)
-    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    return vocabulary.view(np.uint64), idf, BlockMaxIndex(ends, numbers, weights / lengths[numbers], max(1, len(ids)))
+    vocabulary, idf, sizes = (parts.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "idf", "sizes"))
+    n = int(sizes.sum())
+    numbers, weights, lengths, at = np.empty(n, np.min_scalar_type(len(ids))), np.empty(n, np.float32), np.zeros(len(ids)), 0
+    for row in range(parts.num_rows):  # part by part, so that the driver holds one copy of the lists
+        own, values = (parts.column(c)[row].values.to_numpy() for c in ("examples", "weights"))
+        numbers[at : at + len(own)], weights[at : at + len(own)] = own, values
+        lengths += np.bincount(own, values.astype(float) ** 2, len(ids))
+        at += len(own)
+    del parts
+    for first in range(0, n, 1 << 20):
+        weights[first : first + (1 << 20)] /= np.sqrt(lengths[numbers[first : first + (1 << 20)]])
+    return vocabulary.view(np.uint64), idf, BlockMaxIndex(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), numbers, weights, max(1, len(ids)))
 
 
 def toxicity_scorer(
@@ -226,7 +238,7 @@ def toxicity_scorer(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in chunks(batch, "text"):
+            for part, data, offsets in chunks(batch, "text", BYTES):
                 found, of, at, counts = term_counts(*terms(data, offsets))
                 ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(of, minlength=part.num_rows))]).astype(np.int32))
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (found[at].view(np.int64), counts.astype(np.int32))]
@@ -247,7 +259,8 @@ def toxicity_scorer(
 
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for part, data, offsets in chunks(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        slices = (pa.RecordBatch.from_arrays([texts.slice(at, ROWS)], names=["text"]) for at in range(0, len(texts), ROWS))
+        for part, data, offsets in chain.from_iterable(chunks(some, "text", BYTES) for some in slices):
             found, of, at, counts = term_counts(*terms(data, offsets))
             place = np.searchsorted(vocabulary, found)
             known = np.append(vocabulary, np.uint64(0))[place] == found
