@@ -28,8 +28,8 @@ COMMON = 1 / 16
 #: Rows and text bytes that are split into terms at a time, small beside the index that every worker holds.
 ROWS, BYTES = 512, 1 << 19
 
-#: Terms are weighed in two to the power of this many parts.
-PART_BITS = 5
+#: Terms are weighed in two to the power of this many parts, and fetched so many parts at a time.
+PART_BITS, PARTS_AT_ONCE = 5, 4
 
 #: Queries that are compared with the examples at a time.
 TOGETHER = 64
@@ -193,18 +193,20 @@ def build_index(examples: DataFrame, ids: np.ndarray, labels: np.ndarray, first:
 
     dealt = examples.where("size(terms) > 0").mapInArrow(deal, "part long, example int, terms array<long>, counts array<int>")
     lists = "terms array<long>, idf array<double>, sizes array<int>, examples array<int>, weights array<float>"
-    parts = saved(map_groups(dealt, ["part"], weigh, f"part long, {lists}")).orderBy("part").toArrow()
-    vocabulary, idf, sizes = (parts.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "idf", "sizes"))
-    n = int(sizes.sum())
-    numbers, weights, lengths, at = np.empty(n, np.min_scalar_type(len(ids))), np.empty(n, np.float32), np.zeros(len(ids)), 0
-    for row in range(parts.num_rows):  # part by part, so that the driver holds one copy of the lists
-        own, values = (parts.column(c)[row].values.to_numpy() for c in ("examples", "weights"))
+    parts = saved(map_groups(dealt, ["part"], weigh, f"part long, {lists}"))
+    n, lengths, at = int(parts.agg(F.coalesce(F.sum(F.size("examples")), F.lit(0))).first()[0]), np.zeros(len(ids)), 0
+    numbers, weights = np.empty(n, np.min_scalar_type(len(ids))), np.empty(n, np.float32)
+    others = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int32))]
+    for first_part in range(0, 1 << PART_BITS, PARTS_AT_ONCE):  # the driver never holds a second copy of all lists
+        some = parts.where(F.col("part").between(first_part, first_part + PARTS_AT_ONCE - 1)).orderBy("part").toArrow()
+        found, idf, sizes, own, values = (some.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "idf", "sizes", "examples", "weights"))
         numbers[at : at + len(own)], weights[at : at + len(own)] = own, values
         lengths += np.bincount(own, values.astype(float) ** 2, len(ids))
+        others.append((found.copy(), idf.copy(), sizes.copy()))
         at += len(own)
-    del parts
-    for first in range(0, n, 1 << 20):
-        weights[first : first + (1 << 20)] /= np.sqrt(lengths[numbers[first : first + (1 << 20)]])
+    vocabulary, idf, sizes = map(np.concatenate, zip(*others, strict=True))
+    for at in range(0, n, 1 << 20):
+        weights[at : at + (1 << 20)] /= np.sqrt(lengths[numbers[at : at + (1 << 20)]])
     return vocabulary.view(np.uint64), idf, BlockMaxIndex(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), numbers, weights, max(1, len(ids)))
 
 
