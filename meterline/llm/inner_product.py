@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vector components in one block of the index.
-BLOCK_CELLS = 1 << 19
+#: Vector components in one block of the index, and tasks that share the queries of a block. Long posting lists spread a query's fixed cost.
+BLOCK_CELLS, SHARES = 1 << 22, 4
+
+#: Binary digits by which the impacts of two levels differ, and the share of a block that is few enough to be scored exactly.
+DIGITS, FEW = 2, 1 / 8
 
 #: Scaled components are kept within this size, so that inner products fit 64 bits.
 LARGEST = 1 << 25
@@ -30,8 +33,8 @@ def whole_numbers(column: pa.Array, width: int, scale: int) -> tuple[np.ndarray,
 class ImpactIndex:
     """Vectors as one posting list per dimension, ordered by value.
 
-    What a posting adds to a query's score is its impact. Its quantised impact is the number of binary digits, so
-    that the postings of one level are a segment at either end of each list.
+    What a posting adds to a query's score is its impact. Its quantised impact is the number of binary digits, taken
+    DIGITS at a time, so that the postings of one level are a segment at either end of each list.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
@@ -39,6 +42,8 @@ class ImpactIndex:
         self.ids, self.vectors = ids[order], vectors[order]
         self.postings = np.argsort(self.vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(self.vectors.T, self.postings, axis=1)
+        if np.abs(self.vectors).max(initial=0) < 1 << 20:  # their products are exact as doubles, too
+            self.vectors = self.vectors.astype(float)
 
     def best(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k vectors other than `own` with the largest inner products, and these; ties go to the smaller id.
@@ -53,8 +58,8 @@ class ImpactIndex:
         low, high = dict.fromkeys(dims.tolist(), 0), dict.fromkeys(dims.tolist(), n)
         possible = others
         top = max((abs(q) * int(np.abs(self.values[d, [0, -1]]).max()) for d, q in zip(dims, factors, strict=True)), default=0)
-        for level in range(top.bit_length() - 1, -1, -1):
-            least = 1 << level
+        for level in range((top.bit_length() - 1) // DIGITS, -1, -1):
+            least = 1 << DIGITS * level
             above = below = 0
             for d, q in zip(dims.tolist(), factors, strict=True):
                 values, postings, a, b = self.values[d], self.postings[d], low[d], high[d]
@@ -74,10 +79,10 @@ class ImpactIndex:
             if others.sum() > k:
                 kth = np.partition(sums[others], -k)[-k] + below
                 possible = others & (sums + above >= kth)
-            if possible.sum() <= max(8 * k, n // 32):
+            if possible.sum() <= max(8 * k, n * FEW):
                 break
         found = np.flatnonzero(possible)
-        scores = self.vectors[found] @ query
+        scores = (self.vectors[found] @ query.astype(self.vectors.dtype)).astype(np.int64)
         first = np.lexsort((found, -scores))[:k]
         return self.ids[found[first]], scores[first]
 
@@ -88,8 +93,8 @@ def largest_inner_products(
     """For each row where `queries` holds, the `k` other rows of the largest inner product: `query_id`, `rank` (from 1), `vec_id`, `score`.
 
     Components are multiplied by `scale` and rounded down, so that scores are exact whole numbers; equal ones rank by ascending id.
-    Vectors are dealt by their id into blocks of BLOCK_CELLS components. Each block is indexed once and answers all queries, which stream past
-    it, so neither side must fit a task; a query's best rows of all blocks then compete.
+    Vectors are dealt by their id into blocks of BLOCK_CELLS components. Each block is indexed by SHARES tasks, past which the queries stream,
+    so neither side must fit a task; a query's best rows of all blocks then compete.
 
     Vectors that are null or hold null or non-finite components take no part, as queries or as results. Shorter ones count as filled up with
     zeros, so empty and zero vectors score 0. Components beyond 2^25 after scaling count as 2^25. An empty table gives no rows; other columns are ignored.
@@ -98,8 +103,9 @@ def largest_inner_products(
     rows = rows.where("vec_id IS NOT NULL AND embedding IS NOT NULL")
     n, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
     blocks = max(1, -(-n * max(width, 1) // BLOCK_CELLS))
-    stored = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "vec_id", "embedding")
-    asking = rows.where("asks").select(F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"), "asks", "vec_id", "embedding")
+    share = F.pmod(F.xxhash64(F.lit("share"), "vec_id"), F.lit(SHARES))
+    stored = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("part"), F.explode(F.expr(f"sequence(0L, {SHARES - 1}L)")).alias("share"), F.lit(False).alias("asks"), "vec_id", "embedding")
+    asking = rows.where("asks").select(F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("part"), share.alias("share"), "asks", "vec_id", "embedding")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, kept, index = None, [], None
@@ -126,7 +132,8 @@ def largest_inner_products(
                 columns = [own, *(np.concatenate(x) for x in zip(*found, strict=True))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    dealt = stored.union(asking).repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    keyed = stored.union(asking).select((F.col("part") * SHARES + F.col("share")).alias("block"), "asks", "vec_id", "embedding")
+    dealt = keyed.repartition(blocks * SHARES, "block").sortWithinPartitions("block", "asks")
     found = dealt.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

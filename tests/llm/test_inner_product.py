@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline.llm import inner_product
 
 
-@pytest.mark.parametrize("cells", [1 << 20, 2000])
+@pytest.mark.parametrize("cells", [1 << 22, 2000])
 def test_products_equal_brute_force(spark, monkeypatch, cells):
     monkeypatch.setattr(inner_product, "BLOCK_CELLS", cells)
     rng = np.random.default_rng(4)
