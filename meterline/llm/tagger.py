@@ -8,12 +8,18 @@ import numpy as np
 EMBEDDING, STATE = 12, 20
 
 
+def character_codes(text: str) -> np.ndarray:
+    """The number of every character: ASCII as it is, 1 for all else."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    return np.where(codes > 127, 1, codes).astype(np.uint8)
+
+
 def encode_characters(texts: list[str], length: int) -> np.ndarray:
-    """Texts as rows of character numbers: ASCII as it is, 1 for all else, 0 after the end."""
-    out = np.zeros((len(texts), length), np.int64)
+    """Texts as rows of character numbers, with 0 after the end."""
+    out = np.zeros((len(texts), length), np.uint8)
     for row, text in zip(out, texts, strict=True):
-        row[: len(text)] = np.frombuffer(text.encode("latin-1", "replace"), np.uint8)
-    return np.where(out > 127, 1, out)
+        row[: len(text)] = character_codes(text)
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -123,11 +129,56 @@ class Tagger:
                     square[k] += 0.01 * (v**2 - square[k])
                     p[k] -= (slower * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
+    def _read(self, codes: np.ndarray) -> np.ndarray:
+        """The scores of `_scores`, without what training needs: rows stand side by side, so each step works on whole lines of memory."""
+        p, (rows, steps) = self.p, codes.shape
+        labels = len(p["bias"])
+        scores = np.empty((steps, labels, rows), np.float32)
+        scores[:] = p["bias"][:, None]
+        letters, columns = np.ascontiguousarray(p["embedding"].T), np.ascontiguousarray(codes.T).astype(np.intp)
+        half = np.repeat(np.float32([0.5, 1]), [3 * STATE, STATE])  # the gates' sigmoid by way of tanh
+        for k, way in enumerate("ab"):
+            weights = np.ascontiguousarray((np.vstack([p[f"u{way}"], p[f"w{way}"], p[f"b{way}"]]) * half).T)
+            out = np.ascontiguousarray(p["out"][k * STATE : (k + 1) * STATE].T)
+            inputs = np.ones((STATE + EMBEDDING + 1, rows), np.float32)
+            state, letter = inputs[:STATE], inputs[STATE:-1]
+            state[:] = 0
+            cells, z = np.zeros((STATE, rows), np.float32), np.empty((4 * STATE, rows), np.float32)
+            gates, (keep, write, show, new) = z[: 3 * STATE], np.split(z, 4)
+            for t in range(steps) if way == "a" else range(steps - 1, -1, -1):
+                np.take(letters, columns[t], axis=1, out=letter, mode="clip")
+                np.matmul(weights, inputs, out=z)
+                np.tanh(z, out=z)
+                gates *= 0.5
+                gates += 0.5
+                cells *= keep
+                write *= new
+                cells += write
+                np.tanh(cells, out=state)
+                state *= show
+                scores[t] += out @ state
+        return scores.transpose(0, 2, 1)
+
+    def _plain(self, scores: np.ndarray) -> np.ndarray:
+        """Rows whose best tags are 0 throughout, as no move between tags can make up for what another tag loses anywhere."""
+        moves = self.p["moves"]
+        back = max(0.0, float(moves[1:, 0].max() - moves[0, 0]))
+        there = np.maximum(moves[:, 1:].max(axis=0) - moves[0, 0], 0)
+        return ((scores[:, :, 1:] + there).max(axis=2) + back < scores[:, :, 0]).all(axis=0)
+
     def tag(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best tag sequence of every row, and the probability of each of its tags."""
-        scores, _ = self._scores(codes)
+        """The best tag sequence of every row, and the probability of each of its tags (not worked out, and 1, in rows without any tag but 0)."""
+        tags, chances = np.zeros(codes.shape, np.int64), np.ones(codes.shape, np.float32)
+        scores = self._read(codes)
+        open_rows = np.flatnonzero(~self._plain(scores))
+        if len(open_rows):
+            tags[open_rows], chances[open_rows] = self._decode(np.ascontiguousarray(scores[:, open_rows]))
+        return tags, chances
+
+    def _decode(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chances, _ = self._marginals(scores)
         best, came = scores[0], np.zeros(scores.shape, np.int64)
+        rows = np.arange(scores.shape[1])
         for t in range(1, len(scores)):
             paths = best[:, :, None] + self.p["moves"]
             came[t] = paths.argmax(axis=1)
@@ -135,5 +186,5 @@ class Tagger:
         tags = np.zeros(scores.shape[:2], np.int64)
         tags[-1] = best.argmax(axis=1)
         for t in range(len(scores) - 1, 0, -1):
-            tags[t - 1] = came[t][np.arange(codes.shape[0]), tags[t]]
+            tags[t - 1] = came[t][rows, tags[t]]
         return tags.T, np.take_along_axis(chances, tags[:, :, None], 2)[:, :, 0].T
