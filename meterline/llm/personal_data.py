@@ -183,8 +183,9 @@ def _learning_windows(texts: DataFrame, sample: int) -> list[tuple[str, list[Spa
                 yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in drawn], pa.string()), pa.array(inside, kind)], names=["window", "spans"])
 
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = min(1.0, 2 * sample / max(1, texts.count()))
-    windows = texts.where(place < int(share * (1 << 30))).mapInArrow(cut, f"window string, spans {SPANS}")
+    share = min(1.0, 8 * sample / max(1, texts.count()))
+    drawn = texts.where(place < int(share * (1 << 30))).where(F.col("spans").isNotNull() | F.col("text").rlike("[0-9@]"))
+    windows = drawn.mapInArrow(cut, f"window string, spans {SPANS}")
     return [(r.window, [tuple(s) for s in r.spans]) for r in windows.orderBy(F.xxhash64("window"), "window").limit(sample).collect()]
 
 
@@ -208,7 +209,7 @@ def find_personal_data(
     table gives no rows. Rows that repeat give repeated results. Long texts are read window by window; other columns are ignored.
     """
     if labelled is None:
-        known = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(text).alias("text"), F.lit(None).cast(SPANS).alias("spans"))
+        known = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.lit(None).cast(SPANS).alias("spans"))
     else:
         known = labelled.where("text IS NOT NULL").select("text", F.coalesce(F.col("spans").cast(SPANS), F.array().cast(SPANS)).alias("spans"))
     tagger = train_tagger(_learning_windows(known, sample), epochs)

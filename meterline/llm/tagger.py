@@ -136,10 +136,11 @@ class Tagger:
         scores = np.empty((steps, labels, rows), np.float32)
         scores[:] = p["bias"][:, None]
         letters, columns = np.ascontiguousarray(p["embedding"].T), np.ascontiguousarray(codes.T).astype(np.intp)
-        half = np.repeat(np.float32([0.5, 1]), [3 * STATE, STATE])  # the gates' sigmoid by way of tanh
+        # A gate's sigmoid is (1 + tanh of half its input) / 2. Its last half is left to what uses it, so cells and states stand doubled.
+        half = np.repeat(np.float32([0.5, 1]), [3 * STATE, STATE])
         for k, way in enumerate("ab"):
-            weights = np.ascontiguousarray((np.vstack([p[f"u{way}"], p[f"w{way}"], p[f"b{way}"]]) * half).T)
-            out = np.ascontiguousarray(p["out"][k * STATE : (k + 1) * STATE].T)
+            weights = np.ascontiguousarray((np.vstack([p[f"u{way}"] / 2, p[f"w{way}"], p[f"b{way}"]]) * half).T)
+            out = np.ascontiguousarray(p["out"][k * STATE : (k + 1) * STATE].T / 2)
             inputs = np.ones((STATE + EMBEDDING + 1, rows), np.float32)
             state, letter = inputs[:STATE], inputs[STATE:-1]
             state[:] = 0
@@ -149,12 +150,13 @@ class Tagger:
                 np.take(letters, columns[t], axis=1, out=letter, mode="clip")
                 np.matmul(weights, inputs, out=z)
                 np.tanh(z, out=z)
-                gates *= 0.5
-                gates += 0.5
+                gates += 1
                 cells *= keep
+                cells *= 0.5
                 write *= new
                 cells += write
-                np.tanh(cells, out=state)
+                np.multiply(cells, 0.5, out=state)
+                np.tanh(state, out=state)
                 state *= show
                 scores[t] += out @ state
         return scores.transpose(0, 2, 1)
