@@ -361,3 +361,60 @@ def forecast_backtest(normalised: DataFrame) -> DataFrame:
         total(F.when(F.col("_final._closed"), weighted), "decimal(30,6)").alias("settled_forecast"),
     )
     return out.withColumn("forecast_ratio", ratio(F.col("won_acv"), F.col("settled_forecast")))
+
+
+def _median_days(stays: DataFrame) -> DataFrame:
+    """Exact median of ``_micros`` per ``crm_stage``, in days.
+
+    Stays are counted per hour of length first, and single lengths only within the hours that hold the middle,
+    so no task collects all lengths of a stage.
+    """
+    hour = F.expr("_micros div 3600000000")
+    by_length = Window.partitionBy("crm_stage").orderBy("_hour")
+    hours = stays.groupBy("crm_stage", hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = hours.withColumns({"_upto": F.sum("_n").over(by_length), "_all": F.sum("_n").over(Window.partitionBy("crm_stage"))})
+    low, high = F.expr("(_all + 1) div 2"), F.expr("(_all + 2) div 2")
+
+    def holds_middle(upto: Column, n: Column) -> Column:
+        return ((upto >= low) & (upto - n < low)) | ((upto >= high) & (upto - n < high))
+
+    middle = ranked.where(holds_middle(F.col("_upto"), F.col("_n"))).select("crm_stage", "_hour", "_all", (F.col("_upto") - F.col("_n")).alias("_before"))
+    lengths = stays.withColumn("_hour", hour).join(middle, ["crm_stage", "_hour"]).groupBy("crm_stage", "_hour", "_all", "_before", "_micros").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("crm_stage", "_hour").orderBy("_micros"))
+    found = lengths.withColumn("_upto", upto).where(holds_middle(F.col("_upto"), F.col("_n")))
+    return found.groupBy("crm_stage").agg(((F.min("_micros") + F.max("_micros")) / F.lit(2 * 86_400_000_000.0)).alias("median_days"))
+
+
+def stage_funnel(changes: DataFrame, stage_map: DataFrame) -> DataFrame:
+    """Per open CRM stage: how long deals stay, what follows, and whether the stated win probability holds.
+
+    A deal is followed until it is first won or lost. Changes that repeat a stage prolong the stay.
+    """
+    mapping = stage_map.select("crm_stage", "deal_stage")
+    known = changes.dropDuplicates(["change_id"]).withColumn("crm_stage", stage_label(F.col("crm_stage"))).join(mapping, "crm_stage")
+    deal = Window.partitionBy("deal_id").orderBy("modified_at", "change_id")
+    closed = F.col("deal_stage").isin(WON, LOST)
+    closed_before = F.coalesce(F.count_if(closed).over(deal.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    path = known.withColumn("_closed_before", closed_before).where("_closed_before = 0")
+    starts = path.withColumn("_last", F.lag("crm_stage").over(deal)).where("NOT crm_stage <=> _last")
+    outcome = F.max(F.when(closed, F.col("deal_stage"))).over(Window.partitionBy("deal_id"))
+    stays = starts.withColumns({"_next": F.lead("deal_stage").over(deal), "_end": F.lead("modified_at").over(deal), "_outcome": outcome}).where(~closed)
+    stays = stays.withColumn("_micros", F.unix_micros("_end") - F.unix_micros("modified_at"))
+    per_deal = stays.groupBy("crm_stage", "deal_id", "_outcome").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_if(F.col("_next") == F.lit(WON)).alias("won_next"),
+        F.count_if(F.col("_next") == F.lit(LOST)).alias("lost_next"),
+        F.count_if(F.col("_next").isNull()).alias("still_open"),
+        F.min_by("win_probability", F.struct("modified_at", "change_id")).cast("double").alias("_stated"),
+    )
+    settled = F.col("_outcome").isNotNull()
+    totals = per_deal.groupBy("crm_stage").agg(
+        F.count(F.lit(1)).alias("deals"),
+        *[F.sum(c).alias(c) for c in ("stays", "won_next", "lost_next", "still_open")],
+        F.avg(F.when(settled, F.col("_stated"))).alias("stated_win_rate"),
+        ratio(F.count_if(F.col("_outcome") == F.lit(WON)), F.count_if(settled)).alias("actual_win_rate"),
+    )
+    medians = _median_days(stays.where("_micros IS NOT NULL"))
+    return totals.join(medians, "crm_stage", "left").select(
+        "crm_stage", "deals", "stays", "median_days", "won_next", "lost_next", "still_open", "stated_win_rate", "actual_win_rate"
+    )

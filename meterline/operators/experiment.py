@@ -479,3 +479,39 @@ def price_rollout_impact(deals: DataFrame, as_of: DataFrame, tiers: DataFrame) -
             "recommendation": F.when(F.col("_total"), F.lit("see per-tier rows")).otherwise(F.col("recommendation")),
         }
     ).drop("_total")
+
+
+def renewals_by_arm(deals: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per tier: do accounts that first bought at test prices renew less often than control accounts, with a 95% interval?
+
+    An account is due once the contracts that ran when it first bought have ended, and renewed if another one runs on that day.
+    Its contracts are reduced to distinct windows, whose number the calendar bounds, so one pass over the deals is enough.
+    """
+    won = "deal_stage = 'closed_won'"
+
+    def first(arm: str) -> str:
+        bought = f"{won} AND pricing_variant = '{arm}'"
+        return f"min(struct(close_date, transaction_id, contract_tier)) FILTER (WHERE {bought}) AS {arm}"
+
+    accounts = deals.groupBy("account_id").agg(
+        F.expr(first("control")),
+        F.expr(first("test")),
+        F.expr("count_if(pricing_variant = 'control') > 0 AS _in_control"),
+        F.expr("count_if(pricing_variant = 'test') > 0 AS _in_test"),
+        F.expr(f"collect_set(struct(contract_start_date AS s, contract_end_date AS e)) FILTER (WHERE {won} AND contract_start_date < contract_end_date) AS _terms"),
+    )
+    bought = accounts.where("_in_control <> _in_test").withColumn("_first", F.coalesce("control", "test")).where("_first IS NOT NULL")
+    due = bought.withColumn("_due", F.expr("array_max(transform(filter(_terms, t -> t.s <= _first.close_date AND t.e > _first.close_date), t -> t.e))"))
+    rows = due.crossJoin(F.broadcast(usage.agg(F.max("recorded_date").alias("_day")))).selectExpr(
+        "_first.contract_tier AS contract_tier", "_in_test", "coalesce(_due <= _day, false) AS _is_due", "exists(_terms, t -> t.s <= _due AND t.e > _due) AS _renewed"
+    )
+    counts = rows.groupBy("contract_tier").agg(
+        *[F.expr(f"count_if({arm}) AS {name}_accounts") for name, arm in (("control", "NOT _in_test"), ("test", "_in_test"))],
+        *[F.expr(f"count_if({arm} AND _is_due) AS {name}_due") for name, arm in (("control", "NOT _in_test"), ("test", "_in_test"))],
+        *[F.expr(f"count_if({arm} AND _is_due AND _renewed) AS _{name}") for name, arm in (("control", "NOT _in_test"), ("test", "_in_test"))],
+    )
+    rates = counts.selectExpr("*", "try_divide(_control, control_due) AS control_renewal_rate", "try_divide(_test, test_due) AS test_renewal_rate")
+    half = "196 * sqrt(control_renewal_rate * (1 - control_renewal_rate) / control_due + test_renewal_rate * (1 - test_renewal_rate) / test_due)"
+    gaps = rates.selectExpr("*", "100 * (test_renewal_rate - control_renewal_rate) AS gap_pp", f"CASE WHEN control_due > 0 AND test_due > 0 THEN {half} END AS _half")
+    names = [f"{arm}_{c}" for c in ("accounts", "due", "renewal_rate") for arm in ("control", "test")]
+    return gaps.selectExpr("contract_tier", *names, "gap_pp", "gap_pp - _half AS ci_lo", "gap_pp + _half AS ci_hi")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterline.functions.columns import WON, deal_mrr, live_at, month_start
+from meterline.functions.columns import OPEN, WON, deal_mrr, live_at, money, month_start
 
 
 def latest_usage_date(usage: DataFrame) -> DataFrame:
@@ -133,3 +133,73 @@ def mrr_on_months(months: DataFrame, deltas: DataFrame, keys: tuple[str, ...] =
         }
     )
     return running.where("_wanted").select(*keys, "month", *extra, "mrr", "live_deals")
+
+
+def account_history(deals: DataFrame) -> DataFrame:
+    """Every account's tier, seats and MRR as dated rows: one per unbroken run of days on which all three stay the same.
+
+    The tier is that of the contract that started last. Contracts are first summed per account, start and end, so what is
+    compared day by day within an account is bounded by the calendar and not by its number of deals.
+    """
+    covering = deals.where((F.col("deal_stage") == F.lit(WON)) & (F.col("contract_start_date") < F.col("contract_end_date")))
+    terms = covering.groupBy("account_id", F.col("contract_start_date").alias("s"), F.col("contract_end_date").alias("e")).agg(
+        F.sum(F.col("contracted_seats").cast("bigint")).alias("seats"),
+        F.sum(deal_mrr()).cast("decimal(24,2)").alias("mrr"),
+        F.max(F.struct("close_date", "transaction_id", "contract_tier")).alias("top"),
+    )
+    listed = terms.groupBy("account_id").agg(F.collect_list(F.struct("s", "top", "e", "seats", "mrr")).alias("_terms"))
+    on_day = listed.selectExpr("account_id", "_terms", "explode(array_distinct(concat(_terms.s, _terms.e))) AS valid_from").selectExpr(
+        "account_id", "valid_from", "filter(_terms, t -> t.s <= valid_from AND t.e > valid_from) AS _now"
+    )
+    state = on_day.selectExpr(
+        "account_id",
+        "valid_from",
+        """CASE WHEN size(_now) > 0 THEN struct(
+               array_max(_now).top.contract_tier AS contract_tier,
+               aggregate(_now, 0L, (a, t) -> a + coalesce(t.seats, 0L)) AS contracted_seats,
+               aggregate(_now, CAST(0 AS DECIMAL(24,2)), (a, t) -> CAST(a + coalesce(t.mrr, 0) AS DECIMAL(24,2))) AS mrr) END AS _state""",
+    )
+    days = Window.partitionBy("account_id").orderBy("valid_from")
+    changes = state.withColumn("_before", F.lag("_state").over(days)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    runs = changes.withColumn("valid_to", F.lead("valid_from").over(days)).where("_state IS NOT NULL")
+    return runs.select("account_id", "valid_from", "valid_to", "_state.*")
+
+
+def mrr_projection(deals: DataFrame, usage: DataFrame, risks: DataFrame) -> DataFrame:
+    """Recurring revenue at each of the next twelve month ends: running contracts, expected renewals and the weighted open pipeline.
+
+    ``risks`` holds the ``renewal_risk`` of contracts by ``transaction_id``. Contracts that end without one are shown apart and
+    not projected. Open renewals and upgrades would count a running contract twice, so they are left out of the pipeline.
+    """
+    ends = latest_usage_date(usage).selectExpr("as_of_date", "transform(sequence(1, 12), k -> last_day(add_months(as_of_date, k))) AS _ends")
+    dated = deals.withColumn("_mrr", deal_mrr()).crossJoin(F.broadcast(ends))
+
+    def by_month(rows: DataFrame, holds: str, *sums: Column) -> DataFrame:
+        return rows.withColumn("month_end", F.explode(F.expr(f"filter(_ends, e -> {holds})"))).groupBy("month_end").agg(*sums)
+
+    running = by_month(dated.where(F.col("deal_stage") == F.lit(WON)), "contract_start_date <= e AND contract_end_date > e", F.sum("_mrr").alias("_contracted"))
+    live = dated.where(live_at(F.col("as_of_date"))).select("transaction_id", "contract_end_date", "_mrr", "_ends")
+    renewing = by_month(
+        live.join(risks.select("transaction_id", "renewal_risk"), "transaction_id", "left"),
+        "contract_end_date <= e",
+        F.sum(F.col("_mrr").cast("double") * (1 - F.col("renewal_risk"))).alias("_renewal"),
+        F.sum(F.when(F.col("renewal_risk").isNull(), F.col("_mrr"))).alias("_unscored"),
+    )
+    replaces = F.coalesce(F.lower("deal_type").isin("renewal", "upgrade"), F.lit(False))
+    pipeline = by_month(
+        dated.where((F.col("deal_stage") == F.lit(OPEN)) & ~replaces),
+        "close_date <= e AND add_months(close_date, contract_term_months) > e",
+        F.sum((F.col("_mrr") * F.col("win_probability")).cast("double")).alias("_pipeline"),
+    )
+    months = ends.select(F.explode("_ends").alias("month_end"))
+    for part in (running, renewing, pipeline):
+        months = months.join(part, "month_end", "left")
+    zero = F.lit(0)
+    rows = months.select(
+        "month_end",
+        money(F.coalesce("_contracted", zero)).alias("contracted_mrr"),
+        F.coalesce("_renewal", zero).cast("double").alias("renewal_mrr"),
+        money(F.coalesce("_unscored", zero)).alias("unscored_mrr"),
+        F.coalesce("_pipeline", zero).cast("double").alias("pipeline_mrr"),
+    )
+    return rows.withColumn("projected_mrr", F.col("contracted_mrr").cast("double") + F.col("renewal_mrr") + F.col("pipeline_mrr"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import expansion as xp
+from meterline.operators import revenue
 from meterline.sources.rulebook import Rules, read_rules, tier_table
 from meterline.sources.tables import Tables, read_tables
 
@@ -93,3 +94,8 @@ def upgrade_at_renewal(spark: SparkSession, location: str) -> DataFrame:
 def renewal_calendar(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return xp.renewal_calendar(t.deals, t.usage_snapshots, xp.renewal_risk(_renewals(t)))
+
+
+def mrr_projection(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return revenue.mrr_projection(t.deals, t.usage_snapshots, xp.renewal_risk(_renewals(t)))

@@ -67,3 +67,8 @@ def price_test_matrix(spark: SparkSession, location: str) -> DataFrame:
 def price_rollout_impact(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return ex.price_rollout_impact(t.deals, latest_usage_date(t.usage_snapshots), tier_table(t.rulebook))
+
+
+def price_test_renewals(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return ex.renewals_by_arm(t.deals, t.usage_snapshots)

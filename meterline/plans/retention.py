@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import retention as rt
+from meterline.operators import revenue
 from meterline.sources.tables import read_tables
 
 
@@ -57,3 +58,7 @@ def reconcile_mrr(spark: SparkSession, location: str) -> DataFrame:
 def cohort_mrr_by_tier(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return rt.cohort_mrr_by_tier(t.accounts, t.deals, t.usage_snapshots)
+
+
+def account_history(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.account_history(read_tables(spark, location).deals)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.evaluate import CATALOGUE
-from meterline.plans import crm, measures, retention
+from meterline.plans import crm, expansion, measures, retention
+from meterline.sources.tables import read_tables
 from tests.conftest import data_dir
 
 
@@ -78,3 +79,25 @@ def test_only_the_families_of_the_measures_are_planned(spark):
     assert ask().columns == ["region", *[m for family in CATALOGUE.values() for m in family]]
     plan = ask(measures=["active_mrr"])._jdf.queryExecution().executedPlan().toString()
     assert "pricing_variant" not in plan and "win_probability" not in plan and "active_seats" not in plan
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_projection_equals_a_count_deal_by_deal(spark, data):
+    location = data_dir(data)
+    t = read_tables(spark, location)
+    day = t.usage_snapshots.agg(F.max("recorded_date")).first()[0]
+    deals = t.deals.withColumn("mrr", F.expr("round(realized_price / 12, 2)")).withColumn("until", F.expr("add_months(close_date, contract_term_months)")).collect()
+    risk = {r.transaction_id: r.renewal_risk for r in expansion.renewal_risk(spark, location).collect()}
+    live = lambda r, d: r.deal_stage == "closed_won" and r.contract_start_date and r.contract_end_date and r.contract_start_date <= d < r.contract_end_date
+    got = expansion.mrr_projection(spark, location).orderBy("month_end").collect()
+    assert len(got) == 12 and got[0].month_end > day
+    for row in got:
+        e = row.month_end
+        ended = [r for r in deals if live(r, day) and r.contract_end_date <= e]
+        scored = [r for r in ended if risk.get(r.transaction_id) is not None]
+        opened = [r for r in deals if r.deal_stage == "open" and (r.deal_type or "").lower() not in ("renewal", "upgrade") and r.close_date and r.until and r.close_date <= e < r.until]
+        assert row.contracted_mrr == sum(r.mrr for r in deals if live(r, e) and r.mrr is not None)
+        assert row.renewal_mrr == pytest.approx(sum(float(r.mrr) * (1 - risk[r.transaction_id]) for r in scored))
+        assert row.unscored_mrr == sum(r.mrr for r in ended if r not in scored)
+        assert row.pipeline_mrr == pytest.approx(sum(float(r.mrr) * float(r.win_probability or 0) for r in opened))
+        assert row.projected_mrr == pytest.approx(float(row.contracted_mrr) + row.renewal_mrr + row.pipeline_mrr)

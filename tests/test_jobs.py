@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from meterline.operators.ledger import erase_accounts
 from meterline.plans import crm, jobs
+from meterline.sources.catalogue import publish
 from meterline.sources.rulebook import tier_entitlements
 from meterline.sources.tables import ACCOUNTS, DEALS, read_csv, read_tables
 from meterline.sources.versioned import Store, standing_root
@@ -66,6 +67,31 @@ def test_csv_import_stops_at_a_record_that_does_not_fit(spark, scratch):
         read_csv(spark, f"{scratch}/bad", T.StructType.fromDDL("account_id long, region string")).collect()
 
 
+def _known_rows(spark, name):
+    """The row count that the planner has for a table of the catalogue."""
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    return int(facts["Statistics"].split(", ")[1].split()[0])
+
+
+def test_restoring_from_csv_keeps_the_headline_figures(spark, scratch):
+    location = data_dir(LOCATION)
+    same = jobs.restore_from_csv(spark, location).collect()
+    assert len(same) == 7 and all(r.matches and r.original == r.restored for r in same)
+    assert _known_rows(spark, "restored_deals") == read_tables(spark, location).deals.count()
+    jobs.export_csv(spark, data_dir("sf0.001"), target=scratch)
+    other = {r.kpi: r for r in jobs.restore_from_csv(spark, location, exports=scratch).collect()}
+    won = read_tables(spark, data_dir("sf0.001")).deals.where("deal_stage = 'closed_won'").count()
+    assert other["deals_won"].restored == won and not other["deals_won"].matches
+
+
+def test_a_table_that_owns_its_files_is_not_replaced(spark, scratch):
+    spark.range(3).createOrReplaceTempView("standing_view")
+    spark.range(3).write.parquet(f"{scratch}/t")
+    with pytest.raises(ValueError, match="standing_view"):
+        publish(spark, "standing_view", f"{scratch}/t")
+    spark.catalog.dropTempView("standing_view")
+
+
 def test_removed_deals_leave_the_synced_ledger(spark, scratch):
     location = data_dir(LOCATION)
     removed = {r.deal_id: r for r in jobs.sync_deal_removals(spark, location, target=scratch).collect()}
@@ -86,7 +112,7 @@ def test_removed_deals_leave_the_synced_ledger(spark, scratch):
 def test_plain_reruns_log_every_entry_once(spark):
     location = data_dir(LOCATION)
     entries = [crm.exception_log(spark, location).count() for _ in range(2)]
-    log = Store(spark, standing_root(spark, "exception_log", location)).read_log("exception_log")
+    log = Store(spark, standing_root(spark, crm.AUDIT, location)).read_log("exception_log")
     assert entries == [log.count()] * 2 and log.select("kind", "change_id").distinct().count() == entries[0] > 0
 
 
@@ -103,6 +129,7 @@ def test_warehouse_load_publishes_exactly_the_accepted_rows(spark, scratch):
     assert "mrr" in store.read("deals").columns
     written = store.read("usage_snapshots")
     assert written.groupBy("account_id", "recorded_date").count().where("count > 1").count() == 0
+    assert [_known_rows(spark, f"warehouse_{n}") for n in ("accounts", "deals", "usage_snapshots")] == [r["rows_accepted"] for r in report.values()]
     jobs.load_warehouse(spark, location, target=scratch)
     assert store.read("deals").count() == report["deals"]["rows_accepted"]
 
