@@ -1,6 +1,6 @@
 """Sustained capacity breach from a stream of usage readings.
 
-Each micro-batch appends the readings that it brings to a log, where a keyed state of recent
+Each micro-batch appends the latest reading that it brings of every account's months to a log, where a state of each account's recent
 months holds back those that repeat or are older than the one already passed on. When a run has taken in all that
 arrived, it publishes two tables together: the current reading per account and month end, and the account-months that complete a
 breach. They are scored against the contract and tier of the day, which may change any score, so the
@@ -14,6 +14,7 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -26,29 +27,37 @@ from meterline.sources.tables import USAGE, Tables, read_tables
 from meterline.sources.versioned import Store, new_version, standing_root
 from meterline.streaming.usage_ingest import usage_stream
 
-STATE_MONTHS = 6
+#: Months remembered of every account, and parts into which accounts are dealt; a stream's parts can't change later.
+STATE_MONTHS, PARTS = 6, 1 << 14
 LOG = "reading_log"
 READINGS = "current_readings"
 BREACHES = "breaches"
 STATE_SCHEMA = "months string"
 
-# The per-account state function runs in Python workers; ship it by value so the
+# The state function runs in Python workers; ship it by value so the
 # workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pass_on_news(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on an account's readings, except those that a newer one of a remembered month has replaced."""
-    held: dict[str, list[int]] = json.loads(state.get[0]) if state.exists else {}
+def pass_on_news(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the latest reading of each account's months, unless a remembered one is as new.
+
+    Accounts are handled a part at a time, as every call costs more than the readings of one account. Columns of the
+    state are account, month end, time received and reading, sorted by the first two.
+    """
+    held = np.array(json.loads(state.get[0]) if state.exists else [[]] * 4, np.int64)
     for pdf in batches:
-        order = [[int(received.value), int(metric)] for received, metric in zip(pdf["received_at"], pdf["metric_id"], strict=True)]
-        news = []
-        for month, own in zip(pdf["recorded_date"].astype(str), order, strict=True):
-            news.append(month not in held or own > held[month])
-            if news[-1]:
-                held[month] = own
-        yield pdf[news]
-    state.update((json.dumps({month: held[month] for month in sorted(held)[-STATE_MONTHS:]}),))
+        if pdf.empty:
+            continue
+        times = [pd.to_datetime(pdf[c]).to_numpy("datetime64[ns]").view(np.int64) for c in ("recorded_date", "received_at")]
+        both = np.concatenate([held, [pdf["account_id"].to_numpy(np.int64), *times, pdf["metric_id"].to_numpy(np.int64)]], axis=1)
+        order = np.lexsort((-np.arange(both.shape[1]), *both[::-1]))
+        months = both[:2, order]
+        latest = order[np.append((months[:, 1:] != months[:, :-1]).any(axis=0), True)]
+        yield pdf.iloc[np.sort(latest[latest >= held.shape[1]]) - held.shape[1]][USAGE.names]
+        held = both[:, latest]
+    later = np.searchsorted(held[0], held[0], "right") - np.arange(held.shape[1])
+    state.update((json.dumps(held[:, later <= STATE_MONTHS].tolist()),))
 
 
 def run(spark: SparkSession, location: str, target: str) -> Store:
@@ -61,8 +70,9 @@ def run(spark: SparkSession, location: str, target: str) -> Store:
         store.commit(version)
 
     readings = usage_stream(spark, location).where("account_id IS NOT NULL AND recorded_date IS NOT NULL").select(*USAGE.names)
-    news = readings.groupBy("account_id").applyInPandasWithState(pass_on_news, USAGE, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = news.writeStream.foreachBatch(sink).option("checkpointLocation", f"{target.rstrip('/')}/_stream").trigger(availableNow=True).start()
+    parts = readings.withColumn("part", F.pmod(F.xxhash64("account_id"), F.lit(PARTS)))
+    news = parts.groupBy("part").applyInPandasWithState(pass_on_news, USAGE, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    query = news.writeStream.foreachBatch(sink).option("checkpointLocation", f"{target.rstrip('/')}/_stream_by_part").trigger(availableNow=True).start()
     query.awaitTermination()
     publish(store, location)
     return store

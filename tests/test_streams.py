@@ -170,3 +170,23 @@ def test_streams_read_folder_shaped_tables_in_several_batches(spark, scratch):
     quarantined = [Store(spark, os.path.join(scratch, name)).read_log(usage_ingest.QUARANTINE) for name in ("ingest", "ingest_once")]
     assert _rows(quarantined[0], ["metric_id", "reasons"]) == _rows(quarantined[1], ["metric_id", "reasons"]) != []
     assert quarantined[0].count() == quarantined[0].select("metric_id").distinct().count()
+
+
+def test_news_of_several_accounts_are_told_apart_and_recent_months_remembered():
+    import json
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    def delivered(*readings):
+        rows = [{"metric_id": metric, "account_id": account, "recorded_date": pd.Timestamp(2025, month, 28).date(), "received_at": pd.Timestamp(2026, 1, day)} for metric, account, month, day in readings]
+        return pd.DataFrame(rows).reindex(columns=breach.USAGE.names)
+
+    def news(*frames):
+        return [m for out in breach.pass_on_news((0,), iter(frames), state) for m in out["metric_id"]]
+
+    state = SimpleNamespace(exists=False, get=None)
+    state.update = lambda value: state.__dict__.update(exists=True, get=value)
+    assert news(delivered((1, 7, 1, 5), (2, 8, 1, 3), (3, 8, 1, 4), (4, 7, 1, 4)), delivered((3, 8, 1, 4), (5, 8, 1, 4))) == [1, 3, 5]
+    assert news(delivered((5, 8, 1, 4), (6, 7, 1, 5), *((10 + m, 7, m, 1) for m in range(2, 9)))) == [6, *range(12, 19)]
+    assert json.loads(state.get[0])[0] == [7] * 6 + [8]
